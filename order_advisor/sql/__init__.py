@@ -1,0 +1,19 @@
+"""DuckDB SQL stating what each result returns, used to test the Spark jobs.
+
+Each ``<name>.sql`` file computes the result of the job of the same name over the
+feed tables registered as views under their feed names. The run date is the
+newest batch of the sales feed, as in the jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """All SQL files of this package, keyed by result name."""
+    out = {}
+    for item in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return out
