@@ -181,7 +181,7 @@ def write_group_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     path = f"{writers.run_folder(spark, data_dir)}/extracts/{run.config.run_date.isoformat()}"
     writers.write_by_group(_tag_groups(run), path)
-    back = spark.read.parquet(path)
+    back = spark.read.parquet(path).withColumn("model_group", F.col("model_group").cast("string"))
     return back.groupBy("model_group").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("customers")
     )
