@@ -33,6 +33,24 @@ def _popularity(spark: SparkSession, data_dir: str) -> DailyRun:
     return _run(spark, data_dir, RuleSet.production("popularity"))
 
 
+def _staged(run: DailyRun, label: str) -> DailyRun:
+    """Stage the run's due sales as Parquet and continue from the staged copy.
+
+    Jobs that go through the rules read the due sales a dozen times (signals,
+    rules, profile); reading one staged copy replaces as many re-joins of the feed,
+    and cuts the lineage that a lost executor would otherwise recompute.
+    """
+    spark = run.feeds.spark
+    path = f"{writers.run_folder(spark, run.feeds.root)}/{label}/due_sales/{run.config.run_date.isoformat()}"
+    run.use_due_sales(writers.stage_table(run.due_sales, path))
+    return run
+
+
+def _rules_run(spark: SparkSession, data_dir: str) -> DailyRun:
+    """A popularity-ranked run with staged due sales, for the rule and selection jobs."""
+    return _staged(_popularity(spark, data_dir), "popularity")
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -323,12 +341,12 @@ def filter_route_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_authorized(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _popularity(spark, data_dir)
-    return rules.filter_authorized(run.candidates, run.customers, run.feeds["assortment"])
+    return rules.filter_authorized(run.candidates, run.feeds["assortment"], run.customers)
 
 
 def filter_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _popularity(spark, data_dir)
-    return rules.filter_in_stock(run.candidates, run.customers, run.cover)
+    return rules.filter_in_stock(run.candidates, run.cover, run.customers)
 
 
 def filter_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +372,7 @@ def suppress_recent_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct candidate categories per customer before the repurchase rule."""
-    return _popularity(spark, data_dir).category_count
+    return _rules_run(spark, data_dir).category_count
 
 
 def rerank_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,20 +381,20 @@ def rerank_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _popularity(spark, data_dir).best
+    return _rules_run(spark, data_dir).best
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _popularity(spark, data_dir).top.select("customer_id", "category", "sku", "weight", "rank")
+    return _rules_run(spark, data_dir).top.select("customer_id", "category", "sku", "weight", "rank")
 
 
 def cap_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _popularity(spark, data_dir).capped.select("customer_id", "category", "sku", "rank", "segment", "cap")
+    return _rules_run(spark, data_dir).capped.select("customer_id", "category", "sku", "rank", "segment", "cap")
 
 
 def apply_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules job over popularity candidates: the analytics table, written by order date."""
-    run = _popularity(spark, data_dir)
+    run = _rules_run(spark, data_dir)
     path = f"{writers.run_folder(spark, data_dir)}/popularity/analytics"
     return _write_analytics(run, path)
 
@@ -454,7 +472,7 @@ def suggest_orders_raw_frequency(spark: SparkSession, data_dir: str) -> DataFram
 
 def publish_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export tomorrow's order file from the analytics table; returns the whole order folder."""
-    run = _popularity(spark, data_dir)
+    run = _rules_run(spark, data_dir)
     out = f"{writers.run_folder(spark, data_dir)}/publish"
     analytics = _write_analytics(run, f"{out}/analytics")
     lines = writers.publish_order_file(
@@ -480,7 +498,7 @@ def merge_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _popularity(spark, data_dir).analytics
+    return _rules_run(spark, data_dir).analytics
 
 
 def category_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,12 +521,12 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _popularity(spark, data_dir)
+    run = _rules_run(spark, data_dir)
     return reports.duplicate_audit(run.order_lines)
 
 
 def rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _popularity(spark, data_dir).funnel
+    return _rules_run(spark, data_dir).funnel
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

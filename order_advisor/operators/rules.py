@@ -16,27 +16,38 @@ from order_advisor.operators import signals
 def filter_route_recent(cands: DataFrame, due: DataFrame, config: RunConfig, days: int = 14) -> DataFrame:
     """Keep SKUs that the customer's route sold in the last ``days`` days."""
     recent = signals.recent_route_skus(due, config, days)
-    return cands.join(recent, ["route", "sku"], "left_semi")
+    return cands.join(recent, ["route", "sku"], "left_semi").select(*cands.columns)
 
 
-def filter_authorized(cands: DataFrame, customers: DataFrame, assortment: DataFrame) -> DataFrame:
+def _with_keys(cands: DataFrame, customers: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Candidates with the customer's ``keys``: as carried, or joined from ``customers``."""
+    if all(k in cands.columns for k in keys):
+        return cands
+    return cands.join(customers.select("customer_id", *keys), "customer_id")
+
+
+def filter_authorized(cands: DataFrame, assortment: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Keep pairs that the authorised assortment allows for the customer's company.
 
-    ``customers`` gives each customer's company and customer code (one row each).
+    The candidates carry ``company`` and ``customer_code``, or ``customers`` gives
+    them (one row per customer).
     """
     allowed = assortment.select(
         F.col("cod_compania").alias("company"),
         F.col("cod_cliente").alias("customer_code"),
         F.col("cod_articulo_magic").alias("sku"),
     )
-    keyed = cands.join(customers.select("customer_id", "company", "customer_code"), "customer_id")
+    keyed = _with_keys(cands, customers, ["company", "customer_code"])
     return keyed.join(allowed, ["company", "customer_code", "sku"], "left_semi").select(*cands.columns)
 
 
-def filter_in_stock(cands: DataFrame, customers: DataFrame, cover: DataFrame) -> DataFrame:
-    """Keep SKUs with enough stock cover at the customer's branch (``stock_cover.passes``)."""
+def filter_in_stock(cands: DataFrame, cover: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Keep SKUs with enough stock cover at the customer's branch (``stock_cover.passes``).
+
+    The candidates carry ``company`` and ``branch``, or ``customers`` gives them.
+    """
     ok = cover.where(F.col("passes")).select("company", "branch", "sku")
-    keyed = cands.join(customers.select("customer_id", "company", "branch"), "customer_id")
+    keyed = _with_keys(cands, customers, ["company", "branch"])
     return keyed.join(ok, ["company", "branch", "sku"], "left_semi").select(*cands.columns)
 
 

@@ -17,13 +17,13 @@ from order_advisor.operators.signals import UNSEEN_TREND_RANK
 
 def attach_category(cands: DataFrame, categories: DataFrame) -> DataFrame:
     """Add each SKU's category (``signals.sku_category``, one row per SKU)."""
-    return cands.join(categories, "sku", "left")
+    return cands.join(categories, "sku", "left").select(*cands.columns, "category")
 
 
 def attach_trend(cands: DataFrame, trend: DataFrame) -> DataFrame:
     """Add the trend rank of the candidate's (route, SKU); unseen pairs rank last."""
-    return cands.join(trend.select("route", "sku", "trend_rank"), ["route", "sku"], "left").withColumn(
-        "trend_rank", F.coalesce(F.col("trend_rank"), F.lit(UNSEEN_TREND_RANK))
+    return cands.join(trend.select("route", "sku", "trend_rank"), ["route", "sku"], "left").select(
+        *cands.columns, F.coalesce(F.col("trend_rank"), F.lit(UNSEEN_TREND_RANK)).alias("trend_rank")
     )
 
 

@@ -204,16 +204,22 @@ class DailyRun:
         """Company, branch and customer code of each due customer with sales."""
         return self.profile.select("customer_id", "company", "branch", "customer_code")
 
+    @cached_property
+    def keyed_candidates(self) -> DataFrame:
+        """Candidates with the customer's company, branch and customer code, joined once
+        so that the rules keyed on them need no further join."""
+        return self.candidates.join(self.customers, "customer_id")
+
     @cached_property
     def stages(self) -> list[tuple[str, DataFrame]]:
-        """Candidates after each rule, in the order the rules apply."""
-        out = [("candidates", self.candidates)]
-        df = rules.filter_route_recent(self.candidates, self.due_sales, self.config, self.rules.route_recent_days)
+        """Candidates after each rule, in the order the rules apply (with customer keys)."""
+        out = [("candidates", self.keyed_candidates)]
+        df = rules.filter_route_recent(self.keyed_candidates, self.due_sales, self.config, self.rules.route_recent_days)
         out.append(("route_recent", df))
-        df = rules.filter_authorized(df, self.customers, self.feeds["assortment"])
+        df = rules.filter_authorized(df, self.feeds["assortment"])
         out.append(("authorized", df))
         if self.rules.use_stock_rule:
-            df = rules.filter_in_stock(df, self.customers, self.cover)
+            df = rules.filter_in_stock(df, self.cover)
             out.append(("in_stock", df))
         if self.rules.use_allowlist:
             df = rules.filter_allowlist(df, self.feeds["sku_allowlist"])
@@ -237,7 +243,7 @@ class DailyRun:
     @cached_property
     def eligible(self) -> DataFrame:
         """Candidates that pass every rule."""
-        return self.stages[-1][1]
+        return self.stages[-1][1].select(*CANDIDATE_COLUMNS)
 
     @cached_property
     def category_count(self) -> DataFrame:
