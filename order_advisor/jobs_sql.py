@@ -303,6 +303,16 @@ def _q(body: str, **chain) -> str:
 
 READ_SALES_FEED_SQL = _q("SELECT * FROM sales")
 
+SALES_QUARANTINE_SQL = _q("""SELECT 'MX|' || printf('%04d', cod_compania) || '|' || CAST(cod_cliente AS VARCHAR) AS customer_id,
+  cod_compania AS company, cod_sucursal AS branch, cod_ruta AS route, cod_cliente AS customer_code,
+  id_producto AS product_key, fecha_liquidacion AS sale_date_text, cant_cajafisicavta AS cases,
+  imp_netovta AS net_amount, CAST(strptime(CAST(fecha_proceso AS VARCHAR), '%Y%m%d') AS DATE) AS batch_date,
+  CASE WHEN NOT (regexp_full_match(sku_token, '[0-9]+') AND TRY_CAST(sku_token AS INTEGER) IS NOT NULL)
+    THEN 'sku is not an integer' ELSE 'sale date does not parse' END AS reject_reason
+FROM sales_typed
+WHERE NOT (regexp_full_match(sku_token, '[0-9]+') AND TRY_CAST(sku_token AS INTEGER) IS NOT NULL)
+  OR (fecha_liquidacion IS NOT NULL AND sdate IS NULL)""")
+
 READ_VISIT_PLAN_SQL = _q("""SELECT 'MX|' || printf('%04d', compania__c) || '|' || CAST(codigo_cliente__c AS VARCHAR) AS customer_id,
   compania__c AS company, sucursal__c AS branch, codigo_cliente__c AS customer_code, codigo_canal__c AS channel,
   cod_ruta AS route, cod_modulo AS module, dias_de_visita__c AS visit_days_raw,

@@ -275,7 +275,11 @@ def rank_candidates(ratings: DataFrame, config: RunConfig, unbought_only: bool =
     each customer (only never-bought SKUs with ``unbought_only``), from 1, ties by SKU.
 
     ``ratings`` has one row per (model_group, customer_id, sku) with a positive rating.
+    It is checkpointed first, so that sizing the groups and fitting them read it once.
     """
+    from order_advisor.sources.writers import checkpoint
+
+    ratings = checkpoint(ratings.select("model_group", "customer_id", "sku", "rating"))
     large = _large_groups(ratings, config)
     small = ratings.where(~F.col("model_group").isin(large)) if large else ratings
     params = _als_params(config)

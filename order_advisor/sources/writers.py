@@ -44,6 +44,16 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_WORK[key]
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the session's checkpoint folder and cut its lineage.
+
+    A reliable checkpoint: the files live in the shared checkpoint folder, so a lost
+    executor does not force a recomputation of everything upstream.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, data_dir: str) -> str:
     """Output folder of the runs over one feed folder, inside ``work_root``."""
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(data_dir.rstrip("/"))) or "feeds"
