@@ -173,7 +173,7 @@ def attach_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def demote_nonpositive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment with shops that had a non-positive sales line demoted."""
     run = _run(spark, data_dir)
-    return prepare.demote_nonpositive(run.due_sales, run.config)
+    return prepare.demote_nonpositive(run.activity, run.config)
 
 
 def customers_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +336,8 @@ def als_raw_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_route_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _popularity(spark, data_dir)
-    return rules.filter_route_recent(run.candidates, run.due_sales, run.config, run.rules.route_recent_days)
+    recent = signals.recent_route_skus(run.route_sku, run.config, run.rules.route_recent_days)
+    return rules.filter_route_recent(run.candidates, recent)
 
 
 def filter_authorized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +368,7 @@ def suppress_recent_recs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppress_recent_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _popularity(spark, data_dir)
-    return rules.suppress_recent_purchases(run.candidates, run.due_sales, run.config)
+    return rules.suppress_recent_purchases(run.candidates, signals.recent_purchases(run.customer_sku, run.config))
 
 
 def category_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,7 +430,7 @@ def _daily(spark: SparkSession, data_dir: str, rule_set: RuleSet, variant: str)
     if rule_set.ranking != "popularity":
         ranked = run.model_candidates if rule_set.ranking == "als" else run.raw_candidates
         staged = writers.stage_table(ranked, f"{out}/candidates/{day.isoformat()}")
-        routes = run.due_sales.select("customer_id", "route").distinct()
+        routes = run.profile.select("customer_id", "route")
         run.__dict__["candidates"] = staged.join(routes, "customer_id").select(*CANDIDATE_COLUMNS)
     analytics = _write_analytics(run, f"{out}/analytics")
     lines_df = writers.publish_order_file(

@@ -31,14 +31,19 @@ from order_advisor.operators.prepare import drop_incomplete
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def popularity_candidates(due: DataFrame) -> DataFrame:
-    """Every customer of the due sales paired with every SKU of their route, ranked by
-    the number of the route's customers who bought it (ties by SKU), from 1."""
-    buyers = due.groupBy("route", "sku").agg(F.count_distinct("customer_id").alias("buyers"))
+def popularity_candidates(route_sku: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every customer paired with every SKU of their route, ranked by the number of the
+    route's customers who bought it (ties by SKU), from 1.
+
+    ``route_sku`` is ``signals.route_sku_activity`` (one row per route and SKU, with
+    ``buyers``); ``customers`` has one row per customer with its route. The window
+    runs over the (route, SKU) table, not over sales.
+    """
     order = Window.partitionBy("route").orderBy(F.col("buyers").desc(), F.col("sku").asc())
-    ranked = buyers.withColumn("model_rank", F.row_number().over(order).cast("int"))
-    customers = due.select("customer_id", "route").distinct()
-    return customers.join(ranked, "route").select("customer_id", "route", "sku", "model_rank", "buyers")
+    ranked = route_sku.select("route", "sku", "buyers", F.row_number().over(order).cast("int").alias("model_rank"))
+    return customers.select("customer_id", "route").join(ranked, "route").select(
+        "customer_id", "route", "sku", "model_rank", "buyers"
+    )
 
 
 def purchase_frequency(due: DataFrame, groups: DataFrame) -> DataFrame:

@@ -158,16 +158,14 @@ def attach_segments(visits: DataFrame, segments: DataFrame, config: RunConfig) -
     )
 
 
-def demote_nonpositive(due_sales: DataFrame, config: RunConfig) -> DataFrame:
+def demote_nonpositive(activity: DataFrame, config: RunConfig) -> DataFrame:
     """Per customer: the default segment when any sales line has a net amount of zero
-    or less (returns, free goods), else the segment already attached."""
-    return due_sales.groupBy("customer_id").agg(
-        F.min("segment").alias("segment"),
-        F.coalesce(F.bool_or(F.col("net_amount") <= F.lit(0)), F.lit(False)).alias("demoted"),
-    ).select(
+    or less (returns, free goods), else the segment already attached.
+    ``activity`` is ``signals.customer_activity``."""
+    return activity.select(
         "customer_id",
-        F.when(F.col("demoted"), F.lit(config.default_segment)).otherwise(F.col("segment")).alias("segment"),
-        "demoted",
+        F.when(F.col("any_nonpositive"), F.lit(config.default_segment)).otherwise(F.col("segment")).alias("segment"),
+        F.col("any_nonpositive").alias("demoted"),
     )
 
 

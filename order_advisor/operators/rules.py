@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from order_advisor.config import RunConfig
-from order_advisor.operators import signals
 
 
-def filter_route_recent(cands: DataFrame, due: DataFrame, config: RunConfig, days: int = 14) -> DataFrame:
-    """Keep SKUs that the customer's route sold in the last ``days`` days."""
-    recent = signals.recent_route_skus(due, config, days)
-    return cands.join(recent, ["route", "sku"], "left_semi").select(*cands.columns)
+def filter_route_recent(cands: DataFrame, recent: DataFrame) -> DataFrame:
+    """Keep SKUs that the customer's route sold recently (``signals.recent_route_skus``)."""
+    return cands.join(recent.select("route", "sku"), ["route", "sku"], "left_semi").select(*cands.columns)
 
 
 def _with_keys(cands: DataFrame, customers: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -81,13 +79,9 @@ def suppress_recent_recs(cands: DataFrame, history: DataFrame) -> DataFrame:
     return cands.join(history.select("customer_id", "sku"), ["customer_id", "sku"], "left_anti").select(*cands.columns)
 
 
-def suppress_recent_purchases(cands: DataFrame, due: DataFrame, config: RunConfig) -> DataFrame:
-    """Remove pairs the customer bought in the last ``repurchase_days`` days, whatever
-    the quantity or sign of the line."""
-    bought = due.where(F.col("sale_date") > F.lit(config.days_before(config.repurchase_days))).select(
-        "customer_id", "sku"
-    )
-    return cands.join(bought, ["customer_id", "sku"], "left_anti").select(*cands.columns)
+def suppress_recent_purchases(cands: DataFrame, bought: DataFrame) -> DataFrame:
+    """Remove pairs the customer bought recently (``signals.recent_purchases``)."""
+    return cands.join(bought.select("customer_id", "sku"), ["customer_id", "sku"], "left_anti").select(*cands.columns)
 
 
 def category_count(cands: DataFrame, categories: DataFrame) -> DataFrame:

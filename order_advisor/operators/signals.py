@@ -18,6 +18,45 @@ def _recent(due: DataFrame, config: RunConfig, days: int) -> DataFrame:
     return due.where(F.col("sale_date") > F.lit(config.days_before(days)))
 
 
+def _trend_windows(config: RunConfig):
+    d = config.trend_days
+    sale = F.col("sale_date")
+    cur = (sale > F.lit(config.days_before(d))) & (sale <= F.lit(config.run_date))
+    prev = (sale > F.lit(config.days_before(2 * d))) & (sale <= F.lit(config.days_before(d)))
+    return cur, prev
+
+
+def customer_sku_activity(due: DataFrame, config: RunConfig) -> DataFrame:
+    """Per (route, customer, SKU) of the due sales: the last sale date and the net sales
+    of the two trend windows (with whether the window has rows).
+
+    One aggregation that the rules share: the route-level activity, recent
+    purchases and sales trend all derive from it, so the due sales are shuffled
+    once for all of them.
+    """
+    cur, prev = _trend_windows(config)
+    return due.groupBy("route", "customer_id", "sku").agg(
+        F.max("sale_date").alias("last_sale"),
+        F.sum(F.when(cur, F.col("net_amount"))).alias("current"),
+        F.sum(F.when(prev, F.col("net_amount"))).alias("previous"),
+        F.coalesce(F.bool_or(cur), F.lit(False)).alias("in_current"),
+        F.coalesce(F.bool_or(prev), F.lit(False)).alias("in_previous"),
+    )
+
+
+def route_sku_activity(customer_sku: DataFrame) -> DataFrame:
+    """Per (route, SKU): buyers (distinct customers with any row), last sale date and
+    the trend window sums, from ``customer_sku_activity``."""
+    return customer_sku.groupBy("route", "sku").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.max("last_sale").alias("last_sale"),
+        F.sum("current").alias("current"),
+        F.sum("previous").alias("previous"),
+        F.bool_or("in_current").alias("in_current"),
+        F.bool_or("in_previous").alias("in_previous"),
+    )
+
+
 def route_assortment(due: DataFrame, config: RunConfig, days: int = 14) -> DataFrame:
     """Sorted SKUs each route sold in the last ``days`` days."""
     return (
@@ -28,9 +67,17 @@ def route_assortment(due: DataFrame, config: RunConfig, days: int = 14) -> DataF
     )
 
 
-def recent_route_skus(due: DataFrame, config: RunConfig, days: int = 14) -> DataFrame:
-    """Distinct (route, sku) pairs sold in the last ``days`` days, in long form for joins."""
-    return _recent(due, config, days).select("route", "sku").distinct()
+def recent_route_skus(route_sku: DataFrame, config: RunConfig, days: int = 14) -> DataFrame:
+    """(route, sku) pairs with a sale in the last ``days`` days, from ``route_sku_activity``."""
+    return route_sku.where(F.col("last_sale") > F.lit(config.days_before(days))).select("route", "sku")
+
+
+def recent_purchases(customer_sku: DataFrame, config: RunConfig) -> DataFrame:
+    """(customer_id, sku) pairs bought in the last ``repurchase_days`` days, whatever the
+    quantity or sign, from ``customer_sku_activity``."""
+    return customer_sku.where(
+        F.col("last_sale") > F.lit(config.days_before(config.repurchase_days))
+    ).select("customer_id", "sku")
 
 
 def branch_assortment(sales: DataFrame, config: RunConfig, recent_days: int = 3) -> DataFrame:
@@ -52,25 +99,20 @@ TREND_CLASSES = (("S", 0), ("M", 1), ("B", 2))
 UNSEEN_TREND_RANK = 3
 
 
-def sales_trend(due: DataFrame, config: RunConfig) -> DataFrame:
-    """Net sales per (route, SKU) in the last ``trend_days`` days against the ones before.
+def sales_trend(route_sku: DataFrame) -> DataFrame:
+    """Net sales per (route, SKU) in the last ``trend_days`` days against the ones before,
+    from ``route_sku_activity``.
 
     ``pct = (current - previous) / previous * 100``, -1 when previous is 0. Rising
     is ``S`` (rank 0), flat ``M`` (1), falling ``B`` (2); so a new SKU counts as
     falling, and a negative previous flips the sign. The class is taken from the
-    exact decimal sums, both windows in one pass.
+    exact decimal sums. Pairs without rows in either window are left out.
     """
-    d = config.trend_days
-    cur = (F.col("sale_date") > F.lit(config.days_before(d))) & (F.col("sale_date") <= F.lit(config.run_date))
-    prev = (F.col("sale_date") > F.lit(config.days_before(2 * d))) & (F.col("sale_date") <= F.lit(config.days_before(d)))
     zero = F.lit(0).cast("decimal(28,2)")
-    sums = (
-        due.where(cur | prev)
-        .groupBy("route", "sku")
-        .agg(
-            F.coalesce(F.sum(F.when(cur, F.col("net_amount"))), zero).cast("decimal(28,2)").alias("current"),
-            F.coalesce(F.sum(F.when(prev, F.col("net_amount"))), zero).cast("decimal(28,2)").alias("previous"),
-        )
+    sums = route_sku.where(F.col("in_current") | F.col("in_previous")).select(
+        "route", "sku",
+        F.coalesce(F.col("current"), zero).cast("decimal(28,2)").alias("current"),
+        F.coalesce(F.col("previous"), zero).cast("decimal(28,2)").alias("previous"),
     )
     change = F.col("current") - F.col("previous")
     sign = F.when(F.col("previous") == 0, F.lit(-1)).otherwise(
@@ -173,57 +215,20 @@ def stock_cover_last_dates(due: DataFrame, stockouts: DataFrame, config: RunConf
 REGULARITY_CLASSES = ("Irregular", "Riesgo", "Regular", "Frecuente", "Super")
 
 
-def customer_regularity(due: DataFrame, config: RunConfig, slots: int = 12) -> DataFrame:
-    """Buying regularity from active months.
-
-    Of each customer's ``slots`` latest active months (the current month, or a later
-    one, takes a slot), ``m12`` counts those in the 12 full months before the current
-    one and ``m6`` those in the last 6. First match wins: m6 < 4 Irregular, m6 < 6
-    Riesgo, m12 <= 6 Regular, m12 < 12 Frecuente, else Super. ``regularity2`` is
-    Irregular when m6 < 4, else Regular.
-    """
-    current = F.trunc(F.lit(config.run_date), "month")
-    months = due.where(F.col("month").isNotNull()).select("customer_id", "month").distinct()
-    latest = Window.partitionBy("customer_id").orderBy(F.col("month").desc())
-    kept = months.withColumn("slot", F.row_number().over(latest)).where(F.col("slot") <= slots)
-    in12 = (F.col("month") >= F.add_months(current, -12)) & (F.col("month") < current)
-    in6 = (F.col("month") >= F.add_months(current, -6)) & (F.col("month") < current)
-    counts = kept.groupBy("customer_id").agg(
-        F.count_if(in12).cast("int").alias("m12"), F.count_if(in6).cast("int").alias("m6")
-    )
-    all_customers = due.select("customer_id").distinct()
-    counts = all_customers.join(counts, "customer_id", "left").na.fill(0, ["m12", "m6"])
-    m6, m12 = F.col("m6"), F.col("m12")
-    regularity = (
-        F.when(m6 < 4, "Irregular").when(m6 < 6, "Riesgo").when(m12 <= 6, "Regular")
-        .when(m12 < 12, "Frecuente").otherwise("Super")
-    )
-    return counts.select(
-        "customer_id", "m12", "m6", regularity.alias("regularity"),
-        F.when(m6 < 4, "Irregular").otherwise("Regular").alias("regularity2"),
-    )
-
-
-def customer_tenure(due: DataFrame, config: RunConfig) -> DataFrame:
-    """``new_client`` when the account was created within ``new_client_days`` of the run
-    date (strictly after ``D - days``), ``old_client`` before, ``nf`` when unknown."""
-    created = due.groupBy("customer_id").agg(F.max("created_date").alias("created_date"))
-    tenure = (
-        F.when(F.col("created_date").isNull(), "nf")
-        .when(F.col("created_date") > F.lit(config.days_before(config.new_client_days)), "new_client")
-        .otherwise("old_client")
-    )
-    return created.select("customer_id", "created_date", tenure.alias("tenure"))
-
-
 def _latest_first(day):
     """Sort key putting the latest date first and null dates last."""
     return [day.isNull().alias("no_date"), (-F.unix_date(day)).alias("recency")]
 
 
-def customer_profile(due: DataFrame) -> DataFrame:
-    """One row per due customer: export keys, visit fields, segment, and the business
-    type and sub-type of the latest sale (so a shop that changed type gets its new one)."""
+def customer_activity(due: DataFrame) -> DataFrame:
+    """One row per due customer, in one aggregation: the visit and export fields, the
+    business type of the latest sale, the latest creation date, the active months and
+    whether any line had a non-positive net amount.
+
+    The active months are a set bounded by the calendar (one entry per month of
+    history), whatever the customer's volume. Profile, tenure, regularity and
+    demotion are projections of this table.
+    """
     pick = F.struct(
         *_latest_first(F.col("sale_date")),
         F.col("business_type").isNull().alias("bt_null"),
@@ -242,7 +247,17 @@ def customer_profile(due: DataFrame) -> DataFrame:
         F.first("visit_days").alias("visit_days"),
         F.first("cadence").alias("cadence"),
         F.first("last_visit").alias("last_visit"),
-    ).select(
+        F.max("created_date").alias("created_date"),
+        F.collect_set("month").alias("months"),
+        F.coalesce(F.bool_or(F.col("net_amount") <= F.lit(0)), F.lit(False)).alias("any_nonpositive"),
+    )
+
+
+def customer_profile(activity: DataFrame) -> DataFrame:
+    """One row per due customer: export keys, visit fields, segment, and the business
+    type and sub-type of the latest sale (so a shop that changed type gets its new one).
+    ``activity`` is ``customer_activity``."""
+    return activity.select(
         "customer_id", "company", "branch", "route", "module", "customer_code",
         F.col("p.business_type").alias("business_type"),
         F.col("p.business_subtype").alias("business_subtype"),
@@ -250,6 +265,46 @@ def customer_profile(due: DataFrame) -> DataFrame:
     )
 
 
+def customer_regularity(activity: DataFrame, config: RunConfig, slots: int = 12) -> DataFrame:
+    """Buying regularity from active months (``activity`` is ``customer_activity``).
+
+    Of each customer's ``slots`` latest active months (the current month, or a later
+    one, takes a slot), ``m12`` counts those in the 12 full months before the current
+    one and ``m6`` those in the last 6. First match wins: m6 < 4 Irregular, m6 < 6
+    Riesgo, m12 <= 6 Regular, m12 < 12 Frecuente, else Super. ``regularity2`` is
+    Irregular when m6 < 4, else Regular.
+    """
+    current = F.trunc(F.lit(config.run_date), "month")
+    kept = F.slice(F.sort_array(F.col("months"), asc=False), 1, slots)
+
+    def count_from(months_back: int):
+        start = F.add_months(current, -months_back)
+        return F.size(F.filter(kept, lambda m: (m >= start) & (m < current))).cast("int")
+
+    counts = activity.select("customer_id", count_from(12).alias("m12"), count_from(6).alias("m6"))
+    m6, m12 = F.col("m6"), F.col("m12")
+    regularity = (
+        F.when(m6 < 4, "Irregular").when(m6 < 6, "Riesgo").when(m12 <= 6, "Regular")
+        .when(m12 < 12, "Frecuente").otherwise("Super")
+    )
+    return counts.select(
+        "customer_id", "m12", "m6", regularity.alias("regularity"),
+        F.when(m6 < 4, "Irregular").otherwise("Regular").alias("regularity2"),
+    )
+
+
+def customer_tenure(activity: DataFrame, config: RunConfig) -> DataFrame:
+    """``new_client`` when the account was created within ``new_client_days`` of the run
+    date (strictly after ``D - days``), ``old_client`` before, ``nf`` when unknown.
+    ``activity`` is ``customer_activity``."""
+    tenure = (
+        F.when(F.col("created_date").isNull(), "nf")
+        .when(F.col("created_date") > F.lit(config.days_before(config.new_client_days)), "new_client")
+        .otherwise("old_client")
+    )
+    return activity.select("customer_id", "created_date", tenure.alias("tenure"))
+
+
 def sku_category(due: DataFrame) -> DataFrame:
     """One category per SKU: that of its latest dated sale (ties: the smallest), so a SKU
     moved to a new category gets the new one."""

@@ -115,9 +115,22 @@ class DailyRun:
     def groups(self) -> DataFrame:
         return prepare.model_groups(self.due_sales, self.config)
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """One row per due customer: profile, tenure, months and demotion inputs."""
+        return signals.customer_activity(self.due_sales)
+
+    @cached_property
+    def customer_sku(self) -> DataFrame:
+        return signals.customer_sku_activity(self.due_sales, self.config)
+
+    @cached_property
+    def route_sku(self) -> DataFrame:
+        return signals.route_sku_activity(self.customer_sku)
+
     @cached_property
     def profile(self) -> DataFrame:
-        return signals.customer_profile(self.due_sales)
+        return signals.customer_profile(self.activity)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -130,7 +143,7 @@ class DailyRun:
                 "customer_id", "segment"
             )
         if source == "demoted":
-            return prepare.demote_nonpositive(self.due_sales, self.config).select("customer_id", "segment")
+            return prepare.demote_nonpositive(self.activity, self.config).select("customer_id", "segment")
         raise ValueError(f"unknown segment source {source!r}")
 
     # ------------------------------------------------------------ signals
@@ -141,7 +154,7 @@ class DailyRun:
 
     @cached_property
     def trend(self) -> DataFrame:
-        return signals.sales_trend(self.due_sales, self.config)
+        return signals.sales_trend(self.route_sku)
 
     @cached_property
     def cover(self) -> DataFrame:
@@ -153,11 +166,11 @@ class DailyRun:
 
     @cached_property
     def regularity(self) -> DataFrame:
-        return signals.customer_regularity(self.due_sales, self.config)
+        return signals.customer_regularity(self.activity, self.config)
 
     @cached_property
     def tenure(self) -> DataFrame:
-        return signals.customer_tenure(self.due_sales, self.config)
+        return signals.customer_tenure(self.activity, self.config)
 
     # ------------------------------------------------------------ model
 
@@ -185,7 +198,7 @@ class DailyRun:
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return model.popularity_candidates(self.due_sales)
+        return model.popularity_candidates(self.route_sku, self.profile)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -194,8 +207,7 @@ class DailyRun:
         if ranking == "popularity":
             return self.popularity.select(*CANDIDATE_COLUMNS)
         ranked = self.model_candidates if ranking == "als" else self.raw_candidates
-        routes = self.due_sales.select("customer_id", "route").distinct()
-        return ranked.join(routes, "customer_id").select(*CANDIDATE_COLUMNS)
+        return ranked.join(self.profile.select("customer_id", "route"), "customer_id").select(*CANDIDATE_COLUMNS)
 
     # ------------------------------------------------------------ rules
 
@@ -214,7 +226,8 @@ class DailyRun:
     def stages(self) -> list[tuple[str, DataFrame]]:
         """Candidates after each rule, in the order the rules apply (with customer keys)."""
         out = [("candidates", self.keyed_candidates)]
-        df = rules.filter_route_recent(self.keyed_candidates, self.due_sales, self.config, self.rules.route_recent_days)
+        recent = signals.recent_route_skus(self.route_sku, self.config, self.rules.route_recent_days)
+        df = rules.filter_route_recent(self.keyed_candidates, recent)
         out.append(("route_recent", df))
         df = rules.filter_authorized(df, self.feeds["assortment"])
         out.append(("authorized", df))
@@ -229,7 +242,7 @@ class DailyRun:
             out.append(("denylist", df))
         df = rules.suppress_recent_recs(df, self.history)
         out.append(("history", df))
-        df = rules.suppress_recent_purchases(df, self.due_sales, self.config)
+        df = rules.suppress_recent_purchases(df, signals.recent_purchases(self.customer_sku, self.config))
         out.append(("repurchase", df))
         return out
 

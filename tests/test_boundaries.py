@@ -95,7 +95,8 @@ def test_tenure_boundary(spark):
     rows = [sale(customer_id="a", created_date=dt.date(2025, 2, 24)),
             sale(customer_id="b", created_date=dt.date(2025, 2, 25)),
             sale(customer_id="c", created_date=None)]
-    got = {r["customer_id"]: r["tenure"] for r in signals.customer_tenure(due_sales(spark, rows), CONFIG).collect()}
+    activity = signals.customer_activity(due_sales(spark, rows))
+    got = {r["customer_id"]: r["tenure"] for r in signals.customer_tenure(activity, CONFIG).collect()}
     assert got == {"a": "old_client", "b": "new_client", "c": "nf"}
 
 
@@ -103,9 +104,12 @@ def test_recent_means_after_fourteen_days_before(spark):
     due = due_sales(spark, [sale(sku=1, sale_date=dt.date(2026, 2, 10)), sale(sku=2, sale_date=dt.date(2026, 2, 11)),
                             sale(sku=4, sale_date=None)])
     cands = candidates(spark, [("MX|0030|1", 1001, s, s) for s in (1, 2, 3, 4)])
-    kept = {r["sku"] for r in rules.filter_route_recent(cands, due, CONFIG).collect()}
+    customer_sku = signals.customer_sku_activity(due, CONFIG)
+    recent = signals.recent_route_skus(signals.route_sku_activity(customer_sku), CONFIG)
+    kept = {r["sku"] for r in rules.filter_route_recent(cands, recent).collect()}
     assert kept == {2}
-    left = {r["sku"] for r in rules.suppress_recent_purchases(cands, due, CONFIG).collect()}
+    bought = signals.recent_purchases(customer_sku, CONFIG)
+    left = {r["sku"] for r in rules.suppress_recent_purchases(cands, bought).collect()}
     assert left == {1, 3, 4}
 
 
@@ -145,12 +149,17 @@ def test_small_routes_are_pooled(spark):
     assert got == {1: "pooled", 2: "2"}
 
 
+def _trend(spark, rows):
+    due = due_sales(spark, rows)
+    return signals.sales_trend(signals.route_sku_activity(signals.customer_sku_activity(due, CONFIG)))
+
+
 @pytest.mark.parametrize("current,previous,trend", [
     (150, 100, "S"), (100, 100, "M"), (50, 100, "B"), (80, 0, "B"), (50, -100, "B"), (-50, -100, "B"),
 ])
 def test_trend_classes(spark, current, previous, trend):
     rows = [sale(net_amount=current, sale_date=day(1)), sale(net_amount=previous, sale_date=day(40))]
-    row = signals.sales_trend(due_sales(spark, rows), CONFIG).first()
+    row = _trend(spark, rows).first()
     assert row["trend"] == trend
 
 
@@ -158,8 +167,7 @@ def test_trend_windows(spark):
     rows = [sale(sku=1, sale_date=dt.date(2026, 1, 26), net_amount=5),
             sale(sku=2, sale_date=dt.date(2026, 1, 25), net_amount=5),
             sale(sku=3, sale_date=dt.date(2025, 12, 26), net_amount=5)]
-    got = {r["sku"]: (float(r["current"]), float(r["previous"])) for r in
-           signals.sales_trend(due_sales(spark, rows), CONFIG).collect()}
+    got = {r["sku"]: (float(r["current"]), float(r["previous"])) for r in _trend(spark, rows).collect()}
     assert got == {1: (5.0, 0.0), 2: (0.0, 5.0)}
 
 
@@ -201,7 +209,8 @@ def _months(first: dt.date, n: int) -> list[dt.date]:
 ])
 def test_regularity_classes(spark, months, expected):
     rows = [sale(sale_date=m) for m in months]
-    row = signals.customer_regularity(due_sales(spark, rows), CONFIG).first()
+    activity = signals.customer_activity(due_sales(spark, rows))
+    row = signals.customer_regularity(activity, CONFIG).first()
     assert (row["regularity"], row["m12"], row["m6"]) == expected
 
 
