@@ -1,22 +1,27 @@
-"""Date parsing and calendar arithmetic."""
+"""Date parsing and calendar arithmetic.
+
+The parsers check the shape of the text first and then use Spark's native string
+to date cast, which is far cheaper per row than a pattern formatter.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ISO_SHAPE = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"
+
 
 def parse_iso_date(text: Column) -> Column:
-    """Read ``yyyy-MM-dd`` or ``yyyy/MM/dd``; anything else gives null."""
-    return F.coalesce(
-        F.try_to_date(text, "yyyy-MM-dd"),
-        F.try_to_date(text, "yyyy/MM/dd"),
-    )
+    """Read ``yyyy-MM-dd`` or ``yyyy/MM/dd``; anything else, or an impossible date, gives null."""
+    return F.when(text.rlike(_ISO_SHAPE), F.translate(text, "/", "-").try_cast("date"))
 
 
 def parse_yyyymmdd(number: Column) -> Column:
     """Read a ``yyyyMMdd`` number as a date; 0, null or an invalid date give null."""
-    return F.when(number > F.lit(0), F.try_to_date(number.cast("string"), "yyyyMMdd"))
+    s = number.cast("string")
+    iso = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"), F.substring(s, 7, 2))
+    return F.when((number >= F.lit(10000101)) & (number <= F.lit(99991231)), iso.try_cast("date"))
 
 
 def iso_weekday(day: Column) -> Column:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 def pad_code(code: Column, width: int) -> Column:
     """Zero-pad an integer code to at least ``width`` digits; wider codes are kept whole.
 
-    ``lpad`` would cut a three-digit branch to two digits, so this formats instead.
+    ``lpad`` alone would cut a three-digit branch to two digits, so it only pads
+    codes shorter than ``width``.
     """
-    return F.when(code.isNotNull(), F.format_string(f"%0{width}d", code))
+    text = code.cast("string")
+    return F.when(F.length(text) >= F.lit(width), text).otherwise(F.lpad(text, width, "0"))
 
 
 def customer_key(country: str, company: Column, customer_code: Column) -> Column:
@@ -21,5 +23,5 @@ def customer_key(country: str, company: Column, customer_code: Column) -> Column
 
 def sku_from_product_key(product_key: Column) -> Column:
     """The SKU is the last ``|`` token of the product key; null when it is not an integer."""
-    token = F.split_part(product_key, F.lit("|"), F.lit(-1))
+    token = F.substring_index(product_key, "|", -1)
     return F.when(token.rlike(r"^[0-9]+$"), token.try_cast("int"))
