@@ -41,8 +41,8 @@ def _staged(run: DailyRun, label: str) -> DailyRun:
     and cuts the lineage that a lost executor would otherwise recompute.
     """
     spark = run.feeds.spark
-    path = f"{writers.run_folder(spark, run.feeds.root)}/{label}/due_sales/{run.config.run_date.isoformat()}"
-    run.use_due_sales(writers.stage_table(run.due_sales, path))
+    folder = f"{writers.run_folder(spark, run.feeds.root)}/{label}/{run.config.run_date.isoformat()}"
+    run.use_due_sales(writers.stage_table(run.due_sales, f"{folder}/due_sales"), f"{folder}/shared")
     return run
 
 
@@ -426,7 +426,7 @@ def _daily(spark: SparkSession, data_dir: str, rule_set: RuleSet, variant: str)
     for row in audit.where(~F.col("ok")).select("key").collect():
         log.warning("input file flagged by the freshness check: %s", row["key"])
     due = writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}")
-    run.use_due_sales(due)
+    run.use_due_sales(due, f"{out}/shared/{day.isoformat()}")
     if rule_set.ranking != "popularity":
         ranked = run.model_candidates if rule_set.ranking == "als" else run.raw_candidates
         staged = writers.stage_table(ranked, f"{out}/candidates/{day.isoformat()}")

@@ -250,7 +250,8 @@ def _large_groups(ratings: DataFrame, config: RunConfig) -> list[str]:
     return [r["model_group"] for r in sizes.where(F.col("cells") > F.lit(config.max_local_ratings)).collect()]
 
 
-def _mllib_rank(ratings: DataFrame, group: str, config: RunConfig, unbought_only: bool) -> DataFrame:
+def _mllib_fit(ratings: DataFrame, group: str, config: RunConfig):
+    """Fit MLlib's distributed implicit ALS on one large group, with dense ids."""
     from pyspark.ml.recommendation import ALS
 
     part = ratings.where(F.col("model_group") == F.lit(group))
@@ -262,9 +263,13 @@ def _mllib_rank(ratings: DataFrame, group: str, config: RunConfig, unbought_only
         rank=config.als_rank, maxIter=config.als_iterations, regParam=config.als_reg, alpha=config.als_alpha,
         implicitPrefs=True, seed=config.seed, userCol="u", itemCol="i", ratingCol="rating",
     )
-    model = als.fit(train)
+    return als.fit(train), part, users, items
+
+
+def _mllib_rank(ratings: DataFrame, group: str, config: RunConfig, unbought_only: bool) -> DataFrame:
+    fitted, part, users, items = _mllib_fit(ratings, group, config)
     n_items = items.count()
-    recs = model.recommendForAllUsers(n_items).select("u", F.explode("recommendations").alias("r"))
+    recs = fitted.recommendForAllUsers(n_items).select("u", F.explode("recommendations").alias("r"))
     scored = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")).join(users, "u").join(items, "i")
     if unbought_only:
         scored = scored.join(part.select("customer_id", "sku"), ["customer_id", "sku"], "left_anti")
@@ -275,6 +280,32 @@ def _mllib_rank(ratings: DataFrame, group: str, config: RunConfig, unbought_only
     )
 
 
+def _mllib_factors(ratings: DataFrame, group: str, config: RunConfig) -> DataFrame:
+    fitted, _, users, items = _mllib_fit(ratings, group, config)
+    user_rows = fitted.userFactors.join(users, F.col("id") == F.col("u")).select(
+        F.lit(group).alias("model_group"), F.lit("customer").alias("kind"), F.col("customer_id").alias("id"),
+        F.col("features").alias("factors"),
+    )
+    item_rows = fitted.itemFactors.join(items, F.col("id") == F.col("i")).select(
+        F.lit(group).alias("model_group"), F.lit("sku").alias("kind"), F.col("sku").cast("string").alias("id"),
+        F.col("features").alias("factors"),
+    )
+    return user_rows.unionByName(item_rows)
+
+
+def dedupe_candidates(cands: DataFrame) -> DataFrame:
+    """One row per (group, customer, SKU), keeping the best model rank."""
+    return cands.groupBy("model_group", "customer_id", "sku").agg(F.min("model_rank").alias("model_rank"))
+
+
+def union_groups(parts: list[DataFrame]) -> DataFrame:
+    """Stack per-group results by column name, one row per (group, customer, SKU)."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return dedupe_candidates(out) if len(parts) > 1 else out
+
+
 def rank_candidates(ratings: DataFrame, config: RunConfig, unbought_only: bool = False) -> DataFrame:
     """Per model group, fit implicit ALS on ``rating`` and rank every SKU of the group for
     each customer (only never-bought SKUs with ``unbought_only``), from 1, ties by SKU.
@@ -291,17 +322,23 @@ def rank_candidates(ratings: DataFrame, config: RunConfig, unbought_only: bool =
     out = small.select("model_group", "customer_id", "sku", "rating").groupBy("model_group").applyInPandas(
         lambda pdf: _rank_group(pdf, params, unbought_only), CANDIDATES_SCHEMA
     )
-    for group in large:
-        out = out.unionByName(_mllib_rank(ratings, group, config, unbought_only))
-    return out
+    if not large:
+        return out
+    return union_groups([out] + [_mllib_rank(ratings, g, config, unbought_only) for g in large])
 
 
 def model_factors(ratings: DataFrame, config: RunConfig) -> DataFrame:
-    """Customer and SKU factor vectors of each group's fit (in-task groups)."""
+    """Customer and SKU factor vectors of each group's fit, from whichever backend fits it."""
+    from order_advisor.sources.writers import checkpoint
+
+    ratings = checkpoint(ratings.select("model_group", "customer_id", "sku", "rating"))
+    large = _large_groups(ratings, config)
+    small = ratings.where(~F.col("model_group").isin(large)) if large else ratings
     params = _als_params(config)
-    return ratings.select("model_group", "customer_id", "sku", "rating").groupBy("model_group").applyInPandas(
-        lambda pdf: _factor_group(pdf, params), FACTORS_SCHEMA
-    )
+    out = small.groupBy("model_group").applyInPandas(lambda pdf: _factor_group(pdf, params), FACTORS_SCHEMA)
+    for group in large:
+        out = out.unionByName(_mllib_factors(ratings, group, config))
+    return out
 
 
 def raw_frequency_ratings(freq: DataFrame) -> DataFrame:

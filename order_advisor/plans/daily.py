@@ -56,6 +56,7 @@ class DailyRun:
         self.rules = rules or RuleSet.production()
         self._order_history = order_history
         self._due_sales: DataFrame | None = None
+        self.stage_dir: str | None = None
 
     @classmethod
     def open(cls, spark, data_dir: str, rules: RuleSet | None = None, config: RunConfig | None = None) -> "DailyRun":
@@ -103,14 +104,28 @@ class DailyRun:
             self._due_sales = prepare.due_sales(self.sales, self.due, self.products, self.config)
         return self._due_sales
 
-    def use_due_sales(self, df: DataFrame) -> None:
-        """Continue from a staged copy of the due sales (same columns)."""
+    def use_due_sales(self, df: DataFrame, stage_dir: str | None = None) -> None:
+        """Continue from a staged copy of the due sales (same columns).
+
+        With ``stage_dir``, the small tables that several stages read (customer and
+        route activity, SKU categories, the candidates before the repurchase rule)
+        are also written there once, instead of being recomputed by each reader.
+        """
         self._due_sales = df
+        self.stage_dir = stage_dir
         for name in list(self.__dict__):
-            if name not in {"feeds", "config", "rules", "_due_sales", "_order_history", "sales", "quarantine",
-                            "visit_plan", "products", "history", "visits", "due"}:
+            if name not in {"feeds", "config", "rules", "_due_sales", "_order_history", "stage_dir", "sales",
+                            "quarantine", "visit_plan", "products", "history", "visits", "due"}:
                 del self.__dict__[name]
 
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as read by several stages: staged once when the run has a stage folder."""
+        if self.stage_dir is None:
+            return df
+        from order_advisor.sources.writers import stage_table
+
+        return stage_table(df, f"{self.stage_dir}/{name}")
+
     @cached_property
     def groups(self) -> DataFrame:
         return prepare.model_groups(self.due_sales, self.config)
@@ -118,15 +133,15 @@ class DailyRun:
     @cached_property
     def activity(self) -> DataFrame:
         """One row per due customer: profile, tenure, months and demotion inputs."""
-        return signals.customer_activity(self.due_sales)
+        return self._shared(signals.customer_activity(self.due_sales), "customer_activity")
 
     @cached_property
     def customer_sku(self) -> DataFrame:
-        return signals.customer_sku_activity(self.due_sales, self.config)
+        return self._shared(signals.customer_sku_activity(self.due_sales, self.config), "customer_sku_activity")
 
     @cached_property
     def route_sku(self) -> DataFrame:
-        return signals.route_sku_activity(self.customer_sku)
+        return self._shared(signals.route_sku_activity(self.customer_sku), "route_sku_activity")
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -150,7 +165,7 @@ class DailyRun:
 
     @cached_property
     def categories(self) -> DataFrame:
-        return signals.sku_category(self.due_sales)
+        return self._shared(signals.sku_category(self.due_sales), "sku_category")
 
     @cached_property
     def trend(self) -> DataFrame:
@@ -253,14 +268,22 @@ class DailyRun:
     def before_repurchase(self) -> DataFrame:
         return self.stage("history")
 
+    @cached_property
+    def eligible_sets(self) -> tuple[DataFrame, DataFrame]:
+        """(candidates before the repurchase rule, candidates after it), sharing one
+        staged copy of the first."""
+        before = self._shared(self.before_repurchase.select(*CANDIDATE_COLUMNS), "before_repurchase")
+        bought = signals.recent_purchases(self.customer_sku, self.config)
+        return before, rules.suppress_recent_purchases(before, bought)
+
     @cached_property
     def eligible(self) -> DataFrame:
         """Candidates that pass every rule."""
-        return self.stages[-1][1].select(*CANDIDATE_COLUMNS)
+        return self.eligible_sets[1]
 
     @cached_property
     def category_count(self) -> DataFrame:
-        return rules.category_count(self.before_repurchase, self.categories)
+        return rules.category_count(self.eligible_sets[0], self.categories)
 
     # ------------------------------------------------------------ selection
 

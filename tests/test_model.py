@@ -52,6 +52,22 @@ def test_distributed_backend_has_the_same_shape(spark, run):
     _check_permutation(cands, run.ratings)
 
 
+def test_distributed_factors_cover_every_key(spark, run):
+    config = dataclasses.replace(run.config, max_local_ratings=0)
+    factors = model.model_factors(run.ratings, config).toPandas()
+    ids = model.index_ids(run.ratings).toPandas()
+    assert set(zip(factors["model_group"], factors["kind"], factors["id"])) == set(
+        zip(ids["model_group"], ids["kind"], ids["id"]))
+    assert all(len(f) == 10 for f in factors["factors"])
+
+
+def test_union_keeps_one_row_per_pair(spark):
+    a = spark.createDataFrame([("g", "c", 1, 2), ("g", "c", 2, 1)], "model_group string, customer_id string, sku int, model_rank int")
+    b = spark.createDataFrame([("g", "c", 1, 1)], "model_group string, customer_id string, sku int, model_rank int")
+    got = sorted(tuple(r) for r in model.union_groups([a, b]).collect())
+    assert got == [("g", "c", 1, 1), ("g", "c", 2, 1)]
+
+
 def test_cluster_laws(run):
     clusters = {r["model_group"]: r["maxima"] for r in run.clusters.collect()}
     freq = run.frequency.toPandas()
