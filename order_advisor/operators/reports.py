@@ -24,23 +24,56 @@ def category_combinations(recs: DataFrame, top: int = 10) -> DataFrame:
     return best.select(F.row_number().over(order).cast("int").alias("position"), "combination", "customers")
 
 
+def running_totals(df: DataFrame, order: list, value: str) -> DataFrame:
+    """Add ``position`` (1..n in ``order``), ``running`` (sum of ``value`` up to the row)
+    and ``grand_total`` (sum of ``value`` over all rows).
+
+    Distributed: rows are range-partitioned by ``order`` and checkpointed with their
+    partition number, numbered and summed within each partition, and shifted by the
+    counts and sums of the partitions before them (one row per partition). No step
+    holds all rows in one task, however uneven the values.
+    """
+    from order_advisor.sources.writers import checkpoint
+
+    parts = checkpoint(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    within = Window.partitionBy("_part").orderBy(*order)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = parts.select(
+        "*",
+        F.row_number().over(within).alias("_pos"),
+        F.sum(value).over(upto).alias("_sum"),
+    )
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_sum_before"),
+        F.sum("_total").over(Window.partitionBy()).alias("grand_total"),
+    )
+    # One row per partition of the sort, so the broadcast is bounded by the partition count.
+    return local.join(F.broadcast(offsets), "_part").select(
+        *df.columns,
+        (F.col("_n_before") + F.col("_pos")).cast("int").alias("position"),
+        (F.col("_sum_before") + F.col("_sum")).alias("running"),
+        "grand_total",
+    )
+
+
 def sku_combination_pareto(recs: DataFrame) -> DataFrame:
     """Ordered SKU lists by number of customers, with share and cumulative share.
 
-    The running sum runs over the aggregated lists (one row per distinct list), not
-    over customers.
+    Positions and running sums come from ``running_totals`` over the aggregated
+    lists (one row per distinct list), so no task holds them all.
     """
     counts = _combination(recs, "sku").groupBy("combination").agg(F.count(F.lit(1)).alias("customers"))
-    order = Window.orderBy(F.col("customers").desc(), F.col("combination").asc())
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("customers").over(Window.partitionBy())
-    return counts.select(
-        F.row_number().over(order).cast("int").alias("position"),
-        "combination", "customers",
-        (F.col("customers") / total).alias("share"),
-        (F.sum("customers").over(running) / total).alias("cumulative"),
-        F.sum("customers").over(running).alias("cumulative_customers"),
-        total.alias("total_customers"),
+    ranked = running_totals(counts, [F.col("customers").desc(), F.col("combination").asc()], "customers")
+    return ranked.select(
+        "position", "combination", "customers",
+        (F.col("customers") / F.col("grand_total")).alias("share"),
+        (F.col("running") / F.col("grand_total")).alias("cumulative"),
+        F.col("running").alias("cumulative_customers"),
+        F.col("grand_total").alias("total_customers"),
     )
 
 
@@ -60,7 +93,9 @@ def run_summary(recs: DataFrame, pareto: DataFrame) -> DataFrame:
             F.lit(0),
         ).cast("long").alias("within_80"),
     )
-    return totals.crossJoin(combos)
+    # Both sides are one-row aggregates; they meet on a constant key.
+    one = F.lit(1).alias("_one")
+    return totals.select("*", one).join(combos.select("*", one), "_one").drop("_one")
 
 
 def recommendation_coverage(recs: DataFrame) -> DataFrame:

@@ -122,15 +122,21 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(scratch)
     fs, scratch_path = _fs(spark, scratch)
     parts = [s.getPath() for s in fs.listStatus(scratch_path) if s.getPath().getName().startswith("part-")]
-    _, target = _fs(spark, path)
-    if fs.exists(target):
-        fs.delete(target, True)
-    if parts:
-        fs.rename(parts[0], target)
-    else:
-        out = fs.create(target, True)
+    if not parts:
+        empty = scratch_path.suffix("/header.csv")
+        out = fs.create(empty, True)
         out.write(bytearray((",".join(df.columns) + "\n").encode()))
         out.close()
+        parts = [empty]
+    jvm = spark.sparkContext._jvm
+    _, target = _fs(spark, path)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    # One atomic rename replaces the file of the same date.
+    context.rename(parts[0], target, rename_options)
     fs.delete(scratch_path, True)
 
 
