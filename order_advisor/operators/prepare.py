@@ -33,16 +33,16 @@ def scope_sales(sales: DataFrame, visits: DataFrame, config: RunConfig) -> DataF
     """Raw sales rows of the company on a listed route or of a scoped customer.
 
     The customer test keeps the history of shops that moved to a listed route; a
-    null route passes only through it. Planned as a semi join on the customer code
-    plus a filter, so the sales side is never shuffled against the whole visit plan.
+    null route passes only through it. The two tests split the rows in two disjoint
+    parts: rows on a listed route pass by a filter, and only the other rows meet
+    the scoped customers in a semi join, so the rows of listed routes are never
+    shuffled for it.
     """
-    customers = scope_visits(visits, config).select(F.col("codigo_cliente__c").alias("cod_cliente")).distinct()
+    customers = scope_visits(visits, config).select(F.col("codigo_cliente__c").alias("cod_cliente"))
     company = sales.where(F.col("cod_compania") == F.lit(config.company))
-    # A left join with a marker column keeps it one pass over the sales.
-    marked = company.join(customers.withColumn("_scoped", F.lit(True)), "cod_cliente", "left")
-    return marked.where(
-        F.coalesce(_in_routes(F.col("cod_ruta"), config.routes), F.lit(False)) | F.col("_scoped").isNotNull()
-    ).select(*sales.columns)
+    listed = F.coalesce(_in_routes(F.col("cod_ruta"), config.routes), F.lit(False))
+    movers = company.where(~listed).join(customers, "cod_cliente", "left_semi").select(*sales.columns)
+    return company.where(listed).unionByName(movers)
 
 
 def latest_visit(visits: DataFrame, config: RunConfig) -> DataFrame:
@@ -176,13 +176,22 @@ DUE_SALES_COLUMNS = [
 ]
 
 
-def due_sales(sales: DataFrame, due: DataFrame, products: DataFrame, config: RunConfig) -> DataFrame:
+def due_sales(raw_sales: DataFrame, due: DataFrame, products: DataFrame, config: RunConfig) -> DataFrame:
     """All sales history of the shops due tomorrow, enriched with visit and product fields.
 
-    ``sales`` is ``read_sales_feed``. The visit row's route, module and branch
-    replace the sale's; the segment comes from the visit's potential code.
-    Repeated feed rows stay repeated.
+    ``raw_sales`` is the sales feed as sent. Its rows first meet the due customers
+    on the raw company and customer codes, so the keys, dates and labels are parsed
+    (``read_sales_feed``) only for the rows of shops due tomorrow. The visit row's
+    route, module and branch replace the sale's; the segment comes from the visit's
+    potential code. Repeated feed rows stay repeated.
     """
+    from order_advisor.sources.readers import read_sales_feed
+
+    due_keys = due.select(F.col("company").alias("cod_compania"), F.col("customer_code").alias("cod_cliente"))
+    scoped = raw_sales.where(F.col("cod_compania") == F.lit(config.company)).join(
+        due_keys, ["cod_compania", "cod_cliente"], "left_semi"
+    )
+    sales = read_sales_feed(scoped, config)
     visit = due.select(
         "customer_id",
         F.col("branch").alias("v_branch"),
@@ -191,7 +200,7 @@ def due_sales(sales: DataFrame, due: DataFrame, products: DataFrame, config: Run
         "visit_days", "cadence", "last_visit",
         map_segment(F.col("potential"), config).alias("segment"),
     )
-    joined = sales.where(F.col("company") == F.lit(config.company)).join(visit, "customer_id")
+    joined = sales.join(visit, "customer_id")
     joined = attach_products(joined, products)
     return joined.select(
         "customer_id", "company",

@@ -101,7 +101,7 @@ class DailyRun:
     @property
     def due_sales(self) -> DataFrame:
         if self._due_sales is None:
-            self._due_sales = prepare.due_sales(self.sales, self.due, self.products, self.config)
+            self._due_sales = prepare.due_sales(self.feeds["sales_feed"], self.due, self.products, self.config)
         return self._due_sales
 
     def use_due_sales(self, df: DataFrame, stage_dir: str | None = None) -> None:
