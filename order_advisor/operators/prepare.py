@@ -179,35 +179,39 @@ DUE_SALES_COLUMNS = [
 def due_sales(raw_sales: DataFrame, due: DataFrame, products: DataFrame, config: RunConfig) -> DataFrame:
     """All sales history of the shops due tomorrow, enriched with visit and product fields.
 
-    ``raw_sales`` is the sales feed as sent. Its rows first meet the due customers
-    on the raw company and customer codes, so the keys, dates and labels are parsed
+    ``raw_sales`` is the sales feed as sent. Its rows meet the due customers on the
+    raw company and customer codes first, so the keys, dates and labels are parsed
     (``read_sales_feed``) only for the rows of shops due tomorrow. The visit row's
     route, module and branch replace the sale's; the segment comes from the visit's
     potential code. Repeated feed rows stay repeated.
     """
     from order_advisor.sources.readers import read_sales_feed
 
-    due_keys = due.select(F.col("company").alias("cod_compania"), F.col("customer_code").alias("cod_cliente"))
-    scoped = raw_sales.where(F.col("cod_compania") == F.lit(config.company)).join(
-        due_keys, ["cod_compania", "cod_cliente"], "left_semi"
-    )
-    sales = read_sales_feed(scoped, config)
     visit = due.select(
-        "customer_id",
+        F.col("company").alias("cod_compania"),
+        F.col("customer_code").alias("cod_cliente"),
         F.col("branch").alias("v_branch"),
         F.col("route").alias("v_route"),
         F.col("module").alias("v_module"),
-        "visit_days", "cadence", "last_visit",
-        map_segment(F.col("potential"), config).alias("segment"),
+        F.col("visit_days").alias("v_visit_days"),
+        F.col("cadence").alias("v_cadence"),
+        F.col("last_visit").alias("v_last_visit"),
+        map_segment(F.col("potential"), config).alias("v_segment"),
     )
-    joined = sales.join(visit, "customer_id")
-    joined = attach_products(joined, products)
-    return joined.select(
+    carried = ("v_branch", "v_route", "v_module", "v_visit_days", "v_cadence", "v_last_visit", "v_segment")
+    joined = raw_sales.where(F.col("cod_compania") == F.lit(config.company)).join(visit, ["cod_compania", "cod_cliente"])
+    enriched = attach_products(read_sales_feed(joined, config, carried), products)
+    return enriched.select(
         "customer_id", "company",
         F.col("v_branch").alias("branch"),
         F.col("v_route").alias("route"),
         F.col("v_module").alias("module"),
-        *DUE_SALES_COLUMNS[5:],
+        "customer_code", "sku", "sale_date", "month", "cases", "unit_cases", "net_amount", "brand", "category",
+        "business_type", "business_subtype", "created_date", "description",
+        F.col("v_segment").alias("segment"),
+        F.col("v_visit_days").alias("visit_days"),
+        F.col("v_cadence").alias("cadence"),
+        F.col("v_last_visit").alias("last_visit"),
     )
 
 

@@ -28,7 +28,7 @@ def _batch_number(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def _typed_sales(raw: DataFrame, config: RunConfig) -> DataFrame:
+def _typed_sales(raw: DataFrame, config: RunConfig, keep: tuple[str, ...] = ()) -> DataFrame:
     """Current batch of the sales feed with parsed keys, dates and labels, and a reject reason."""
     sale_date = parse_iso_date(F.col("fecha_liquidacion"))
     sku = sku_from_product_key(F.col("id_producto"))
@@ -63,19 +63,21 @@ def _typed_sales(raw: DataFrame, config: RunConfig) -> DataFrame:
             F.col("id_producto").alias("product_key"),
             F.col("fecha_liquidacion").alias("sale_date_text"),
             reason.alias("reject_reason"),
+            *keep,
         )
     )
 
 
-def read_sales_feed(raw: DataFrame, config: RunConfig) -> DataFrame:
+def read_sales_feed(raw: DataFrame, config: RunConfig, keep: tuple[str, ...] = ()) -> DataFrame:
     """Today's batch of the sales feed: keys built, labels cleaned, dates parsed.
 
     The customer key is rebuilt from company and customer code, because the feed's
     own key pads the company inconsistently. Rows whose SKU or sale date cannot be
     read are left out; ``sales_quarantine`` returns them with the reason.
-    Repeated rows are kept.
+    Repeated rows are kept. Columns named in ``keep`` (added to the feed rows by an
+    earlier join) are carried through.
     """
-    return _typed_sales(raw, config).where(F.col("reject_reason").isNull()).select(*SALES_COLUMNS)
+    return _typed_sales(raw, config, keep).where(F.col("reject_reason").isNull()).select(*SALES_COLUMNS, *keep)
 
 
 def sales_quarantine(raw: DataFrame, config: RunConfig) -> DataFrame:
