@@ -29,42 +29,46 @@ def _batch_number(day: dt.date) -> int:
 
 
 def _typed_sales(raw: DataFrame, config: RunConfig, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Current batch of the sales feed with parsed keys, dates and labels, and a reject reason."""
-    sale_date = parse_iso_date(F.col("fecha_liquidacion"))
-    sku = sku_from_product_key(F.col("id_producto"))
-    reason: Column = (
-        F.when(sku.isNull(), F.lit("sku is not an integer"))
-        .when(F.col("fecha_liquidacion").isNotNull() & sale_date.isNull(), F.lit("sale date does not parse"))
-    )
+    """Current batch of the sales feed with parsed keys, dates and labels, and a reject reason.
+
+    The SKU and the sale date are parsed in a projection of their own, and everything
+    that needs them refers to those columns, so each row parses them once.
+    """
     batch = raw.where(F.col("fecha_proceso") == F.lit(_batch_number(config.batch_date)))
+    parsed = batch.select(
+        "*",
+        sku_from_product_key(F.col("id_producto")).alias("_sku"),
+        parse_iso_date(F.col("fecha_liquidacion")).alias("_sale_date"),
+    )
     if config.batch_date > config.run_date:
-        batch = batch.where(~(sale_date > F.lit(config.run_date)) | sale_date.isNull())
-    return (
-        batch
-        .select(
-            customer_key(config.country, F.col("cod_compania"), F.col("cod_cliente")).alias("customer_id"),
-            F.col("cod_compania").alias("company"),
-            F.col("cod_sucursal").alias("branch"),
-            F.col("cod_ruta").alias("route"),
-            F.col("cod_modulo").alias("module"),
-            F.col("cod_cliente").alias("customer_code"),
-            sku.alias("sku"),
-            sale_date.alias("sale_date"),
-            F.trunc(sale_date, "month").alias("month"),
-            F.col("cant_cajafisicavta").alias("cases"),
-            F.col("cant_cajaunitvta").alias("unit_cases"),
-            F.col("imp_netovta").alias("net_amount"),
-            apply_aliases(clean_label(F.col("desc_marca")), config.brand_aliases).alias("brand"),
-            clean_label(F.col("desc_categoria")).alias("category"),
-            F.col("desc_giro").alias("business_type"),
-            F.col("desc_subgiro").alias("business_subtype"),
-            parse_yyyymmdd(F.col("fecha_creacion_cliente")).alias("created_date"),
-            parse_yyyymmdd(F.col("fecha_proceso")).alias("batch_date"),
-            F.col("id_producto").alias("product_key"),
-            F.col("fecha_liquidacion").alias("sale_date_text"),
-            reason.alias("reject_reason"),
-            *keep,
-        )
+        parsed = parsed.where(~(F.col("_sale_date") > F.lit(config.run_date)) | F.col("_sale_date").isNull())
+    reason: Column = (
+        F.when(F.col("_sku").isNull(), F.lit("sku is not an integer"))
+        .when(F.col("fecha_liquidacion").isNotNull() & F.col("_sale_date").isNull(), F.lit("sale date does not parse"))
+    )
+    return parsed.select(
+        customer_key(config.country, F.col("cod_compania"), F.col("cod_cliente")).alias("customer_id"),
+        F.col("cod_compania").alias("company"),
+        F.col("cod_sucursal").alias("branch"),
+        F.col("cod_ruta").alias("route"),
+        F.col("cod_modulo").alias("module"),
+        F.col("cod_cliente").alias("customer_code"),
+        F.col("_sku").alias("sku"),
+        F.col("_sale_date").alias("sale_date"),
+        F.trunc(F.col("_sale_date"), "month").alias("month"),
+        F.col("cant_cajafisicavta").alias("cases"),
+        F.col("cant_cajaunitvta").alias("unit_cases"),
+        F.col("imp_netovta").alias("net_amount"),
+        apply_aliases(clean_label(F.col("desc_marca")), config.brand_aliases).alias("brand"),
+        clean_label(F.col("desc_categoria")).alias("category"),
+        F.col("desc_giro").alias("business_type"),
+        F.col("desc_subgiro").alias("business_subtype"),
+        parse_yyyymmdd(F.col("fecha_creacion_cliente")).alias("created_date"),
+        parse_yyyymmdd(F.col("fecha_proceso")).alias("batch_date"),
+        F.col("id_producto").alias("product_key"),
+        F.col("fecha_liquidacion").alias("sale_date_text"),
+        reason.alias("reject_reason"),
+        *keep,
     )
 
 
