@@ -42,10 +42,18 @@ def _staged(run: DailyRun, label: str) -> DailyRun:
     """
     spark = run.feeds.spark
     folder = f"{writers.run_folder(spark, run.feeds.root)}/{label}/{run.config.run_date.isoformat()}"
-    run.use_due_sales(writers.stage_table(run.due_sales, f"{folder}/due_sales"), f"{folder}/shared")
+    _continue_from_staged(run, writers.stage_table(run.due_sales, f"{folder}/due_sales"), f"{folder}/due_sales",
+                          f"{folder}/shared")
     return run
 
 
+def _continue_from_staged(run: DailyRun, due, path: str, shared: str) -> None:
+    """Continue from staged due sales; share the small derived tables only when the
+    due sales are large enough for recomputing them to cost more than writing them."""
+    big = writers.size_of(run.feeds.spark, path) >= run.config.share_min_bytes
+    run.use_due_sales(due, shared if big else None)
+
+
 def _rules_run(spark: SparkSession, data_dir: str) -> DailyRun:
     """A popularity-ranked run with staged due sales, for the rule and selection jobs."""
     return _staged(_popularity(spark, data_dir), "popularity")
@@ -425,8 +433,8 @@ def _daily(spark: SparkSession, data_dir: str, rule_set: RuleSet, variant: str)
     audit = reports.audit_inputs(run.feeds["input_manifest"], run.config)
     for row in audit.where(~F.col("ok")).select("key").collect():
         log.warning("input file flagged by the freshness check: %s", row["key"])
-    due = writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}")
-    run.use_due_sales(due, f"{out}/shared/{day.isoformat()}")
+    due_path = f"{out}/due_sales/{day.isoformat()}"
+    _continue_from_staged(run, writers.stage_table(run.due_sales, due_path), due_path, f"{out}/shared/{day.isoformat()}")
     if rule_set.ranking != "popularity":
         ranked = run.model_candidates if rule_set.ranking == "als" else run.raw_candidates
         staged = writers.stage_table(ranked, f"{out}/candidates/{day.isoformat()}")

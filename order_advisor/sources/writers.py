@@ -71,6 +71,12 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes under ``path`` (a file-system metadata call, no data is read)."""
+    fs, hpath = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def write_dated(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -> None:
     """Write rows partitioned by ``date_col``, replacing only the dates present in ``df``."""
     (

@@ -52,7 +52,10 @@ def replay_days(spark: SparkSession, data_dir: str, dates: list[dt.date], rule_s
         config = RunConfig(run_date=day, snapshot_date=snapshot)
         history = _as_history(writers.read_order_folder(spark, folder))
         run = DailyRun(feeds, config, rule_set, order_history=history)
-        run.use_due_sales(writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}"), f"{out}/shared/{day.isoformat()}")
+        due_path = f"{out}/due_sales/{day.isoformat()}"
+        due = writers.stage_table(run.due_sales, due_path)
+        big = writers.size_of(spark, due_path) >= config.share_min_bytes
+        run.use_due_sales(due, f"{out}/shared/{day.isoformat()}" if big else None)
         lines = selection.order_lines(run.analytics, config)
         staged = writers.stage_table(lines, f"{out}/lines/{day.isoformat()}")
         writers.write_dated(staged, folder, "Fecha", fmt="csv")

@@ -140,3 +140,12 @@ def test_replay_suppresses_earlier_days(spark, data_root):
     assert len(days) >= 2
     for earlier, later in zip(days, days[1:]):
         assert not (by_day[earlier] & by_day[later])
+
+
+def test_shared_tables_do_not_change_the_analytics(spark, data_root, scratch):
+    src = os.path.join(data_root, "odd")
+    lazy = DailyRun.open(spark, src, RuleSet.production("popularity"))
+    shared = DailyRun.open(spark, src, RuleSet.production("popularity"))
+    shared.use_due_sales(writers.stage_table(shared.due_sales, f"{scratch}/due"), f"{scratch}/shared")
+    assert diff(spark_rows(lazy.analytics), spark_rows(shared.analytics)) is None
+    assert diff(spark_rows(lazy.funnel), spark_rows(shared.funnel)) is None
