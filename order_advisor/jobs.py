@@ -431,8 +431,10 @@ def _daily(spark: SparkSession, data_dir: str, rule_set: RuleSet, variant: str)
     day = run.config.run_date
     out = f"{writers.run_folder(spark, data_dir)}/{variant}"
     audit = reports.audit_inputs(run.feeds["input_manifest"], run.config)
-    for row in audit.where(~F.col("ok")).select("key").collect():
-        log.warning("input file flagged by the freshness check: %s", row["key"])
+    flagged = audit.where(~F.col("ok")).select("key")
+    shown = [r["key"] for r in flagged.orderBy("key").limit(20).collect()]
+    if shown:
+        log.warning("%d input files flagged by the freshness check, first ones: %s", flagged.count(), shown)
     due_path = f"{out}/due_sales/{day.isoformat()}"
     _continue_from_staged(run, writers.stage_table(run.due_sales, due_path), due_path, f"{out}/shared/{day.isoformat()}")
     if rule_set.ranking != "popularity":
@@ -525,6 +527,27 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_summary(recs, reports.sku_combination_pareto(recs))
 
 
+def model_vs_popularity_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, how many of the lines chosen with the ALS ranking the popularity
+    ranking would also choose.
+
+    Both rankings run over one staged copy of the due sales; the ALS candidates are
+    staged before the rules, as in the daily job. Each ranking keeps its own folder
+    for the small shared tables, since the candidates before the repurchase rule
+    differ between them.
+    """
+    als = _staged(_run(spark, data_dir, RuleSet.production("als")), "overlap")
+    day = als.config.run_date.isoformat()
+    folder = f"{writers.run_folder(spark, data_dir)}/overlap/{day}"
+    staged = writers.stage_table(als.model_candidates, f"{folder}/candidates")
+    als.__dict__["candidates"] = staged.join(als.profile.select("customer_id", "route"), "customer_id").select(
+        *CANDIDATE_COLUMNS
+    )
+    popular = DailyRun(als.feeds, als.config, RuleSet.production("popularity"))
+    popular.use_due_sales(als.due_sales, f"{als.stage_dir}-popularity" if als.stage_dir else None)
+    return reports.ranking_overlap(als.analytics, popular.analytics)
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recommendation_coverage(_analytics(spark, data_dir))
 

@@ -117,6 +117,42 @@ def recommendation_coverage(recs: DataFrame) -> DataFrame:
     return out.withColumn("lines_per_customer", F.col("lines") / F.col("customers"))
 
 
+def ranking_overlap(model_recs: DataFrame, popular_recs: DataFrame) -> DataFrame:
+    """Per route, the chosen lines of two rankings side by side, to watch what the model changes.
+
+    Both inputs are analytics tables of the same run date (one row per customer and
+    chosen category). The line sets meet in one full outer join on (customer, SKU),
+    a key with at most a handful of rows, so a route holding most customers is only
+    a hot group of the final aggregate, which combines map-side. ``overlap`` is the
+    share of model lines that the popularity ranking also chose; ``jaccard`` divides
+    the common lines by the lines of either. Both are null for a route without lines.
+    """
+    def lines(recs: DataFrame, flag: str) -> DataFrame:
+        return recs.select("customer_id", "sku", "route", F.lit(True).alias(flag))
+
+    both = lines(model_recs, "in_model").join(
+        lines(popular_recs, "in_popularity").withColumnRenamed("route", "_route"), ["customer_id", "sku"], "full"
+    )
+    flagged = both.select(
+        F.coalesce(F.col("route"), F.col("_route")).alias("route"),
+        "customer_id",
+        F.coalesce(F.col("in_model"), F.lit(False)).alias("in_model"),
+        F.coalesce(F.col("in_popularity"), F.lit(False)).alias("in_popularity"),
+    )
+    per_route = flagged.groupBy("route").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_if("in_model").alias("model_lines"),
+        F.count_if("in_popularity").alias("popularity_lines"),
+        F.count_if(F.col("in_model") & F.col("in_popularity")).alias("common_lines"),
+    )
+    either = F.col("model_lines") + F.col("popularity_lines") - F.col("common_lines")
+    return per_route.select(
+        "route", "customers", "model_lines", "popularity_lines", "common_lines",
+        F.when(F.col("model_lines") > 0, F.col("common_lines") / F.col("model_lines")).alias("overlap"),
+        F.when(either > 0, F.col("common_lines") / either).alias("jaccard"),
+    )
+
+
 def duplicate_audit(lines: DataFrame) -> DataFrame:
     """Per (company, customer) of an order file: lines against distinct SKUs."""
     return lines.groupBy("Compania", "Cliente").agg(
