@@ -54,6 +54,12 @@ def _continue_from_staged(run: DailyRun, due, path: str, shared: str) -> None:
     run.use_due_sales(due, shared if big else None)
 
 
+def _model_run(spark: SparkSession, data_dir: str) -> DailyRun:
+    """An ALS-ranked run with staged due sales, for the jobs that fit or rate: the
+    model groups, the frequency histogram and the ratings each read the due sales."""
+    return _staged(_run(spark, data_dir), "model")
+
+
 def _rules_run(spark: SparkSession, data_dir: str) -> DailyRun:
     """A popularity-ranked run with staged due sales, for the rule and selection jobs."""
     return _staged(_popularity(spark, data_dir), "popularity")
@@ -312,31 +318,31 @@ def frequency_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-5 rating of each (customer, SKU) from its group's cluster maxima."""
-    return _run(spark, data_dir).ratings
+    return _model_run(spark, data_dir).ratings
 
 
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense integer ids of the customers and SKUs of each model group."""
-    return model.index_ids(_run(spark, data_dir).ratings)
+    return model.index_ids(_model_run(spark, data_dir).ratings)
 
 
 def generate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model job: per-group implicit ALS ranking of every SKU for each customer,
     written as the candidates table (replacing the previous one)."""
-    run = _run(spark, data_dir)
+    run = _model_run(spark, data_dir)
     path = f"{writers.run_folder(spark, data_dir)}/candidates/{run.config.run_date.isoformat()}"
     return writers.stage_table(run.model_candidates, path)
 
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and SKU factor vectors of each group's fit."""
-    run = _run(spark, data_dir)
+    run = _model_run(spark, data_dir)
     return model.model_factors(run.ratings, run.config)
 
 
 def als_raw_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variant model on raw frequencies, ranking only never-bought SKUs."""
-    return _run(spark, data_dir).raw_candidates
+    return _model_run(spark, data_dir).raw_candidates
 
 
 # ---------------------------------------------------------------- rules
