@@ -34,6 +34,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
         return base.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for staged tables and outputs")
