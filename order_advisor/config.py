@@ -82,6 +82,8 @@ class RunConfig:
     # Staged due sales at least this large make the run stage the small tables that
     # several stages read, instead of recomputing them per reader.
     share_min_bytes: int = 256 * 1024 * 1024
+    # Customers of one route per slice of the popularity pairing (customer x route SKU).
+    popularity_slice_customers: int = 20_000
 
     @property
     def order_date(self) -> dt.date:

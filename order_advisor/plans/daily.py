@@ -213,7 +213,7 @@ class DailyRun:
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return model.popularity_candidates(self.route_sku, self.profile)
+        return model.popularity_candidates(self.route_sku, self.profile, self.config.popularity_slice_customers)
 
     @cached_property
     def candidates(self) -> DataFrame:

@@ -143,3 +143,27 @@ def test_daily_job_with_model_keeps_the_rule_outcome(spark, data_root):
 def test_ratings_input_has_one_group_per_customer(run):
     per_customer = run.frequency.groupBy("customer_id").agg(F.count_distinct("model_group").alias("g"))
     assert per_customer.where(F.col("g") > 1).count() == 0
+
+
+@pytest.mark.parametrize("slice_customers", [1, 3, 20_000])
+def test_popularity_pairs_every_customer_with_every_route_sku_once(spark, slice_customers):
+    # Route 1 holds most customers, route 2 one customer, route 3 SKUs but no
+    # customer, and one customer has no route.
+    customers = [(f"c{i}", 1) for i in range(10)] + [("solo", 2), ("lost", None)]
+    route_sku = [(1, 100, 5), (1, 101, 7), (1, 102, 7), (2, 100, 1), (3, 200, 4)]
+    got = model.popularity_candidates(
+        spark.createDataFrame(route_sku, "route int, sku int, buyers long"),
+        spark.createDataFrame(customers, "customer_id string, route int"),
+        slice_customers,
+    ).collect()
+    rows = sorted((r["customer_id"], r["route"], r["sku"], r["model_rank"], r["buyers"]) for r in got)
+    ranks = {}
+    for route in {r for r, _, _ in route_sku}:
+        skus = sorted((s for s in route_sku if s[0] == route), key=lambda s: (-s[2], s[1]))
+        ranks.update({(route, s[1]): (n + 1, s[2]) for n, s in enumerate(skus)})
+    want = sorted(
+        (c, route, sku, *ranks[(route, sku)])
+        for c, route in customers if route is not None
+        for r, sku, _ in route_sku if r == route
+    )
+    assert rows == want
