@@ -201,3 +201,16 @@ def merge_order_history(history: DataFrame, lines: DataFrame, path: str, order_d
         *HISTORY_COLUMNS[:-2], F.col("Fecha").cast("date").alias("Fecha"),
         order_file_name(F.col("Fecha").cast("date")).alias("source_file"),
     )
+
+
+def stage_new(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet into a folder of its own and continue from that copy.
+
+    Every call gets a new folder below ``work_root``, so a later call, or another
+    session on the same checkpoint folder, never replaces files that an earlier
+    result still reads. The declared schema is kept, also when there are no rows.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/order_advisor/staged/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
