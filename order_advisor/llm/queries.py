@@ -6,10 +6,16 @@ Parquet. Every function reads all rows and whole texts.
 
 from __future__ import annotations
 
+import os
+import uuid
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_advisor.llm import contamination, toxicity
+from order_advisor.llm import contamination, mixing, near_duplicates, token_store, toxicity
+from order_advisor.sources.writers import stage_new, work_root
 
 #: A document is called toxic, or good, from this score on.
 SURE = 0.7
@@ -48,3 +54,42 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates, named by the least id in it."""
+    docs = read(spark, data_dir, "documents")
+    groups = near_duplicates.near_duplicates(docs)
+    return docs.select("doc_id", near_duplicates.text_key(F.col("text")).alias("text_key")).join(groups, "text_key").select(
+        "doc_id", "group_id", "n_docs", (F.col("doc_id") == F.col("group_id")).alias("kept")
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources by weight."""
+    docs = read(spark, data_dir, "documents").select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size")
+    )
+    docs = stage_new(docs, "document-sizes")
+    return docs.select("row", "doc_id").join(mixing.plan_copies(docs), "row").select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
+    )
+
+
+def token_table(docs: DataFrame) -> DataFrame:
+    """Write the documents as token ids, read them back and give each one's place,
+    length and checksum. The vocabulary is in the folder that TOKENIZER_DIR names."""
+    spark = docs.sparkSession
+    path = f"{work_root(spark)}/order_advisor/tokens/{uuid.uuid4().hex}"
+    token_store.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(x) for x in ids.to_pylist()], pa.int64())
+
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids as stored: place, length and checksum."""
+    return token_table(read(spark, data_dir, "documents"))
