@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_advisor.llm import contamination, mixing, near_duplicates, token_store, toxicity
+from order_advisor.llm import chat, contamination, fingerprints, mixing, near_duplicates, quality, secrets, token_store, toxicity
 from order_advisor.sources.writers import stage_new, work_root
 
 #: A document is called toxic, or good, from this score on.
@@ -93,3 +93,52 @@ def token_table(docs: DataFrame) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids as stored: place, length and checksum."""
     return token_table(read(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: how many stand openly in it, by kind, and all places."""
+    found = read(spark, data_dir, "documents").select("doc_id", secrets.scan_secrets(F.col("text")).alias("found"))
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *map(count, secrets.KINDS), F.sha2(listed("found.base"), 256).alias("base_sha256"),
+        listed("found.spans").alias("spans"), F.col("found.oversized").alias("oversized"),
+    )
+
+
+def chat_examples(turns: DataFrame) -> DataFrame:
+    """Format conversations as examples, read them back and give a digest of each."""
+    examples = stage_new(chat.format_conversations(turns), "chat-examples")
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chat.read_back(examples).select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def edit_fingerprints(texts: DataFrame) -> DataFrame:
+    """How alike a text is to an edited version and to another text, by fingerprint.
+
+    Takes ``doc_id``, ``text``, ``edited`` and ``next``.
+    """
+    printed = texts.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        *(fingerprints.text_fingerprint(F.col(name)).alias(alias) for name, alias in
+          (("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next", "next_fingerprint"))),
+    )
+    return printed.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.fingerprint_likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, whether its label was held out of the fit, and its bad
+    lines. The model is fitted without the documents of fold 2 of 4."""
+    docs = read(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, read(spark, data_dir, "labels").where(fold(4) != 2))
+    return docs.select("doc_id", model.assess(F.col("text")).alias("found")).select(
+        "doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), F.col("found.score").alias("score"),
+        (F.col("found.score") >= SURE).cast("int").alias("predicted"), F.col("found.bad_lines").alias("bad_lines"),
+    )
