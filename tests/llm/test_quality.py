@@ -14,7 +14,7 @@ def test_marginals_equal_enumeration():
     good, pairs = marginals(logits, lengths, stay)
     expected, expected_pairs, at = [], np.zeros((2, 2)), 0
     for n in lengths:
-        paths = np.array(list(itertools.product((0, 1), repeat=n))).reshape(2**n, n)
+        paths = np.array(list(itertools.product((0, 1), repeat=n)), dtype=int).reshape(2**n, n)
         score = np.exp(paths @ logits[at : at + n] + stay[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         score /= score.sum()
         expected += list(score @ paths)
