@@ -89,53 +89,69 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
     )
 
+    # The sample is bounded by its parameter, so it can go to every task.
+    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = sample.select("toxic", "text")
+    telling = _telling_words(sample)
+
     def words(batches):
         for batch in batches:
-            out = [sentence_words(raw or b"")[:2] for raw in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({
-                "toxic": batch["toxic"],
-                "words": pa.array([w for w, _ in out], pa.list_(pa.int32())),
-                "first": pa.array([f.astype(np.int32) for _, f in out], pa.list_(pa.int32())),
-            })
-
-    # The sample is bounded by its parameter, so it can go to every task.
-    rows = (
-        docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-        .mapInArrow(words, "toxic int, words array<int>, first array<int>").toArrow()
-    )
-    rows = rows.filter(pa.compute.greater(pa.compute.list_value_length(rows["words"]), 0)).combine_chunks()
+            rows = []
+            for toxic, raw in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
+                found, first, _ = sentence_words(raw or b"")
+                kept = np.flatnonzero(telling[found])
+                sentence = np.searchsorted(first, kept, side="right") - 1
+                rows.append({"toxic": toxic, "sentences": len(first), "words": found[kept], "sentence": sentence.astype(np.int32)})
+            yield pa.RecordBatch.from_pylist(rows, schema=_SAMPLED)
+
+    rows = sample.mapInArrow(words, "toxic int, sentences int, words array<int>, sentence array<int>").where("sentences > 0").toArrow()
     if not rows.num_rows:
         return ToxicityModel(np.zeros(FEATURES, dtype=np.float32), -10.0)
-    return _fit(rows, rounds, penalty)
+    return _fit(rows.combine_chunks(), rounds, penalty)
+
+
+_SAMPLED = pa.schema([
+    ("toxic", pa.int32()), ("sentences", pa.int32()), ("words", pa.list_(pa.int32())), ("sentence", pa.list_(pa.int32())),
+])
+
+
+def _telling_words(sample: DataFrame) -> np.ndarray:
+    """Whether toxic documents hold a word clearly more often than chance would have it.
+    Only such words can get a weight."""
+
+    def count(batches):
+        held = np.zeros((2, FEATURES + 1), dtype=np.int64)  # documents with each word, and all
+        for batch in batches:
+            for toxic, raw in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
+                held[int(toxic > 0), np.append(np.unique(sentence_words(raw or b"")[0]), FEATURES)] += 1
+        for toxic in (0, 1):
+            used = np.flatnonzero(held[toxic])
+            yield pa.RecordBatch.from_pydict({"toxic": np.full(len(used), toxic), "word": used, "n": held[toxic][used]})
+
+    counted = (
+        sample.mapInArrow(count, "toxic bigint, word bigint, n bigint").groupBy("toxic", "word").agg(F.sum("n").alias("n")).toArrow()
+    )
+    held = np.zeros((2, FEATURES + 1))
+    held[counted["toxic"].to_numpy(), counted["word"].to_numpy()] = counted["n"].to_numpy()
+    both = held.sum(axis=0)
+    expected = both[:-1] * held[1, -1] / max(both[-1], 1)
+    return (held[1, :-1] >= 2) & (held[1, :-1] > 1.5 * expected + np.sqrt(expected))
 
 
 def _fit(rows: pa.Table, rounds: int, penalty: float) -> ToxicityModel:
     """Maximise the likelihood of the labels by AdaGrad steps with soft thresholds.
 
-    Only words that toxic documents hold clearly more often than chance would have it
-    can get a weight; all others stay at zero."""
-    toxic = rows["toxic"].to_numpy() > 0
-    words = pa.compute.list_flatten(rows["words"]).to_numpy()
-    counts = pa.compute.list_value_length(rows["words"]).to_numpy()
-    sentences = pa.compute.list_value_length(rows["first"]).to_numpy()
-    first = pa.compute.list_flatten(rows["first"]).to_numpy() + np.repeat(np.cumsum(counts) - counts, sentences)
-    doc_first = np.cumsum(sentences) - sentences
-
-    pairs = np.unique(np.repeat(np.arange(len(toxic)), counts) * FEATURES + words)
-    held = np.bincount(pairs % FEATURES, minlength=FEATURES)
-    held_toxic = np.bincount(pairs % FEATURES, toxic[pairs // FEATURES], FEATURES)
-    expected = held * toxic.mean()
-    telling = (held_toxic >= 2) & (held_toxic > 1.5 * expected + np.sqrt(expected))
-    kept = telling[words]
-    names, words = np.unique(words[kept], return_inverse=True)
-    sentence = np.repeat(np.arange(len(first)), np.diff(first, append=len(kept)))[kept]
-    # Sentences without such a word all have the bias as their logit, so a count will do.
-    own, sentence = np.unique(sentence, return_inverse=True)
-    doc = np.searchsorted(doc_first, own, side="right") - 1
+    ``rows`` has a document's label, its number of sentences and, for each telling word,
+    the word and its sentence. Sentences without any all have the bias as their logit, so
+    their number will do."""
+    toxic, sentences = rows["toxic"].to_numpy() > 0, rows["sentences"].to_numpy()
+    names, words = np.unique(pa.compute.list_flatten(rows["words"]).to_numpy(), return_inverse=True)
+    before = np.repeat(np.cumsum(sentences) - sentences, pa.compute.list_value_length(rows["words"]).to_numpy())
+    own, sentence = np.unique(pa.compute.list_flatten(rows["sentence"]).to_numpy() + before, return_inverse=True)
+    doc = np.searchsorted(np.cumsum(sentences), own, side="right")
     plain = sentences - np.bincount(doc, minlength=len(toxic))
 
-    weights, bias = np.zeros(len(names)), float(np.log((toxic.sum() + 0.5) / len(first)))
+    weights, bias = np.zeros(len(names)), float(np.log((toxic.sum() + 0.5) / sentences.sum()))
     square, bias_square = np.full(len(names), 1e-3), 1e-3
     for _ in range(rounds):
         logits = np.bincount(sentence, weights[words], len(own)) + bias
