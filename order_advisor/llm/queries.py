@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_advisor.llm import chat, contamination, fingerprints, mixing, near_duplicates, quality, secrets, token_store, toxicity
+from order_advisor.llm import chat, contamination, fingerprints, mixing, near_duplicates, quality, repeats, secrets, token_store, toxicity
 from order_advisor.sources.writers import stage_new, work_root
 
 #: A document is called toxic, or good, from this score on.
@@ -142,3 +142,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), F.col("found.score").alias("score"),
         (F.col("found.score") >= SURE).cast("int").alias("predicted"), F.col("found.bad_lines").alias("bad_lines"),
     )
+
+
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document earlier ones have already, and a digest of the rest."""
+    kept = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

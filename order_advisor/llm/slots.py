@@ -1,6 +1,6 @@
 """A set of hashes as a bitmap of fixed size.
 
-The bitmap takes 2 MiB however many hashes it holds, so it can go to every task. It
+The bitmap takes 2 MiB, unless told otherwise, however many hashes it holds, so it can go to every task. It
 never misses a hash of the set; it lets some others pass, more of them as the set
 grows, and a join afterwards settles those.
 """
@@ -17,19 +17,20 @@ SLOTS = 1 << 24
 class SlotFilter:
     """The hashes of a long column, as set bits."""
 
-    def __init__(self, hashes: DataFrame):
-        slot = F.col(hashes.columns[0]).bitwiseAND(SLOTS - 1)
+    def __init__(self, hashes: DataFrame, slots: int = SLOTS):
+        self.mask = np.uint64(slots - 1)
+        slot = F.col(hashes.columns[0]).bitwiseAND(slots - 1)
         rows = (
             hashes.select(slot.alias("slot"))
             .groupBy(F.bitmap_bucket_number(F.col("slot") + 1).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1)).alias("bits"))
-            .collect()
+            .toLocalIterator()
         )
-        self.bits = np.zeros(SLOTS // 8, dtype=np.uint8)
+        self.bits = np.zeros(slots // 8, dtype=np.uint8)
         for row in rows:
             start = (row.bucket - 1) * len(row.bits)
             self.bits[start : start + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes.astype(np.uint64) & np.uint64(SLOTS - 1)
+        slot = hashes.astype(np.uint64) & self.mask
         return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
