@@ -2,7 +2,7 @@
 
 Of the byte strings of ``ANCHOR`` bytes in every window of ``least`` bytes, each document
 keeps the one with the least hash. Equal windows keep the same one, so passages that
-repeat meet at a common anchor, wherever they are. Only anchors that occur more than once
+repeat meet at a common anchor, wherever they are. Only anchors that several documents have
 go on, with the bytes that a window around them can reach.
 
 The suffixes that start there are sorted, and a scan with a stack over the lengths of
@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from order_advisor.llm.contamination import winnow
 from order_advisor.llm.slots import SlotFilter
 from order_advisor.llm.words import mix
 from order_advisor.sources.writers import stage_new
@@ -32,6 +31,20 @@ ANCHOR_SLOTS = 1 << 27
 _LAST = (1 << 63) - 1
 
 
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each run of ``width`` values."""
+    size = 1
+    while size * 2 <= width:
+        values, size = pick(values[:-size], values[size:]), size * 2
+    return pick(values[: len(values) - (width - size)], values[width - size :])
+
+
+def least_of_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Positions that have the least hash of some run of ``width``, with all equal ones."""
+    least = np.pad(_sliding(hashes, width, np.minimum), width - 1)
+    return np.flatnonzero(_sliding(least, width, np.maximum) == hashes)
+
+
 def anchors(raw: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the anchors of a text start, and their hashes."""
     count = len(raw) - ANCHOR + 1
@@ -43,7 +56,7 @@ def anchors(raw: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + (hashes[size:] ^ (hashes[size:] >> np.uint64(29)))
         size *= 2
     hashes = mix(hashes[:count] * np.uint64(0xD6E8FEB86659FD93) + hashes[ANCHOR - size :])
-    at = winnow(hashes, least - ANCHOR + 1)
+    at = least_of_windows(hashes, least - ANCHOR + 1)
     return at, hashes[at]
 
 
@@ -78,15 +91,15 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     """Occurrences of repeated passages after the first document that has them.
 
     Takes ``doc_id``, ``tag`` and ``text`` (binary, not null) and returns ``doc_id``,
-    ``tag``, ``start`` and ``end`` in bytes, ``first_id``, the least id with the same
-    passage, for occurrences in documents with a greater one. Every run of ``least`` bytes
+    ``tag``, ``start`` and ``end`` in bytes, ``first_id``, the least id with a part of
+    the same passage, for occurrences in documents with a greater one. Every run of ``least`` bytes
     that also starts in a document with a lesser id lies in one of them.
     """
 
     def mark(batches):
         for batch in batches:
-            found = [anchors(raw, least)[1] for raw in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"slot": (np.concatenate(found) & np.uint64(0xFFFFFFFF)).astype(np.int64)})
+            found = [np.unique(anchors(raw, least)[1] & np.uint64(0xFFFFFFFF)) for raw in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"slot": np.concatenate(found).astype(np.int64)})
 
     slots = docs.select("text").mapInArrow(mark, "slot bigint").groupBy("slot").count()
     known, reach = SlotFilter(slots.where("count > 1").select("slot"), ANCHOR_SLOTS), least - ANCHOR
@@ -123,11 +136,17 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
             else:
                 alone = ((len(text), [(n, 0)]) for n, (text, _) in enumerate(keys) if len(places[n]) > 1 and len(text) >= least)
                 repeats = [*alone, *maximal_repeats([text for text, _ in keys], [left for _, left in keys], least)]
+            spans: dict[int, list[tuple[int, int, int]]] = {}
             for length, found in repeats:
                 first = min(places[n][0][0] for n, _ in found)
                 for n, offset in found:
-                    shift = offset - keys[n][1]
-                    out += [(d, tag, at + shift, at + shift + length, first) for d, tag, at in places[n] if d > first]
+                    spans.setdefault(n, []).append((first, offset - keys[n][1], offset - keys[n][1] + length))
+            # All of these hold the anchor, so those of one occurrence make one span.
+            for n, repeated in spans.items():
+                for doc_id, tag, at in places[n]:
+                    if earlier := [span for span in repeated if span[0] < doc_id]:
+                        start, end = min(span[1] for span in earlier), max(span[2] for span in earlier)
+                        out.append((doc_id, tag, at + start, at + end, min(span[0] for span in earlier)))
             if len(out) > 20_000:
                 yield _batch(out)
                 out = []
