@@ -75,13 +75,9 @@ class RunConfig:
     als_alpha: float = 1.0
     seed: int = 42
     kmeans_k: int = 5
-    kmeans_iterations: int = 50
     # Groups with more rating rows than this are fitted by the distributed MLlib ALS;
     # smaller ones are fitted inside one task each.
     max_local_ratings: int = 2_000_000
-    # Staged due sales at least this large make the run stage the small tables that
-    # several stages read, instead of recomputing them per reader.
-    share_min_bytes: int = 256 * 1024 * 1024
     # Customers of one route per slice of the popularity pairing (customer x route SKU).
     popularity_slice_customers: int = 20_000
 

@@ -42,18 +42,10 @@ def _staged(run: DailyRun, label: str) -> DailyRun:
     """
     spark = run.feeds.spark
     folder = f"{writers.run_folder(spark, run.feeds.root)}/{label}/{run.config.run_date.isoformat()}"
-    _continue_from_staged(run, writers.stage_table(run.due_sales, f"{folder}/due_sales"), f"{folder}/due_sales",
-                          f"{folder}/shared")
+    run.use_due_sales(writers.stage_table(run.due_sales, f"{folder}/due_sales"), f"{folder}/shared")
     return run
 
 
-def _continue_from_staged(run: DailyRun, due, path: str, shared: str) -> None:
-    """Continue from staged due sales; share the small derived tables only when the
-    due sales are large enough for recomputing them to cost more than writing them."""
-    big = writers.size_of(run.feeds.spark, path) >= run.config.share_min_bytes
-    run.use_due_sales(due, shared if big else None)
-
-
 def _model_run(spark: SparkSession, data_dir: str) -> DailyRun:
     """An ALS-ranked run with staged due sales, for the jobs that fit or rate: the
     model groups, the frequency histogram and the ratings each read the due sales."""
@@ -212,8 +204,9 @@ def write_group_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the due sales as one extract per model group and report what each holds."""
     run = _run(spark, data_dir)
     path = f"{writers.run_folder(spark, data_dir)}/extracts/{run.config.run_date.isoformat()}"
-    writers.write_by_group(_tag_groups(run), path)
-    back = spark.read.parquet(path).withColumn("model_group", F.col("model_group").cast("string"))
+    tagged = _tag_groups(run)
+    writers.write_by_group(tagged, path)
+    back = spark.read.schema(tagged.schema).parquet(path)
     return back.groupBy("model_group").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("customers")
     )
@@ -410,15 +403,14 @@ def cap_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules job over popularity candidates: the analytics table, written by order date."""
     run = _rules_run(spark, data_dir)
-    path = f"{writers.run_folder(spark, data_dir)}/popularity/analytics"
+    path = f"{writers.run_folder(spark, data_dir)}/rules/analytics"
     return _write_analytics(run, path)
 
 
 def _write_analytics(run: DailyRun, path: str) -> DataFrame:
     day = run.config.order_date
-    writers.write_dated(run.analytics.withColumn("order_date", F.lit(day)), path, "order_date")
-    back = run.feeds.spark.read.parquet(path)
-    return back.where(F.col("order_date") == F.lit(day)).drop("order_date")
+    folder = writers.write_day(run.analytics, path, "order_date", day)
+    return run.feeds.spark.read.schema(run.analytics.schema).parquet(folder)
 
 
 # ---------------------------------------------------------------- daily job
@@ -441,8 +433,8 @@ def _daily(spark: SparkSession, data_dir: str, rule_set: RuleSet, variant: str)
     shown = [r["key"] for r in flagged.orderBy("key").limit(20).collect()]
     if shown:
         log.warning("%d input files flagged by the freshness check, first ones: %s", flagged.count(), shown)
-    due_path = f"{out}/due_sales/{day.isoformat()}"
-    _continue_from_staged(run, writers.stage_table(run.due_sales, due_path), due_path, f"{out}/shared/{day.isoformat()}")
+    due = writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}")
+    run.use_due_sales(due, f"{out}/shared/{day.isoformat()}")
     if rule_set.ranking != "popularity":
         ranked = run.model_candidates if rule_set.ranking == "als" else run.raw_candidates
         staged = writers.stage_table(ranked, f"{out}/candidates/{day.isoformat()}")

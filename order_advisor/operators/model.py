@@ -75,7 +75,7 @@ def purchase_frequency(due: DataFrame, groups: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- clustering
 
-def _kmeans_1d(values: np.ndarray, weights: np.ndarray, k: int, iterations: int, seed: int) -> np.ndarray:
+def _kmeans_1d(values: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Weighted one-dimensional k-means (k-means++ start, Lloyd steps to convergence).
 
     Returns the largest value of each non-empty cluster, ascending. ``values`` are
@@ -95,7 +95,7 @@ def _kmeans_1d(values: np.ndarray, weights: np.ndarray, k: int, iterations: int,
         centers.append(x[rng.choice(len(x), p=p / p.sum())])
     c = np.sort(np.array(centers))
     assign = None
-    for _ in range(iterations):
+    while True:  # every step lowers the distances, so this settles
         new_assign = np.argmin(np.abs(x[:, None] - c[None, :]), axis=1)
         if assign is not None and np.array_equal(new_assign, assign):
             break
@@ -120,11 +120,11 @@ def frequency_clusters(freq: DataFrame, config: RunConfig) -> DataFrame:
     by the number of sale dates, however many customers the group has.
     """
     hist = freq.groupBy("model_group", "frequency").agg(F.count(F.lit(1)).alias("points"))
-    k, iters, seed = config.kmeans_k, config.kmeans_iterations, config.seed
+    k, seed = config.kmeans_k, config.seed
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("frequency")
-        maxima = _kmeans_1d(pdf["frequency"].to_numpy(), pdf["points"].to_numpy(), k, iters, seed)
+        maxima = _kmeans_1d(pdf["frequency"].to_numpy(), pdf["points"].to_numpy(), k, seed)
         return pd.DataFrame({"model_group": [pdf["model_group"].iloc[0]], "maxima": [[int(m) for m in maxima]]})
 
     return hist.groupBy("model_group").applyInPandas(fit, CLUSTERS_SCHEMA)

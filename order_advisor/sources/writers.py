@@ -1,8 +1,7 @@
 """Writing staged tables and the run's outputs.
 
-All writes replace what they own and nothing else: a rerun of a date replaces that
-date's files (dynamic partition overwrite), and full-table stages are overwritten
-whole, so reruns and restarts after a failure give the same folders.
+A rerun of a date replaces that date's published files and nothing else, also when it has
+no rows. Intermediate stages get a new folder for each call and replace nothing.
 """
 
 from __future__ import annotations
@@ -64,19 +63,21 @@ def run_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a stage as Parquet, replacing it, and continue from the written copy.
+    """Write a stage as Parquet into a new folder below ``path`` and continue from it.
 
-    Reading back cuts the lineage, so a lost executor recomputes from the staged
-    files instead of from the feeds.
+    Reading back cuts the lineage, so a lost executor recomputes from the staged files
+    instead of from the feeds. Every call gets a folder of its own: a later call, or
+    another session on the same checkpoint folder, never replaces files that an earlier
+    result still reads. The schema is kept, also when there are no rows.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    path = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """Bytes under ``path`` (a file-system metadata call, no data is read)."""
-    fs, hpath = _fs(spark, path)
-    return fs.getContentSummary(hpath).getLength()
+def stage_new(df: DataFrame, label: str) -> DataFrame:
+    """Stage a table that belongs to no feed folder, below ``work_root``."""
+    return stage_table(df, f"{work_root(df.sparkSession)}/order_advisor/staged/{label}")
 
 
 def write_dated(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -> None:
@@ -91,6 +92,14 @@ def write_dated(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -
     )
 
 
+def write_day(df: DataFrame, path: str, date_col: str, day: dt.date, fmt: str = "parquet") -> str:
+    """Replace the partition of ``day`` with the rows of ``df``, also when it has none,
+    and return the partition's folder."""
+    folder = f"{path}/{date_col}={day.isoformat()}"
+    df.drop(date_col).write.mode("overwrite").option("header", True).format(fmt).save(folder)
+    return folder
+
+
 def write_by_group(df: DataFrame, path: str, group_col: str = "model_group") -> None:
     """One folder per group (``<group_col>=<value>``); a rerun replaces them all."""
     df.write.mode("overwrite").partitionBy(group_col).parquet(path)
@@ -167,7 +176,7 @@ def publish_order_file(
             *ORDER_COLUMNS[:-1], order_file_date(F.col("source_file")).alias("Fecha")
         ).where(F.col("Fecha") != F.lit(order_date))
         earlier.write.mode("overwrite").option("header", True).partitionBy("Fecha").csv(dated)
-    write_dated(lines.select(*ORDER_COLUMNS), dated, "Fecha", fmt="csv")
+    write_day(lines.select(*ORDER_COLUMNS), dated, "Fecha", order_date, fmt="csv")
     write_single_csv(lines.select(*ORDER_COLUMNS).orderBy("Cliente", "Producto"), f"{folder}/{order_file_name(order_date)}")
     return read_order_folder(spark, dated)
 
@@ -195,22 +204,10 @@ def merge_order_history(history: DataFrame, lines: DataFrame, path: str, order_d
             *HISTORY_COLUMNS[:-2], order_file_date(F.col("source_file")).alias("Fecha")
         ).where(F.col("Fecha") != F.lit(order_date))
         earlier.write.mode("overwrite").partitionBy("Fecha").parquet(path)
-    write_dated(lines.select(*ORDER_COLUMNS), path, "Fecha")
-    table = spark.read.parquet(path)
+    schema = history.select(*HISTORY_COLUMNS[:-2]).schema
+    write_day(lines.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)), path, "Fecha", order_date)
+    table = spark.read.schema(schema.add("Fecha", T.DateType())).parquet(path)
     return table.select(
         *HISTORY_COLUMNS[:-2], F.col("Fecha").cast("date").alias("Fecha"),
         order_file_name(F.col("Fecha").cast("date")).alias("source_file"),
     )
-
-
-def stage_new(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet into a folder of its own and continue from that copy.
-
-    Every call gets a new folder below ``work_root``, so a later call, or another
-    session on the same checkpoint folder, never replaces files that an earlier
-    result still reads. The declared schema is kept, also when there are no rows.
-    """
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/order_advisor/staged/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ from order_advisor.operators import selection
 from order_advisor.plans.daily import DailyRun
 from order_advisor.sources import writers
 from order_advisor.sources.feeds import Feeds
-from order_advisor.sources.readers import order_file_name
+from order_advisor.sources.readers import order_file_date, order_file_name
 
 
 def _as_history(lines: DataFrame) -> DataFrame:
@@ -45,18 +45,16 @@ def replay_days(spark: SparkSession, data_dir: str, dates: list[dt.date], rule_s
     # Start from the published history, without the dates this replay republishes.
     seed = feeds["order_history"].where(~F.col("source_file").isin([order_file_name(d) for d in order_dates]))
     seed_lines = seed.select(
-        *writers.ORDER_COLUMNS[:-1], F.to_date(F.regexp_extract("source_file", r"([0-9-]{10})\.csv$", 1)).alias("Fecha")
+        *writers.ORDER_COLUMNS[:-1], order_file_date(F.col("source_file")).alias("Fecha")
     )
     seed_lines.write.mode("overwrite").option("header", True).partitionBy("Fecha").csv(folder)
     for day in days:
         config = RunConfig(run_date=day, snapshot_date=snapshot)
         history = _as_history(writers.read_order_folder(spark, folder))
         run = DailyRun(feeds, config, rule_set, order_history=history)
-        due_path = f"{out}/due_sales/{day.isoformat()}"
-        due = writers.stage_table(run.due_sales, due_path)
-        big = writers.size_of(spark, due_path) >= config.share_min_bytes
-        run.use_due_sales(due, f"{out}/shared/{day.isoformat()}" if big else None)
+        due = writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}")
+        run.use_due_sales(due, f"{out}/shared/{day.isoformat()}")
         lines = selection.order_lines(run.analytics, config)
         staged = writers.stage_table(lines, f"{out}/lines/{day.isoformat()}")
-        writers.write_dated(staged, folder, "Fecha", fmt="csv")
+        writers.write_day(staged, folder, "Fecha", config.order_date, fmt="csv")
     return writers.read_order_folder(spark, folder).where(F.col("Fecha").isin(order_dates))

@@ -84,7 +84,7 @@ def test_kmeans_clusters_are_intervals():
     rng = np.random.default_rng(3)
     values = np.unique(rng.integers(1, 200, size=80))
     weights = rng.integers(1, 50, size=len(values))
-    maxima = model._kmeans_1d(values, weights, 5, 100, 42)
+    maxima = model._kmeans_1d(values, weights, 5, 42)
     assert len(maxima) == 5 and maxima[-1] == values.max()
     assert all(m in values for m in maxima)
 

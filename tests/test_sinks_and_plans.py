@@ -149,3 +149,23 @@ def test_shared_tables_do_not_change_the_analytics(spark, data_root, scratch):
     shared.use_due_sales(writers.stage_table(shared.due_sales, f"{scratch}/due"), f"{scratch}/shared")
     assert diff(spark_rows(lazy.analytics), spark_rows(shared.analytics)) is None
     assert diff(spark_rows(lazy.funnel), spark_rows(shared.funnel)) is None
+
+
+def test_results_survive_later_jobs(spark, data_root):
+    feeds = f"{data_root}/sf0.001"
+    first = [jobs.top_categories(spark, feeds), jobs.apply_business_rules(spark, feeds)]
+    before = [spark_rows(df) for df in first]
+    later = [jobs.cap_by_segment(spark, feeds), jobs.suggest_orders_by_popularity(spark, feeds)]
+    assert all(df.count() for df in later)
+    assert [spark_rows(df) for df in first] == before
+
+
+def test_an_empty_rerun_replaces_the_day(spark, data_root, scratch):
+    day = dt.date(2026, 2, 25)
+    history = Feeds(spark, f"{data_root}/sf0.001")["order_history"]
+    for name, lines in (("full", [(1, 9), (2, 9)]), ("empty", [])):
+        given = _lines(spark, day, [(1, 9)]).limit(0) if not lines else _lines(spark, day, lines)
+        orders = writers.publish_order_file(given, f"{scratch}/orders", day, history)
+        assert orders.where(F.col("Fecha") == F.lit(day)).count() == len(lines), name
+        merged = writers.merge_order_history(history, given, f"{scratch}/history", day)
+        assert merged.where(F.col("Fecha") == F.lit(day)).count() == len(lines), name
