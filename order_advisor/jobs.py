@@ -568,6 +568,11 @@ def territory_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.territory_profile(_run(spark, data_dir).sales)
 
 
+def route_visit_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shops each route visits on which days, to see how its week is planned."""
+    return reports.route_visit_patterns(attach_visits(spark, data_dir))
+
+
 def replay_order_days(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
     """Backfill the ``days`` runs ending on the run date, each suppressing what the
     earlier ones published; returns the published lines of all replayed dates."""

@@ -212,6 +212,16 @@ def territory_profile(sales: DataFrame) -> DataFrame:
     )
 
 
+def route_visit_patterns(visited_sales: DataFrame) -> DataFrame:
+    """Shops on each pattern of visit days of each route.
+
+    Takes sales with the visit row of their shop. Patterns are the texts as the plan has
+    them; a missing one is a pattern of its own.
+    """
+    shops = visited_sales.select("customer_id", "route", "visit_days").distinct()
+    return shops.groupBy("route", "visit_days").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def audit_inputs(manifest: DataFrame, config: RunConfig) -> DataFrame:
     """Flag listed feed files that are empty, tiny or stale on the run date.
 

@@ -61,3 +61,16 @@ def test_ranking_overlap_of_the_feeds_counts_each_ranking_lines(spark, data_root
     assert sum(r["model_lines"] for r in got) == als
     assert sum(r["popularity_lines"] for r in got) == popular
     assert all(0 <= r["common_lines"] <= min(r["model_lines"], r["popularity_lines"]) for r in got)
+
+
+def test_visit_patterns_count_each_shop_once(spark):
+    rows = [("a", 1, "1;4"), ("a", 1, "1;4"), ("b", 1, "1;4"), ("c", 1, "1; 4"), ("d", 1, None), ("e", 1, ""), ("f", 2, "1;4")]
+    found = reports.route_visit_patterns(spark.createDataFrame(rows, "customer_id string, route int, visit_days string"))
+    assert {(r.route, r.visit_days, r.customers) for r in found.collect()} == {
+        (1, "1;4", 2), (1, "1; 4", 1), (1, None, 1), (1, "", 1), (2, "1;4", 1)
+    }
+
+
+def test_visit_patterns_add_up_to_the_visited_shops(spark, data_root):
+    visited = jobs.attach_visits(spark, f"{data_root}/odd").select("customer_id").distinct().count()
+    assert sum(r.customers for r in jobs.route_visit_patterns(spark, f"{data_root}/odd").collect()) == visited
