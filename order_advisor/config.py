@@ -75,9 +75,8 @@ class RunConfig:
     als_alpha: float = 1.0
     seed: int = 42
     kmeans_k: int = 5
-    # Groups with more rating rows than this are fitted by the distributed MLlib ALS;
-    # smaller ones are fitted inside one task each.
-    max_local_ratings: int = 2_000_000
+    # Customers of one group that a task of the model solves together.
+    model_slice_customers: int = 1_000
     # Customers of one route per slice of the popularity pairing (customer x route SKU).
     popularity_slice_customers: int = 20_000
 

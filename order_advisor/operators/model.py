@@ -4,12 +4,11 @@ Each model group (a route, or the pool of small routes) gets its own model, as t
 rules expect: implicit ALS treats every unobserved pair as a weak negative, so one
 global fit with group-prefixed ids would not be equivalent.
 
-Groups are fitted where they fit best. A group whose rating matrix
-(customers x SKUs) is small - the usual route - is fitted inside one task by
-``applyInPandas`` with the normal equations of Hu, Koren and Volinsky (2008), so
-thousands of routes cost one Spark stage. A group above
-``RunConfig.max_local_ratings`` cells is fitted by MLlib's distributed ALS.
-Both rank every SKU of the group for each customer.
+All groups are fitted together, whatever their size, with the normal equations of Hu,
+Koren and Volinsky (2008). The customers of each group are dealt to slices. A step solves
+the customers of every slice against the SKU factors of their group, adds up what each SKU
+needs over the slices, and solves the SKUs. The model then ranks every SKU of the group for
+each customer.
 """
 
 from __future__ import annotations
@@ -167,146 +166,92 @@ def index_ids(ratings: DataFrame, buckets: int = 64) -> DataFrame:
 
 # ---------------------------------------------------------------- implicit ALS
 
-def _solve_side(fixed: np.ndarray, conf: np.ndarray, reg: float) -> np.ndarray:
-    """Least-squares update of one side: rows of ``conf`` (c - 1 per observed pair, 0
-    elsewhere) against the fixed factors, preference 1 on observed pairs."""
-    k = fixed.shape[1]
-    gram = fixed.T @ fixed
-    observed = conf > 0
-    a = gram[None, :, :] + np.einsum("nm,mk,ml->nkl", conf, fixed, fixed)
-    a += (reg * np.maximum(observed.sum(axis=1), 1))[:, None, None] * np.eye(k)[None, :, :]
-    b = ((conf + 1.0) * observed) @ fixed
-    return np.linalg.solve(a, b[:, :, None])[:, :, 0]
+def _products(factors: np.ndarray) -> np.ndarray:
+    """The outer product of each row with itself, flattened."""
+    return (factors[:, :, None] * factors[:, None, :]).reshape(len(factors), -1)
 
 
-def implicit_als(conf: np.ndarray, rank: int, iterations: int, reg: float, seed: int):
-    """Implicit-feedback ALS on a dense (users x items) matrix of ``alpha * rating``.
+def _solve(gram: np.ndarray, weighted: np.ndarray, targets: np.ndarray, seen: np.ndarray, reg: float) -> np.ndarray:
+    """Least-squares factors of each row: ``gram`` covers all pairs with weight 1,
+    ``weighted`` adds the extra weight of the row's ``seen`` observed pairs."""
+    k = targets.shape[1]
+    a = gram.reshape(k, k) + weighted.reshape(-1, k, k) + (reg * np.maximum(seen, 1))[:, None, None] * np.eye(k)
+    return np.linalg.solve(a, targets[:, :, None])[:, :, 0]
 
-    Returns user and item factors. Seeded, so a group's fit is reproducible.
-    """
-    rng = np.random.default_rng(seed)
-    n_users, n_items = conf.shape
-    users = rng.standard_normal((n_users, rank))
-    users /= np.linalg.norm(users, axis=1, keepdims=True)
-    items = rng.standard_normal((n_items, rank))
-    items /= np.linalg.norm(items, axis=1, keepdims=True)
-    for _ in range(iterations):
-        users = _solve_side(items, conf, reg)
-        items = _solve_side(users, conf.T, reg)
-    return users, items
-
-
-CANDIDATES_SCHEMA = T.StructType([
-    T.StructField("model_group", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("sku", T.IntegerType()),
-    T.StructField("model_rank", T.IntegerType()),
-])
 
-FACTORS_SCHEMA = T.StructType([
-    T.StructField("model_group", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("factors", T.ArrayType(T.FloatType())),
-])
+def _solve_customers(ratings: pd.DataFrame, items: pd.DataFrame, alpha: float, reg: float):
+    """One slice's customers, the group's SKUs in order, their factors and the weights
+    (``alpha * rating``, 0 where nothing was bought)."""
+    items = items.sort_values("sku")
+    skus, factors = items["sku"].to_numpy(), np.stack(items["factors"].to_numpy())
+    customers, row = np.unique(ratings["customer_id"].to_numpy(dtype=object).astype(str), return_inverse=True)
+    weights = np.zeros((len(customers), len(skus)))
+    weights[row, np.searchsorted(skus, ratings["sku"].to_numpy())] = alpha * np.abs(ratings["rating"].to_numpy(dtype=float))
+    seen, products = weights > 0, _products(factors)
+    users = _solve(products.sum(axis=0), weights @ products, (weights + seen) @ factors, seen.sum(axis=1), reg)
+    return customers, users, skus, factors, weights
 
 
-def _als_params(config: RunConfig) -> tuple:
-    """The fit parameters as plain values, for shipping to Python workers."""
-    return (config.als_alpha, config.als_rank, config.als_iterations, config.als_reg, config.seed)
-
-
-def _fit_group(pdf: pd.DataFrame, params: tuple):
-    alpha, rank, iterations, reg, seed = params
-    customers, u = np.unique(pdf["customer_id"].to_numpy(dtype=object).astype(str), return_inverse=True)
-    skus, i = np.unique(pdf["sku"].to_numpy(), return_inverse=True)
-    conf = np.zeros((len(customers), len(skus)))
-    conf[u, i] = alpha * np.abs(pdf["rating"].to_numpy(dtype=float))
-    users, items = implicit_als(conf, rank, iterations, reg, seed)
-    return customers, skus, conf, users, items
-
-
-def _rank_group(pdf: pd.DataFrame, params: tuple, unbought_only: bool) -> pd.DataFrame:
-    group = pdf["model_group"].iloc[0]
-    customers, skus, conf, users, items = _fit_group(pdf, params)
-    scores = users @ items.T
-    if unbought_only:
-        scores = np.where(conf > 0, -np.inf, scores)
-    # Stable sort on -score: equal scores keep SKU order (SKUs are sorted ascending).
-    order = np.argsort(-scores, axis=1, kind="stable")
-    ranks = np.empty_like(order)
-    rows = np.arange(order.shape[0])[:, None]
-    ranks[rows, order] = np.arange(1, order.shape[1] + 1)[None, :]
-    keep = ~(conf > 0) if unbought_only else np.ones_like(conf, dtype=bool)
-    uu, ii = np.nonzero(keep)
-    return pd.DataFrame({
-        "model_group": group,
-        "customer_id": customers[uu],
-        "sku": skus[ii].astype("int32"),
-        "model_rank": ranks[uu, ii].astype("int32"),
-    })
-
-
-def _factor_group(pdf: pd.DataFrame, params: tuple) -> pd.DataFrame:
-    group = pdf["model_group"].iloc[0]
-    customers, skus, _, users, items = _fit_group(pdf, params)
-    return pd.DataFrame({
-        "model_group": group,
-        "kind": ["customer"] * len(customers) + ["sku"] * len(skus),
-        "id": list(customers) + [str(int(s)) for s in skus],
-        "factors": [row.astype("float32").tolist() for row in np.vstack([users, items])],
-    })
-
-
-def _large_groups(ratings: DataFrame, config: RunConfig) -> list[str]:
-    """Groups whose rating matrix exceeds the in-task limit (bounded: one row per group)."""
-    sizes = ratings.groupBy("model_group").agg(
-        (F.count_distinct("customer_id") * F.count_distinct("sku")).alias("cells")
-    )
-    return [r["model_group"] for r in sizes.where(F.col("cells") > F.lit(config.max_local_ratings)).collect()]
+def _per_slice(ratings: DataFrame, slices: DataFrame, items: DataFrame, function, schema: str) -> DataFrame:
+    """Apply ``function`` to each slice's ratings and the SKU factors of its group."""
+    keys = ["model_group", "slice"]
+    items = items.join(slices, "model_group")
+    items = items.toDF(*items.columns)  # columns apart from those of the ratings they come from
+    return ratings.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(function, schema)
 
 
-def _mllib_fit(ratings: DataFrame, group: str, config: RunConfig):
-    """Fit MLlib's distributed implicit ALS on one large group, with dense ids."""
-    from pyspark.ml.recommendation import ALS
+def _fit(ratings: DataFrame, config: RunConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ratings by slice, the slices of each group, and the fitted factors of its SKUs.
 
-    part = ratings.where(F.col("model_group") == F.lit(group))
-    ids = index_ids(part)
-    users = ids.where(F.col("kind") == "customer").select(F.col("id").alias("customer_id"), F.col("idx").alias("u"))
-    items = ids.where(F.col("kind") == "sku").select(F.col("id").cast("int").alias("sku"), F.col("idx").alias("i"))
-    train = part.join(users, "customer_id").join(items, "sku").select("u", "i", F.col("rating").cast("float"))
-    als = ALS(
-        rank=config.als_rank, maxIter=config.als_iterations, regParam=config.als_reg, alpha=config.als_alpha,
-        implicitPrefs=True, seed=config.seed, userCol="u", itemCol="i", ratingCol="rating",
+    The sliced ratings are checkpointed in the layout that every step reads them in. The
+    first factors come from the SKU and the seed, so they are the same for any slicing.
+    """
+    from order_advisor.sources.writers import checkpoint
+
+    ratings = checkpoint(ratings.select("model_group", "customer_id", "sku", "rating"))
+    counts = ratings.groupBy("model_group").agg(
+        F.ceil(F.count_distinct("customer_id") / F.lit(config.model_slice_customers)).alias("slices")
     )
-    return als.fit(train), part, users, items
-
-
-def _mllib_rank(ratings: DataFrame, group: str, config: RunConfig, unbought_only: bool) -> DataFrame:
-    fitted, part, users, items = _mllib_fit(ratings, group, config)
-    n_items = items.count()
-    recs = fitted.recommendForAllUsers(n_items).select("u", F.explode("recommendations").alias("r"))
-    scored = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")).join(users, "u").join(items, "i")
-    if unbought_only:
-        scored = scored.join(part.select("customer_id", "sku"), ["customer_id", "sku"], "left_anti")
-    order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("sku").asc())
-    return scored.select(
-        F.lit(group).alias("model_group"), "customer_id", "sku",
-        F.row_number().over(order).cast("int").alias("model_rank"),
+    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = checkpoint(
+        ratings.join(counts, "model_group")
+        .withColumn("slice", F.pmod(F.xxhash64("customer_id"), F.col("slices")).cast("int")).drop("slices")
+        .repartition(parts, "model_group", "slice")
     )
+    slices = checkpoint(sliced.select("model_group", "slice").distinct())
+
+    k, alpha, reg = config.als_rank, config.als_alpha, config.als_reg
+    sums = [f"s{i}" for i in range(k * k + k + 1)]
+
+    def add_up(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        _, users, skus, _, weights = _solve_customers(ratings, items, alpha, reg)
+        seen, products = weights > 0, _products(users)
+        rows = np.hstack([weights.T @ products, (weights + seen).T @ users, seen.sum(axis=0)[:, None]])
+        bought = seen.any(axis=0)
+        # The row without a SKU holds the products of all customers.
+        every = np.append(products.sum(axis=0), np.zeros(k + 1))
+        out = pd.DataFrame(np.vstack([rows[bought], every]), columns=sums)
+        out.insert(0, "sku", pd.array([*skus[bought].tolist(), None], dtype="Int32"))
+        out.insert(0, "model_group", ratings["model_group"].iloc[0])
+        return out
 
+    def solve_skus(pdf: pd.DataFrame) -> pd.DataFrame:
+        every = pdf["sku"].isna()
+        gram, rows = pdf.loc[every, sums].to_numpy()[0, : k * k], pdf.loc[~every, sums].to_numpy()
+        factors = _solve(gram, rows[:, : k * k], rows[:, k * k : -1], rows[:, -1], reg)
+        return pd.DataFrame({
+            "model_group": pdf["model_group"].iloc[0], "sku": pdf.loc[~every, "sku"].astype("int32"), "factors": list(factors),
+        })
 
-def _mllib_factors(ratings: DataFrame, group: str, config: RunConfig) -> DataFrame:
-    fitted, _, users, items = _mllib_fit(ratings, group, config)
-    user_rows = fitted.userFactors.join(users, F.col("id") == F.col("u")).select(
-        F.lit(group).alias("model_group"), F.lit("customer").alias("kind"), F.col("customer_id").alias("id"),
-        F.col("features").alias("factors"),
-    )
-    item_rows = fitted.itemFactors.join(items, F.col("id") == F.col("i")).select(
-        F.lit(group).alias("model_group"), F.lit("sku").alias("kind"), F.col("sku").cast("string").alias("id"),
-        F.col("features").alias("factors"),
+    items = sliced.select("model_group", "sku").distinct().withColumn(
+        "factors", F.array(*[F.xxhash64("sku", F.lit(config.seed), F.lit(i)) / F.lit(2.0**63) for i in range(k)])
     )
-    return user_rows.unionByName(item_rows)
+    schema = "model_group string, sku int, " + ", ".join(f"{name} double" for name in sums)
+    for _ in range(config.als_iterations):
+        parts_of_skus = _per_slice(sliced, slices, items, add_up, schema)
+        totals = parts_of_skus.groupBy("model_group", "sku").agg(*[F.sum(name).alias(name) for name in sums])
+        items = totals.groupBy("model_group").applyInPandas(solve_skus, "model_group string, sku int, factors array<double>")
+    return sliced, slices, items
 
 
 def dedupe_candidates(cands: DataFrame) -> DataFrame:
@@ -327,34 +272,46 @@ def rank_candidates(ratings: DataFrame, config: RunConfig, unbought_only: bool =
     each customer (only never-bought SKUs with ``unbought_only``), from 1, ties by SKU.
 
     ``ratings`` has one row per (model_group, customer_id, sku) with a positive rating.
-    It is checkpointed first, so that sizing the groups and fitting them read it once.
+    Scores count as equal up to nine decimals, so the order in which sums were added up
+    doesn't show.
     """
-    from order_advisor.sources.writers import checkpoint
+    alpha, reg = config.als_alpha, config.als_reg
 
-    ratings = checkpoint(ratings.select("model_group", "customer_id", "sku", "rating"))
-    large = _large_groups(ratings, config)
-    small = ratings.where(~F.col("model_group").isin(large)) if large else ratings
-    params = _als_params(config)
-    out = small.select("model_group", "customer_id", "sku", "rating").groupBy("model_group").applyInPandas(
-        lambda pdf: _rank_group(pdf, params, unbought_only), CANDIDATES_SCHEMA
-    )
-    if not large:
-        return out
-    return union_groups([out] + [_mllib_rank(ratings, g, config, unbought_only) for g in large])
+    def rank(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        customers, users, skus, factors, weights = _solve_customers(ratings, items, alpha, reg)
+        wanted = weights == 0 if unbought_only else np.ones(weights.shape, dtype=bool)
+        scores = np.where(wanted, np.round(users @ factors.T, 9), -np.inf)
+        order = np.argsort(-scores, axis=1, kind="stable")
+        ranks = np.argsort(order, axis=1) + 1
+        row, column = np.nonzero(wanted)
+        return pd.DataFrame({
+            "model_group": ratings["model_group"].iloc[0], "customer_id": customers[row],
+            "sku": skus[column].astype("int32"), "model_rank": ranks[row, column].astype("int32"),
+        })
 
+    return _per_slice(*_fit(ratings, config), rank, "model_group string, customer_id string, sku int, model_rank int")
 
-def model_factors(ratings: DataFrame, config: RunConfig) -> DataFrame:
-    """Customer and SKU factor vectors of each group's fit, from whichever backend fits it."""
-    from order_advisor.sources.writers import checkpoint
 
-    ratings = checkpoint(ratings.select("model_group", "customer_id", "sku", "rating"))
-    large = _large_groups(ratings, config)
-    small = ratings.where(~F.col("model_group").isin(large)) if large else ratings
-    params = _als_params(config)
-    out = small.groupBy("model_group").applyInPandas(lambda pdf: _factor_group(pdf, params), FACTORS_SCHEMA)
-    for group in large:
-        out = out.unionByName(_mllib_factors(ratings, group, config))
-    return out
+def model_factors(ratings: DataFrame, config: RunConfig) -> DataFrame:
+    """Customer and SKU factors of each group's fit; their products give the order of
+    ``rank_candidates``."""
+    alpha, reg = config.als_alpha, config.als_reg
+    sliced, slices, items = _fit(ratings, config)
+
+    def factors_of(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        customers, users, skus, factors, _ = _solve_customers(ratings, items, alpha, reg)
+        found = [("customer", customers.tolist(), users)]
+        if items["with_skus"].iloc[0]:
+            found.append(("sku", [str(sku) for sku in skus.tolist()], factors))
+        return pd.concat(
+            pd.DataFrame({"model_group": ratings["model_group"].iloc[0], "kind": kind, "id": ids, "factors": list(rows.astype("float32"))})
+            for kind, ids, rows in found
+        )
+
+    # One slice of each group reports the SKUs.
+    first = Window.partitionBy("model_group").orderBy("slice")
+    slices = slices.withColumn("with_skus", F.row_number().over(first) == 1)
+    return _per_slice(sliced, slices, items, factors_of, "model_group string, kind string, id string, factors array<float>")
 
 
 def raw_frequency_ratings(freq: DataFrame) -> DataFrame:

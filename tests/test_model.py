@@ -46,19 +46,25 @@ def test_raw_frequency_ranks_only_unbought(run):
     _check_permutation(run.raw_candidates, ratings, unbought_only=True)
 
 
-def test_distributed_backend_has_the_same_shape(spark, run):
-    config = dataclasses.replace(run.config, max_local_ratings=0)
-    cands = model.rank_candidates(run.ratings, config)
-    _check_permutation(cands, run.ratings)
-
-
-def test_distributed_factors_cover_every_key(spark, run):
-    config = dataclasses.replace(run.config, max_local_ratings=0)
-    factors = model.model_factors(run.ratings, config).toPandas()
-    ids = model.index_ids(run.ratings).toPandas()
-    assert set(zip(factors["model_group"], factors["kind"], factors["id"])) == set(
-        zip(ids["model_group"], ids["kind"], ids["id"]))
-    assert all(len(f) == 10 for f in factors["factors"])
+def test_slices_do_not_change_the_ranking(run):
+    config = dataclasses.replace(run.config, model_slice_customers=3)
+    sliced = model.rank_candidates(run.ratings, config)
+    assert sorted(sliced.collect()) == sorted(run.model_candidates.collect())
+
+
+@pytest.mark.parametrize("slice_customers", [3, 1_000])
+def test_factors_cover_every_key_and_reproduce_the_ranking(run, slice_customers):
+    config = dataclasses.replace(run.config, model_slice_customers=slice_customers)
+    factors = model.model_factors(run.ratings, config).collect()
+    keys = [(r["model_group"], r["kind"], r["id"]) for r in factors]
+    assert sorted(keys) == sorted((r["model_group"], r["kind"], r["id"]) for r in model.index_ids(run.ratings).collect())
+    vec = dict(zip(keys, (np.array(r["factors"], dtype=float) for r in factors)))
+    assert all(len(v) == 10 and np.isfinite(v).all() for v in vec.values())
+    for customer, rows in run.model_candidates.toPandas().groupby("customer_id"):
+        group = rows["model_group"].iloc[0]
+        by_rank = rows.sort_values("model_rank")["sku"]
+        scores = [float(vec[group, "customer", customer] @ vec[group, "sku", str(sku)]) for sku in by_rank]
+        assert all(a >= b - 1e-4 for a, b in zip(scores, scores[1:]))
 
 
 def test_union_keeps_one_row_per_pair(spark):
@@ -103,20 +109,6 @@ def test_dense_ids_are_one_to_one(run):
         assert rows["id"].is_unique
 
 
-def test_factors_reproduce_the_ranking(run):
-    factors = model.model_factors(run.ratings, run.config).toPandas()
-    cands = run.model_candidates.toPandas()
-    vec = {(r.model_group, r.kind, r.id): np.array(r.factors, dtype=float) for r in factors.itertuples()}
-    assert all(len(v) == 10 and np.isfinite(v).all() for v in vec.values())
-    for customer, rows in list(cands.groupby("customer_id"))[:5]:
-        group = rows["model_group"].iloc[0]
-        user = vec[(group, "customer", customer)]
-        scores = {s: float(user @ vec[(group, "sku", str(s))]) for s in rows["sku"]}
-        by_rank = rows.sort_values("model_rank")["sku"].tolist()
-        ordered = [scores[s] for s in by_rank]
-        assert all(a >= b - 1e-4 for a, b in zip(ordered, ordered[1:]))
-
-
 def test_planted_tastes_are_recovered(spark):
     # Two made-up groups of shops with disjoint favourite SKUs in one route.
     rows = []
