@@ -13,6 +13,7 @@ occurrence.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -111,13 +112,18 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
                 for row, raw in enumerate(part["text"].to_pylist()):
                     starts, found = anchors(raw, least)
                     kept = known.may_hold(found)
-                    hashes.append(found[kept].view(np.int64))
-                    at += (here := starts[kept].tolist())
+                    # A line that a document repeats makes one row with all its places.
+                    here: dict[tuple[bytes, int], list[int]] = {}
+                    for i, anchor in zip(starts[kept].tolist(), found[kept].view(np.int64).tolist()):
+                        here.setdefault((raw[max(i - reach, 0) : i + ANCHOR + reach], min(i, reach)), [anchor]).append(i)
                     rows += [row] * len(here)
-                    around += [raw[max(i - reach, 0) : i + ANCHOR + reach] for i in here]
+                    around += [text for text, _ in here]
+                    hashes += [places[0] for places in here.values()]
+                    at += [array("i", places[1:]).tobytes() for places in here.values()]
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": np.concatenate(hashes), "around": pa.array(around, pa.binary()), "doc_id": part["doc_id"].take(pa.array(rows, pa.int64())),
-                    "tag": part["tag"].take(pa.array(rows, pa.int64())), "at": pa.array(at, pa.int32()),
+                    "anchor": pa.array(hashes, pa.int64()), "around": pa.array(around, pa.binary()),
+                    "doc_id": part["doc_id"].take(pa.array(rows, pa.int64())), "tag": part["tag"].take(pa.array(rows, pa.int64())),
+                    "at": pa.array(at, pa.binary()),
                 })
 
     def rows_of(batches):
@@ -128,8 +134,9 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
         out = []
         for _, group in groupby(rows_of(batches), key=lambda row: row[0]):
             texts: dict[tuple[bytes, int], list] = {}
-            for _, around, doc_id, tag, at in group:
-                texts.setdefault((around, min(at, reach)), []).append((doc_id, tag, at))
+            for _, around, doc_id, tag, packed in group:
+                at = array("i", packed)
+                texts.setdefault((around, min(at[0], reach)), []).append((doc_id, tag, at))
             keys, places = list(texts), list(texts.values())
             if len(keys) == 1:
                 repeats = [(len(keys[0][0]), [(0, 0)])]
@@ -146,14 +153,15 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
                 for doc_id, tag, at in places[n]:
                     if earlier := [span for span in repeated if span[0] < doc_id]:
                         start, end = min(span[1] for span in earlier), max(span[2] for span in earlier)
-                        out.append((doc_id, tag, at + start, at + end, min(span[0] for span in earlier)))
+                        first = min(span[0] for span in earlier)
+                        out += [(doc_id, tag, i + start, i + end, first) for i in at]
             if len(out) > 20_000:
                 yield _batch(out)
                 out = []
         yield _batch(out)
 
     return (
-        docs.select("doc_id", "tag", "text").mapInArrow(surroundings, "anchor bigint, around binary, doc_id bigint, tag bigint, at int")
+        docs.select("doc_id", "tag", "text").mapInArrow(surroundings, "anchor bigint, around binary, doc_id bigint, tag bigint, at binary")
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
         .mapInArrow(compare, "doc_id bigint, tag bigint, start int, end int, first_id bigint")
     )
