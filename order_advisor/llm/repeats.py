@@ -14,8 +14,10 @@ occurrence.
 from __future__ import annotations
 
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from order_advisor.llm.words import mix
 from order_advisor.sources.writers import stage_new
 
 ANCHOR = 26
+#: Stands for the anchor among the bytes around it; no UTF-8 text has this byte.
+MARK = b"\xff"
 #: The filter of repeated anchors takes 16 MiB.
 ANCHOR_SLOTS = 1 << 27
 _LAST = (1 << 63) - 1
@@ -71,10 +75,26 @@ def _common(a: bytes, b: bytes, least: int) -> int:
     return next(i for i in range(least, n) if a[i] != b[i])
 
 
-def maximal_repeats(texts: list[bytes], last_starts: list[int], least: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Repeats of ``least`` bytes or more that start up to ``last_starts`` in each text:
-    their length and all occurrences as (text, offset). The texts differ."""
-    suffixes = sorted((t[i:], n, i) for n, t in enumerate(texts) for i in range(last_starts[n] + 1) if len(t) - i >= least)
+def maximal_repeats(texts: list[bytes], marks: list[int], least: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Repeats of ``least`` bytes or more around the mark that each text has at its place in
+    ``marks``: their length and all occurrences as (text, offset). The texts differ.
+
+    Left out from the start are suffixes that can't begin such a repeat: those of texts
+    that share neither half of the least length with another, and those that follow bytes
+    which all texts share. Two texts share nothing that begins before these bytes.
+    """
+    half = (least - 1) // 2
+    before = [text[max(mark - half, 0) : mark] for text, mark in zip(texts, marks)]
+    after = [text[mark + 1 : mark + 1 + half] for text, mark in zip(texts, marks)]
+    n_before, n_after = Counter(before), Counter(after)
+    shared = [n for n in range(len(texts)) if n_before[before[n]] > 1 or n_after[after[n]] > 1]
+    if len(shared) < 2:
+        return
+    same = len(commonprefix([texts[n][: marks[n]][::-1] for n in shared]))
+    suffixes = sorted(
+        (texts[n][i:], n, i) for n in shared for i in range(0 if len(shared) > 2 else marks[n] - same, marks[n] - same + 1)
+        if len(texts[n]) - i >= least
+    )
     stack: list[tuple[int, int]] = []  # common length and first suffix of the open repeats
     for i in range(1, len(suffixes) + 1):
         common = _common(suffixes[i - 1][0], suffixes[i][0], least) if i < len(suffixes) else 0
@@ -91,7 +111,7 @@ def maximal_repeats(texts: list[bytes], last_starts: list[int], least: int) -> I
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     """Occurrences of repeated passages after the first document that has them.
 
-    Takes ``doc_id``, ``tag`` and ``text`` (binary, not null) and returns ``doc_id``,
+    Takes ``doc_id``, ``tag`` and ``text`` (UTF-8 as binary, not null) and returns ``doc_id``,
     ``tag``, ``start`` and ``end`` in bytes, ``first_id``, the least id with a part of
     the same passage, for occurrences in documents with a greater one. Every run of ``least`` bytes
     that also starts in a document with a lesser id lies in one of them.
@@ -113,11 +133,12 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
                     starts, found = anchors(raw, least)
                     kept = known.may_hold(found)
                     # A line that a document repeats makes one row with all its places.
-                    here: dict[tuple[bytes, int], list[int]] = {}
+                    here: dict[bytes, list[int]] = {}
                     for i, anchor in zip(starts[kept].tolist(), found[kept].view(np.int64).tolist()):
-                        here.setdefault((raw[max(i - reach, 0) : i + ANCHOR + reach], min(i, reach)), [anchor]).append(i)
+                        text = raw[max(i - reach, 0) : i] + MARK + raw[i + ANCHOR : i + ANCHOR + reach]
+                        here.setdefault(text, [anchor]).append(i)
                     rows += [row] * len(here)
-                    around += [text for text, _ in here]
+                    around += here
                     hashes += [places[0] for places in here.values()]
                     at += [array("i", places[1:]).tobytes() for places in here.values()]
                 yield pa.RecordBatch.from_pydict({
@@ -133,21 +154,19 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     def compare(batches):
         out = []
         for _, group in groupby(rows_of(batches), key=lambda row: row[0]):
-            texts: dict[tuple[bytes, int], list] = {}
+            texts: dict[bytes, list] = {}
             for _, around, doc_id, tag, packed in group:
-                at = array("i", packed)
-                texts.setdefault((around, min(at[0], reach)), []).append((doc_id, tag, at))
+                texts.setdefault(around, []).append((doc_id, tag, array("i", packed)))
             keys, places = list(texts), list(texts.values())
-            if len(keys) == 1:
-                repeats = [(len(keys[0][0]), [(0, 0)])]
-            else:
-                alone = ((len(text), [(n, 0)]) for n, (text, _) in enumerate(keys) if len(places[n]) > 1 and len(text) >= least)
-                repeats = [*alone, *maximal_repeats([text for text, _ in keys], [left for _, left in keys], least)]
+            marks = [text.index(MARK) for text in keys]
+            repeats = [(len(text), [(n, 0)]) for n, text in enumerate(keys) if len(places[n]) > 1 and len(text) > reach]
+            if len(keys) > 1:
+                repeats += maximal_repeats(keys, marks, reach + 1)
             spans: dict[int, list[tuple[int, int, int]]] = {}
             for length, found in repeats:
                 first = min(places[n][0][0] for n, _ in found)
                 for n, offset in found:
-                    spans.setdefault(n, []).append((first, offset - keys[n][1], offset - keys[n][1] + length))
+                    spans.setdefault(n, []).append((first, offset - marks[n], offset - marks[n] + length - 1 + ANCHOR))
             # All of these hold the anchor, so those of one occurrence make one span.
             for n, repeated in spans.items():
                 for doc_id, tag, at in places[n]:
