@@ -507,7 +507,8 @@ def merge_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rules_run(spark, data_dir).analytics
+    """The analytics table, staged because the reports read it more than once."""
+    return writers.stage_new(_rules_run(spark, data_dir).analytics, "analytics")
 
 
 def category_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

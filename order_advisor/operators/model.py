@@ -30,33 +30,43 @@ from order_advisor.operators.prepare import drop_incomplete
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def popularity_candidates(route_sku: DataFrame, customers: DataFrame, slice_customers: int = 20_000) -> DataFrame:
-    """Every customer paired with every SKU of their route, ranked by the number of the
-    route's customers who bought it (ties by SKU), from 1.
+def popular_skus(route_sku: DataFrame) -> DataFrame:
+    """The SKUs of each route, ranked by the number of the route's customers who bought
+    them (ties by SKU), from 1.
 
     ``route_sku`` is ``signals.route_sku_activity`` (one row per route and SKU, with
-    ``buyers``); ``customers`` has one row per customer with its route. The window
-    runs over the (route, SKU) table, not over sales.
+    ``buyers``), so the window runs over that table, not over sales.
+    """
+    order = Window.partitionBy("route").orderBy(F.col("buyers").desc(), F.col("sku").asc())
+    return route_sku.select("route", "sku", "buyers", F.row_number().over(order).cast("int").alias("model_rank"))
+
+
+def pair_customers(route_skus: DataFrame, customers: DataFrame, slice_customers: int = 20_000) -> DataFrame:
+    """Every customer, with all columns, paired with every row of their route.
 
     The pairing multiplies each customer by the route's SKU count, so a route with a
     large share of the customers would give one task that share of all candidates,
     while its input looks small. Each route's customers are therefore split into
     ``ceil(customers / slice_customers)`` slices by a hash of the customer, the
-    route's ranked SKUs are repeated once per slice, and the pairing joins on
+    route's SKUs are repeated once per slice, and the pairing joins on
     (route, slice): every customer still meets every SKU of its route exactly once.
     """
-    order = Window.partitionBy("route").orderBy(F.col("buyers").desc(), F.col("sku").asc())
-    ranked = route_sku.select("route", "sku", "buyers", F.row_number().over(order).cast("int").alias("model_rank"))
     slices = customers.groupBy("route").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(slice_customers)).cast("int").alias("slices")
     )
-    sliced_customers = customers.select("customer_id", "route").join(slices, "route").select(
-        "customer_id", "route", F.pmod(F.xxhash64("customer_id"), F.col("slices")).cast("int").alias("slice")
-    )
-    sliced_skus = ranked.join(slices, "route").select(
-        "route", "sku", "buyers", "model_rank", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    )
-    return sliced_customers.join(sliced_skus, ["route", "slice"]).select(
+    sliced_customers = customers.join(slices, "route").withColumn(
+        "slice", F.pmod(F.xxhash64("customer_id"), F.col("slices")).cast("int")
+    ).drop("slices")
+    sliced_skus = route_skus.join(slices, "route").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    ).drop("slices")
+    return sliced_customers.join(sliced_skus, ["route", "slice"]).drop("slice")
+
+
+def popularity_candidates(route_sku: DataFrame, customers: DataFrame, slice_customers: int = 20_000) -> DataFrame:
+    """Every customer (``customer_id``, ``route``) paired with every SKU of their route, in
+    the order of ``popular_skus``."""
+    return pair_customers(popular_skus(route_sku), customers.select("customer_id", "route"), slice_customers).select(
         "customer_id", "route", "sku", "model_rank", "buyers"
     )
 

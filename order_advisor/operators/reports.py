@@ -100,21 +100,16 @@ def run_summary(recs: DataFrame, pareto: DataFrame) -> DataFrame:
 
 def recommendation_coverage(recs: DataFrame) -> DataFrame:
     """Customers, lines and lines per customer by route, branch and segment, plus a total."""
-    def by(dimension: str, value) -> DataFrame:
-        return recs.groupBy(value.alias("value")).agg(
-            F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("lines")
-        ).select(F.lit(dimension).alias("dimension"), "value", "customers", "lines")
-
-    parts = [
-        by("route", F.col("route").cast("string")),
-        by("branch", F.col("branch").cast("string")),
-        by("segment", F.col("segment")),
-        by("all", F.lit(None).cast("string")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("lines_per_customer", F.col("lines") / F.col("customers"))
+    dimensions = {
+        "route": F.col("route").cast("string"), "branch": F.col("branch").cast("string"),
+        "segment": F.col("segment"), "all": F.lit(None).cast("string"),
+    }
+    each = F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("value")) for name, value in dimensions.items()])
+    return (
+        recs.select("customer_id", F.explode(each).alias("of")).groupBy("of.dimension", "of.value")
+        .agg(F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("lines"))
+        .withColumn("lines_per_customer", F.col("lines") / F.col("customers"))
+    )
 
 
 def ranking_overlap(model_recs: DataFrame, popular_recs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ their plans (and Spark reuses identical exchanges).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,9 @@ ANALYTICS_COLUMNS = [
     "module", "customer_code", "visit_days", "cadence", "last_visit", "description",
 ]
 
+#: Keeps some of the rows it is given.
+Rule = Callable[[DataFrame], DataFrame]
+
 CANDIDATE_COLUMNS = ["customer_id", "route", "sku", "model_rank"]
 
 
@@ -238,35 +242,60 @@ class DailyRun:
         return self.candidates.join(self.customers, "customer_id")
 
     @cached_property
-    def stages(self) -> list[tuple[str, DataFrame]]:
-        """Candidates after each rule, in the order the rules apply (with customer keys)."""
-        out = [("candidates", self.keyed_candidates)]
+    def sku_rules(self) -> dict[str, Rule]:
+        """The rules that look only at the route and the SKU."""
         recent = signals.recent_route_skus(self.route_sku, self.config, self.rules.route_recent_days)
-        df = rules.filter_route_recent(self.keyed_candidates, recent)
-        out.append(("route_recent", df))
-        df = rules.filter_authorized(df, self.feeds["assortment"])
-        out.append(("authorized", df))
-        if self.rules.use_stock_rule:
-            df = rules.filter_in_stock(df, self.cover)
-            out.append(("in_stock", df))
+        steps: dict[str, Rule] = {"route_recent": lambda df: rules.filter_route_recent(df, recent)}
         if self.rules.use_allowlist:
-            df = rules.filter_allowlist(df, self.feeds["sku_allowlist"])
-            out.append(("allowlist", df))
+            steps["allowlist"] = lambda df: rules.filter_allowlist(df, self.feeds["sku_allowlist"])
         if self.rules.use_denylist:
-            df = rules.filter_denylist(df, rules.default_denylist(self.feeds["product_master"], self.config))
-            out.append(("denylist", df))
-        df = rules.suppress_recent_recs(df, self.history)
-        out.append(("history", df))
-        df = rules.suppress_recent_purchases(df, signals.recent_purchases(self.customer_sku, self.config))
-        out.append(("repurchase", df))
-        return out
+            deny = rules.default_denylist(self.feeds["product_master"], self.config)
+            steps["denylist"] = lambda df: rules.filter_denylist(df, deny)
+        return steps
+
+    @cached_property
+    def customer_rules(self) -> dict[str, Rule]:
+        """The rules that look at the customer too, but for recent purchases."""
+        steps: dict[str, Rule] = {"authorized": lambda df: rules.filter_authorized(df, self.feeds["assortment"])}
+        if self.rules.use_stock_rule:
+            steps["in_stock"] = lambda df: rules.filter_in_stock(df, self.cover)
+        steps["history"] = lambda df: rules.suppress_recent_recs(df, self.history)
+        return steps
 
-    def stage(self, name: str) -> DataFrame:
-        return dict(self.stages)[name]
+    @cached_property
+    def stages(self) -> list[tuple[str, DataFrame]]:
+        """Candidates after each rule, in the order reports show them. Each stage is
+        shared, so the next one continues from it."""
+        steps = self.sku_rules | self.customer_rules
+        out = [("candidates", self._shared(self.keyed_candidates, "all_candidates"))]
+        for name in ("route_recent", "authorized", "in_stock", "allowlist", "denylist", "history"):
+            if name in steps:
+                out.append((name, self._shared(steps[name](out[-1][1]), f"after_{name}")))
+        bought = signals.recent_purchases(self.customer_sku, self.config)
+        return [*out, ("repurchase", rules.suppress_recent_purchases(out[-1][1], bought))]
 
     @cached_property
     def before_repurchase(self) -> DataFrame:
-        return self.stage("history")
+        """Candidates that pass every rule but the one on recent purchases.
+
+        Each rule only removes rows, so their order is free: a popularity ranking drops
+        SKUs of a route before they are paired with its customers.
+        """
+        if self.rules.ranking == "popularity":
+            skus = model.popular_skus(self.route_sku)
+            for rule in self.sku_rules.values():
+                skus = rule(skus)
+            df = model.pair_customers(
+                skus, self.profile.select("customer_id", "route", "company", "branch", "customer_code"),
+                self.config.popularity_slice_customers,
+            )
+        else:
+            df = self.keyed_candidates
+            for rule in self.sku_rules.values():
+                df = rule(df)
+        for rule in self.customer_rules.values():
+            df = rule(df)
+        return df
 
     @cached_property
     def eligible_sets(self) -> tuple[DataFrame, DataFrame]:
@@ -332,6 +361,7 @@ class DailyRun:
     @cached_property
     def funnel(self) -> DataFrame:
         stages = list(self.stages)
+        self.__dict__["before_repurchase"] = dict(stages)["history"]
         stages.append(("best_per_category", self.best))
         stages.append(("order_lines", self.analytics))
         return reports.rule_funnel(stages)
