@@ -21,6 +21,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,12 @@ ANCHOR = 26
 MARK = b"\xff"
 #: The filter of repeated anchors takes 16 MiB.
 ANCHOR_SLOTS = 1 << 27
+#: Slots are counted in pieces of this many, so that two bytes tell a slot within its piece.
+PIECE = 1 << 16
+#: Slots that a task gathers before it hands them on.
+GATHERED = 1 << 22
+#: Tasks that the rows of one text with very many copies are spread over.
+SPREAD = 16
 _LAST = (1 << 63) - 1
 
 
@@ -108,6 +115,80 @@ def maximal_repeats(texts: list[bytes], marks: list[int], least: int) -> Iterato
             stack.append((common, first))
 
 
+def repeated_slots(docs: DataFrame, least: int) -> SlotFilter:
+    """The anchors that several rows have, as a filter."""
+
+    def gather(batches):
+        held, size = [], 0
+        for batch in batches:
+            for raw in batch["text"].to_pylist():
+                held.append(np.unique(anchors(raw, least)[1] & np.uint64(ANCHOR_SLOTS - 1)).astype(np.uint32))
+                size += len(held[-1])
+                if size > GATHERED:
+                    yield pieces(held)
+                    held, size = [], 0
+        if size:
+            yield pieces(held)
+
+    def pieces(held: list[np.ndarray]) -> pa.RecordBatch:
+        slots = np.sort(np.concatenate(held))
+        numbers, starts = np.unique(slots // PIECE, return_index=True)
+        parts = np.split((slots % PIECE).astype(np.uint16), starts[1:])
+        return pa.RecordBatch.from_pydict({
+            "piece": pa.array(numbers, pa.int32()), "slots": pa.array([part.tobytes() for part in parts], pa.binary()),
+        })
+
+    def count(batches):
+        rows = (row for batch in batches for row in zip(batch["piece"].to_pylist(), batch["slots"].to_pylist()))
+        for piece, parts in groupby(rows, key=lambda row: row[0]):
+            seen = np.zeros(PIECE, dtype=np.uint8)
+            for _, slots in parts:
+                counts = np.bincount(np.frombuffer(slots, dtype=np.uint16), minlength=PIECE)
+                seen = np.minimum(seen + np.minimum(counts, 2), 2).astype(np.uint8)
+            bits = np.packbits(seen > 1, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "bits": pa.array([bits], pa.binary())})
+
+    gathered = docs.select("text").mapInArrow(gather, "piece int, slots binary")
+    counted = gathered.repartition("piece").sortWithinPartitions("piece").mapInArrow(count, "piece int, bits binary")
+    return SlotFilter.of_pieces(counted, ANCHOR_SLOTS)
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """Rows whose whole text a document with a lesser id has: ``doc_id``, ``tag``, ``size`` in
+    bytes and the least such id, ``first_id``."""
+    rows = docs.select("doc_id", "tag", F.octet_length("text").alias("size"), F.sha2("text", 256).alias("digest"))
+    firsts = (
+        rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("last_id > first_id").select("digest", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    )
+    spread = rows.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(SPREAD)))
+    return spread.join(firsts, ["digest", "part"]).where("doc_id > first_id").select("doc_id", "tag", "size", "first_id")
+
+
+def without_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``docs`` without rows of ``copies``, but for a few that stay when there are very many.
+
+    One filter holds the copies, a second one all other rows that the first lets pass.
+    So no other row is lost, and the texts needn't be shuffled.
+    """
+    row = F.xxhash64("doc_id", "tag")
+    first = SlotFilter(copies.select(row.alias("row")))
+
+    @F.arrow_udf("boolean")
+    def held(rows: pa.Array) -> pa.Array:
+        return pa.array(first.may_hold(rows.to_numpy(zero_copy_only=False)))
+
+    others = docs.select("doc_id", "tag").where(held(row)).join(copies, ["doc_id", "tag"], "left_anti")
+    second = SlotFilter(others.select(row.alias("row")))
+
+    @F.arrow_udf("boolean")
+    def stays(rows: pa.Array) -> pa.Array:
+        found = rows.to_numpy(zero_copy_only=False)
+        return pa.array(~first.may_hold(found) | second.may_hold(found))
+
+    return docs.where(stays(row))
+
+
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     """Occurrences of repeated passages after the first document that has them.
 
@@ -115,15 +196,13 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     ``tag``, ``start`` and ``end`` in bytes, ``first_id``, the least id with a part of
     the same passage, for occurrences in documents with a greater one. Every run of ``least`` bytes
     that also starts in a document with a lesser id lies in one of them.
-    """
 
-    def mark(batches):
-        for batch in batches:
-            found = [np.unique(anchors(raw, least)[1] & np.uint64(0xFFFFFFFF)) for raw in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"slot": np.concatenate(found).astype(np.int64)})
-
-    slots = docs.select("text").mapInArrow(mark, "slot bigint").groupBy("slot").count()
-    known, reach = SlotFilter(slots.where("count > 1").select("slot"), ANCHOR_SLOTS), least - ANCHOR
+    A text that an earlier document has as a whole is one passage. Others that share some
+    of it share it with that earlier document too, so only the first one is searched.
+    """
+    copies = stage_new(later_copies(docs), "copies")
+    docs = without_copies(docs, copies)
+    known, reach = repeated_slots(docs, least), least - ANCHOR
 
     def surroundings(batches):
         for batch in batches:
@@ -179,11 +258,13 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
                 out = []
         yield _batch(out)
 
-    return (
+    shared = (
         docs.select("doc_id", "tag", "text").mapInArrow(surroundings, "anchor bigint, around binary, doc_id bigint, tag bigint, at binary")
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
         .mapInArrow(compare, "doc_id bigint, tag bigint, start int, end int, first_id bigint")
     )
+    whole = copies.where(F.col("size") >= least).select("doc_id", "tag", F.lit(0).alias("start"), F.col("size").alias("end"), "first_id")
+    return shared.unionByName(whole)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -218,17 +299,24 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
         repeated_passages(tagged, least).groupBy("doc_id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeats"
     )
 
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor().compress
+        return pa.array([pack(raw) for raw in texts.to_pylist()], pa.binary())
+
     @F.arrow_udf("struct<n_spans:int,kept:binary>")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
-        for raw, found in zip(texts.to_pylist(), spans.to_pylist()):
-            runs, kept = cut(raw, [(s["start"], s["end"]) for s in found or []])
+        rows, unpack = [], zstandard.ZstdDecompressor().decompress
+        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+            runs, kept = cut(unpack(text), [(s["start"], s["end"]) for s in found or []])
             rows.append({"n_spans": runs, "kept": kept})
         return pa.array(rows, pa.struct([("n_spans", pa.int32()), ("kept", pa.binary())]))
 
-    joined = tagged.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", without("text", "spans").alias("cut"))
-    n_bytes, n_kept = F.octet_length("text"), F.octet_length("cut.kept")
+    # The texts are shuffled to their spans in compressed form.
+    texts = tagged.select("doc_id", "tag", F.octet_length("text").alias("n_bytes"), packed("text").alias("text"))
+    joined = texts.join(spans, ["doc_id", "tag"], "left").select("doc_id", "n_bytes", without("text", "spans").alias("cut"))
+    n_kept = F.octet_length("cut.kept")
     return joined.select(
-        F.nullif("doc_id", F.lit(_LAST)).alias("doc_id"), n_bytes.cast("bigint").alias("n_bytes"),
-        (n_bytes - n_kept).cast("bigint").alias("n_removed"), F.col("cut.n_spans").cast("bigint").alias("n_spans"), F.col("cut.kept").alias("kept"),
+        F.nullif("doc_id", F.lit(_LAST)).alias("doc_id"), F.col("n_bytes").cast("bigint").alias("n_bytes"),
+        (F.col("n_bytes") - n_kept).cast("bigint").alias("n_removed"), F.col("cut.n_spans").cast("bigint").alias("n_spans"), F.col("cut.kept").alias("kept"),
     )

@@ -18,17 +18,26 @@ class SlotFilter:
     """The hashes of a long column, as set bits."""
 
     def __init__(self, hashes: DataFrame, slots: int = SLOTS):
-        self.mask = np.uint64(slots - 1)
         slot = F.col(hashes.columns[0]).bitwiseAND(slots - 1)
-        rows = (
+        self._fill(
             hashes.select(slot.alias("slot"))
-            .groupBy(F.bitmap_bucket_number(F.col("slot") + 1).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1)).alias("bits"))
-            .toLocalIterator()
+            .groupBy((F.bitmap_bucket_number(F.col("slot") + 1) - 1).alias("piece"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1)).alias("bits")),
+            slots,
         )
+
+    @classmethod
+    def of_pieces(cls, pieces: DataFrame, slots: int) -> SlotFilter:
+        """A filter from parts of its bitmap: their number (``piece``) and ``bits``, all of one length."""
+        new = cls.__new__(cls)
+        new._fill(pieces, slots)
+        return new
+
+    def _fill(self, pieces: DataFrame, slots: int) -> None:
+        self.mask = np.uint64(slots - 1)
         self.bits = np.zeros(slots // 8, dtype=np.uint8)
-        for row in rows:
-            start = (row.bucket - 1) * len(row.bits)
+        for row in pieces.toLocalIterator():
+            start = row.piece * len(row.bits)
             self.bits[start : start + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
