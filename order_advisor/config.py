@@ -8,7 +8,7 @@ scope); ``RuleSet`` picks the rule variant.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 # Commercial segment of a shop, keyed by the potential code of the visit plan.
 SEGMENT_BY_POTENTIAL = {
@@ -96,15 +96,6 @@ class RunConfig:
     def days_before(self, n: int) -> dt.date:
         return self.run_date - dt.timedelta(days=n)
 
-    def with_date(self, run_date: dt.date) -> "RunConfig":
-        return replace(self, run_date=run_date)
-
-    @staticmethod
-    def parse_date(value: str | dt.date) -> dt.date:
-        if isinstance(value, dt.date):
-            return value
-        return dt.date.fromisoformat(str(value).replace("/", "-")[:10])
-
 
 @dataclass(frozen=True)
 class RuleSet:
@@ -121,6 +112,8 @@ class RuleSet:
     use_allowlist: bool = True
     use_denylist: bool = False
     segment_source: str = "potential"  # "potential", "file" or "demoted"
+    # Write the category weights and the ranked candidates, and continue from these tables.
+    write_steps: bool = False
 
     @classmethod
     def production(cls, ranking: str = "als") -> "RuleSet":
@@ -132,7 +125,7 @@ class RuleSet:
 
     @classmethod
     def three_step(cls, ranking: str = "popularity") -> "RuleSet":
-        return cls(ranking=ranking, stock_demand="line", use_allowlist=False)
+        return cls(ranking=ranking, stock_demand="line", use_allowlist=False, write_steps=True)
 
     @classmethod
     def raw_frequency(cls) -> "RuleSet":

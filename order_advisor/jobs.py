@@ -5,7 +5,9 @@
 ``sku_allowlist``, ``order_history``, ``input_manifest``). The run date is the
 session setting ``spark.orderAdvisor.runDate`` or else the newest batch of the
 sales feed. Jobs that publish write under the session's checkpoint folder
-(``spark.checkpoint.dir``).
+(``spark.checkpoint.dir``); the order files of the daily jobs go to
+``spark.orderAdvisor.ordersDir`` when it is set. With ``spark.orderAdvisor.strictInputs``
+the daily jobs fail on empty, tiny or stale feed files.
 """
 
 from __future__ import annotations
@@ -18,12 +20,16 @@ from pyspark.sql import functions as F
 
 from order_advisor.config import PILOT_ROUTES, RuleSet, RunConfig
 from order_advisor.operators import model, prepare, reports, rules, selection, signals
-from order_advisor.plans.daily import CANDIDATE_COLUMNS, DailyRun
+from order_advisor.plans.daily import DailyRun
 from order_advisor.sources import writers
 from order_advisor.sources.feeds import Feeds
+from order_advisor.sources.readers import as_batch
 
 log = logging.getLogger("order_advisor")
 
+ORDERS_DIR_CONF = "spark.orderAdvisor.ordersDir"
+STRICT_INPUTS_CONF = "spark.orderAdvisor.strictInputs"
+
 
 def _run(spark: SparkSession, data_dir: str, rule_set: RuleSet | None = None) -> DailyRun:
     return DailyRun.open(spark, data_dir, rule_set)
@@ -189,8 +195,11 @@ def customers_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model group of each route (its own, or the pool of small routes)."""
-    return _run(spark, data_dir).groups
+    """Model group of each route (its own, or the pool of small routes); also writes the
+    due sales as one extract per group."""
+    run = _model_run(spark, data_dir)
+    _write_extracts(run)
+    return run.groups
 
 
 def _tag_groups(run: DailyRun) -> DataFrame:
@@ -200,14 +209,17 @@ def _tag_groups(run: DailyRun) -> DataFrame:
     )
 
 
-def write_group_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the due sales as one extract per model group and report what each holds."""
-    run = _run(spark, data_dir)
-    path = f"{writers.run_folder(spark, data_dir)}/extracts/{run.config.run_date.isoformat()}"
+def _write_extracts(run: DailyRun) -> DataFrame:
+    """Write the due sales as one extract per model group, and read them back."""
+    path = f"{writers.run_folder(run.feeds.spark, run.feeds.root)}/extracts/{run.config.run_date.isoformat()}"
     tagged = _tag_groups(run)
     writers.write_by_group(tagged, path)
-    back = spark.read.schema(tagged.schema).parquet(path)
-    return back.groupBy("model_group").agg(
+    return run.feeds.spark.read.schema(tagged.schema).parquet(path)
+
+
+def write_group_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the due sales as one extract per model group and report what each holds."""
+    return _write_extracts(_run(spark, data_dir)).groupBy("model_group").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("customers")
     )
 
@@ -419,30 +431,39 @@ def _write_analytics(run: DailyRun, path: str) -> DataFrame:
 def _daily(spark: SparkSession, data_dir: str, rule_set: RuleSet, variant: str) -> DataFrame:
     """Run the daily job end to end and publish tomorrow's order file.
 
-    Steps: check input freshness (flagged files are logged; ``require_fresh_inputs``
-    turns that into a failure), stage the enriched due sales, rank candidates (staged
-    when a model ranks them), apply the rules, write the analytics table and the
-    order file of tomorrow (replacing an earlier one of that date) and print the run
-    summary. Returns tomorrow's order lines as published.
+    Steps: check input freshness (flagged files are logged, or fail a strict run), stage
+    the enriched due sales, rank candidates (staged when a model ranks them), apply the
+    rules, write the analytics table and the order file of tomorrow (replacing an earlier
+    one of that date) and print the run summary. What earlier runs published into the
+    order folder counts as history, besides the history feed. Returns tomorrow's order
+    lines as published.
     """
     run = _run(spark, data_dir, rule_set)
     day = run.config.run_date
     out = f"{writers.run_folder(spark, data_dir)}/{variant}"
+    orders = spark.conf.get(ORDERS_DIR_CONF, None) or f"{out}/orders"
+    published = writers.published_before(spark, orders, run.config.order_date)
+    if published is not None:
+        run = DailyRun(run.feeds, run.config, rule_set, run.feeds["order_history"].unionByName(published))
     audit = reports.audit_inputs(run.feeds["input_manifest"], run.config)
+    if spark.conf.get(STRICT_INPUTS_CONF, "false").lower() == "true":
+        require_fresh_inputs(audit)
+    elif audit.isEmpty():
+        log.warning("no input files are listed")
     flagged = audit.where(~F.col("ok")).select("key")
     shown = [r["key"] for r in flagged.orderBy("key").limit(20).collect()]
     if shown:
         log.warning("%d input files flagged by the freshness check, first ones: %s", flagged.count(), shown)
     due = writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}")
     run.use_due_sales(due, f"{out}/shared/{day.isoformat()}")
-    if rule_set.ranking != "popularity":
-        ranked = run.model_candidates if rule_set.ranking == "als" else run.raw_candidates
-        staged = writers.stage_table(ranked, f"{out}/candidates/{day.isoformat()}")
-        routes = run.profile.select("customer_id", "route")
-        run.__dict__["candidates"] = staged.join(routes, "customer_id").select(*CANDIDATE_COLUMNS)
+    if rule_set.write_steps:
+        writers.save_json(run.weights, f"{out}/weights/{day.isoformat()}")
+    if rule_set.write_steps or rule_set.ranking != "popularity":
+        ranked = {"als": "model_candidates", "als_raw": "raw_candidates", "popularity": "popularity"}[rule_set.ranking]
+        run.use_candidates(writers.stage_table(getattr(run, ranked), f"{out}/candidates/{day.isoformat()}"))
     analytics = _write_analytics(run, f"{out}/analytics")
     lines_df = writers.publish_order_file(
-        _order_lines(analytics, run.config), f"{out}/orders", run.config.order_date, run.feeds["order_history"]
+        selection.order_lines(analytics, run.config), orders, run.config.order_date, run.feeds["order_history"]
     )
     pareto = reports.sku_combination_pareto(analytics)
     summary = reports.run_summary(analytics, pareto).first()
@@ -450,10 +471,6 @@ def _daily(spark: SparkSession, data_dir: str, rule_set: RuleSet, variant: str)
     return lines_df.where(F.col("Fecha") == F.lit(run.config.order_date))
 
 
-def _order_lines(analytics: DataFrame, config: RunConfig) -> DataFrame:
-    return selection.order_lines(analytics, config)
-
-
 def suggest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job with the per-route ALS ranking."""
     return _daily(spark, data_dir, RuleSet.production("als"), "production")
@@ -485,7 +502,7 @@ def publish_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{writers.run_folder(spark, data_dir)}/publish"
     analytics = _write_analytics(run, f"{out}/analytics")
     lines = writers.publish_order_file(
-        _order_lines(analytics, run.config), f"{out}/orders", run.config.order_date, run.feeds["order_history"]
+        selection.order_lines(analytics, run.config), f"{out}/orders", run.config.order_date, run.feeds["order_history"]
     )
     summary = reports.run_summary(analytics, reports.sku_combination_pareto(analytics)).first()
     print(
@@ -539,9 +556,7 @@ def model_vs_popularity_overlap(spark: SparkSession, data_dir: str) -> DataFrame
     day = als.config.run_date.isoformat()
     folder = f"{writers.run_folder(spark, data_dir)}/overlap/{day}"
     staged = writers.stage_table(als.model_candidates, f"{folder}/candidates")
-    als.__dict__["candidates"] = staged.join(als.profile.select("customer_id", "route"), "customer_id").select(
-        *CANDIDATE_COLUMNS
-    )
+    als.use_candidates(staged)
     popular = DailyRun(als.feeds, als.config, RuleSet.production("popularity"))
     popular.use_due_sales(als.due_sales, f"{als.stage_dir}-popularity" if als.stage_dir else None)
     return reports.ranking_overlap(als.analytics, popular.analytics)
@@ -560,6 +575,37 @@ def rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rules_run(spark, data_dir).funnel
 
 
+def explain_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every shop due tomorrow and every SKU of its route: ``suggested``, or the rule
+    that removed it; shops without sales have one row that says so."""
+    return _rules_run(spark, data_dir).outcomes
+
+
+def suggestion_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and segment, the share of published lines that the shop bought within 14
+    days after the order date, to see whether suggestions are taken."""
+    run = _run(spark, data_dir)
+    later = DailyRun(run.feeds.with_table("sales_feed", as_batch(run.feeds["sales_updates"], run.config.run_date)), run.config)
+    shops = run.visits.withColumn("segment", prepare.map_segment(F.col("potential"), run.config))
+    return reports.suggestion_uptake(run.feeds["order_history"], run.sales.unionByName(later.sales), shops, run.config)
+
+
+def backtest_ranking(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Rank SKUs from the sales known ``days`` ago, with the model and by popularity, and
+    count how many purchases since then are in each shop's top five."""
+    run = _staged(_run(spark, data_dir), "backtest")
+    cut = run.config.days_before(days)
+    past = DailyRun(run.feeds, run.config)
+    past.use_due_sales(run.due_sales.where(F.col("sale_date") <= F.lit(cut)), f"{run.stage_dir}-past")
+    since = run.due_sales.where(
+        (F.col("cases") > 0) & (F.col("sale_date") > F.lit(cut)) & (F.col("sale_date") <= F.lit(run.config.run_date))
+    )
+    groups = past.profile.select("customer_id", "route").join(past.groups.select("route", "model_group"), "route")
+    return reports.ranking_hits(
+        since.select("customer_id", "sku").distinct(), groups.select("customer_id", "model_group"), past.model_candidates, past.popularity
+    )
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     return reports.profile_columns(run.visits, run.sales)
@@ -583,3 +629,11 @@ def replay_order_days(spark: SparkSession, data_dir: str, days: int = 3) -> Data
     last = feeds.run_date()
     dates = [last - dt.timedelta(days=n) for n in range(days - 1, -1, -1)]
     return replay_days(spark, data_dir, dates, RuleSet.production("popularity"))
+
+
+def run_order_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job on seven days in a row from the run date, each with the sales delivered
+    until then and with all lines published before, so that no suggestion is repeated."""
+    from order_advisor.streaming.replay import order_days
+
+    return order_days(spark, data_dir, 7, RuleSet.production("popularity"))

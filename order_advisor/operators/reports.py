@@ -176,6 +176,67 @@ def rule_funnel(stages: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def pair_outcomes(stages: list[tuple[str, DataFrame]]) -> DataFrame:
+    """For each pair of the first stage, the first later stage that lacks it, or
+    ``suggested`` for pairs that the last one still has.
+
+    Each stage holds a part of the one before, so the last stage of a pair tells its
+    outcome, and one grouping finds it for all.
+    """
+    pair = ["customer_id", "sku"]
+    held = stages[0][1].select(*pair, "route", "model_rank", F.lit(0).alias("stage"))
+    for n, (_, df) in enumerate(stages[1:], start=1):
+        held = held.unionByName(df.select(*pair, F.lit(n).alias("stage")), allowMissingColumns=True)
+    outcomes = F.array(*[F.lit(name) for name, _ in stages[1:]], F.lit("suggested"))
+    last = held.groupBy(*pair).agg(F.max("route").alias("route"), F.max("model_rank").alias("model_rank"), F.max("stage").alias("stage"))
+    return last.select("customer_id", "route", "sku", "model_rank", F.get(outcomes, F.col("stage")).alias("outcome"))
+
+
+def suggestion_uptake(history: DataFrame, sales: DataFrame, shops: DataFrame, config: RunConfig, days: int = 14) -> DataFrame:
+    """Published lines per route and segment, and how many of them the shop took: it
+    bought the SKU on the order date or in the ``days`` after it.
+
+    ``shops`` gives the route and the segment (one row per shop); lines of other shops
+    count under nulls. Returns and lines without cases aren't purchases, free goods are.
+    """
+    # One date per day, so the list of a shop and SKU is bounded by the calendar.
+    bought = sales.where((F.col("cases") > 0) & F.col("sale_date").isNotNull()).groupBy("customer_id", "sku").agg(
+        F.collect_set("sale_date").alias("dates")
+    )
+    lines = history.select(
+        F.concat(F.lit(f"{config.country}|"), F.col("Compania"), F.lit("|"), F.col("Cliente")).alias("customer_id"),
+        F.col("Producto").alias("sku"), F.to_date("Fecha").alias("order_date"),
+    )
+    taken = F.exists("dates", lambda day: day.between(F.col("order_date"), F.date_add("order_date", days)))
+    return (
+        lines.join(bought, ["customer_id", "sku"], "left").select("customer_id", taken.alias("taken"))
+        .join(shops.select("customer_id", "route", "segment"), "customer_id", "left")
+        .groupBy("route", "segment").agg(F.count(F.lit(1)).alias("lines"), F.count_if("taken").alias("taken"))
+        .withColumn("share", F.col("taken") / F.col("lines"))
+    )
+
+
+def ranking_hits(bought: DataFrame, customers: DataFrame, model: DataFrame, popularity: DataFrame, top: int = 5) -> DataFrame:
+    """Per model group, how many later purchases two rankings had among each shop's ``top``.
+
+    ``bought`` holds distinct (customer_id, sku) pairs; those of shops that ``customers``
+    (customer_id, model_group) lacks don't count.
+    """
+    pairs = bought.join(customers, "customer_id")
+    for name, ranks in (("model_hits", model), ("popularity_hits", popularity)):
+        best = ranks.where(F.col("model_rank") <= top).select("customer_id", "sku", F.lit(1).alias(name))
+        pairs = pairs.join(best, ["customer_id", "sku"], "left")
+    hits = pairs.groupBy("model_group").agg(
+        F.count(F.lit(1)).alias("bought_pairs"), F.count("model_hits").alias("model_hits"), F.count("popularity_hits").alias("popularity_hits")
+    )
+    counts = customers.groupBy("model_group").agg(F.count(F.lit(1)).alias("customers")).join(hits, "model_group", "left").na.fill(0)
+    return counts.select(
+        "model_group", "customers", "bought_pairs", "model_hits", "popularity_hits",
+        F.try_divide("model_hits", "bought_pairs").alias("model_recall"),
+        F.try_divide("popularity_hits", "bought_pairs").alias("popularity_recall"),
+    )
+
+
 def profile_columns(visits: DataFrame, sales: DataFrame, n_dates: int = 10) -> DataFrame:
     """Value counts of the scheduling fields of the visit plan (nulls as their own value)
     and the row counts of the latest ``n_dates`` sale dates."""

@@ -61,6 +61,7 @@ class DailyRun:
         self._order_history = order_history
         self._due_sales: DataFrame | None = None
         self.stage_dir: str | None = None
+        self._ranked = False
 
     @classmethod
     def open(cls, spark, data_dir: str, rules: RuleSet | None = None, config: RunConfig | None = None) -> "DailyRun":
@@ -118,10 +119,16 @@ class DailyRun:
         self._due_sales = df
         self.stage_dir = stage_dir
         for name in list(self.__dict__):
-            if name not in {"feeds", "config", "rules", "_due_sales", "_order_history", "stage_dir", "sales",
+            if name not in {"feeds", "config", "rules", "_due_sales", "_order_history", "stage_dir", "_ranked", "sales",
                             "quarantine", "visit_plan", "products", "history", "visits", "due"}:
                 del self.__dict__[name]
 
+    def use_candidates(self, ranked: DataFrame) -> None:
+        """Continue from a staged ranking (``customer_id``, ``sku``, ``model_rank``)."""
+        routes = self.profile.select("customer_id", "route")
+        self.__dict__["candidates"] = ranked.drop("route").join(routes, "customer_id").select(*CANDIDATE_COLUMNS)
+        self._ranked = True
+
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` as read by several stages: staged once when the run has a stage folder."""
         if self.stage_dir is None:
@@ -281,7 +288,7 @@ class DailyRun:
         Each rule only removes rows, so their order is free: a popularity ranking drops
         SKUs of a route before they are paired with its customers.
         """
-        if self.rules.ranking == "popularity":
+        if self.rules.ranking == "popularity" and not self._ranked:
             skus = model.popular_skus(self.route_sku)
             for rule in self.sku_rules.values():
                 skus = rule(skus)
@@ -359,9 +366,20 @@ class DailyRun:
     # ------------------------------------------------------------ reports
 
     @cached_property
-    def funnel(self) -> DataFrame:
+    def all_stages(self) -> list[tuple[str, DataFrame]]:
+        """What is left after each rule and each step of the selection, in order."""
         stages = list(self.stages)
         self.__dict__["before_repurchase"] = dict(stages)["history"]
-        stages.append(("best_per_category", self.best))
-        stages.append(("order_lines", self.analytics))
-        return reports.rule_funnel(stages)
+        return [*stages, ("best_per_category", self.best), ("order_lines", self.analytics)]
+
+    @cached_property
+    def funnel(self) -> DataFrame:
+        return reports.rule_funnel(self.all_stages)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Every due shop with the SKUs of its route, and what became of each."""
+        without_sales = self.due.join(self.profile.select("customer_id"), "customer_id", "left_anti")
+        return reports.pair_outcomes(self.all_stages).unionByName(
+            without_sales.select("customer_id", "route", F.lit("no_sales").alias("outcome")), allowMissingColumns=True
+        )

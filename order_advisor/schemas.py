@@ -122,6 +122,7 @@ ORDER_LINE = _struct(
 
 FEEDS = {
     "sales_feed": SALES_FEED,
+    "sales_updates": SALES_FEED,
     "visit_plan": VISIT_PLAN,
     "product_master": PRODUCT_MASTER,
     "customer_segments": CUSTOMER_SEGMENTS,

@@ -8,7 +8,6 @@ schema of ``order_advisor.schemas`` is applied; nothing is inferred.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +69,12 @@ class Feeds:
             self._tables[name] = df
         return self._tables[name]
 
+    def with_table(self, name: str, table: DataFrame) -> "Feeds":
+        """The same feeds with another table in place of ``name``."""
+        other = Feeds(self.spark, self.root, self.sep)
+        other._tables = self._tables | {name: table}
+        return other
+
     def run_date(self) -> dt.date:
         """The run date: set in the session as ``spark.orderAdvisor.runDate``, or else
         the newest batch date of the sales feed."""
@@ -83,8 +88,6 @@ class Feeds:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

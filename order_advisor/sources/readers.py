@@ -28,6 +28,16 @@ def _batch_number(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
+def as_batch(raw: DataFrame, day: dt.date) -> DataFrame:
+    """Raw sales rows of any batches, taken together as the batch of ``day``."""
+    return raw.withColumn("fecha_proceso", F.lit(_batch_number(day)))
+
+
+def batches_between(raw: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Raw sales rows delivered from ``first`` to ``last``, both included."""
+    return raw.where(F.col("fecha_proceso").between(_batch_number(first), _batch_number(last)))
+
+
 def _typed_sales(raw: DataFrame, config: RunConfig, keep: tuple[str, ...] = ()) -> DataFrame:
     """Current batch of the sales feed with parsed keys, dates and labels, and a reject reason.
 

@@ -101,8 +101,12 @@ def write_day(df: DataFrame, path: str, date_col: str, day: dt.date, fmt: str =
 
 
 def write_by_group(df: DataFrame, path: str, group_col: str = "model_group") -> None:
-    """One folder per group (``<group_col>=<value>``); a rerun replaces them all."""
-    df.write.mode("overwrite").partitionBy(group_col).parquet(path)
+    """One folder per group (``<group_col>=<value>``); a rerun replaces them all.
+
+    Rows are brought together by group first, large groups in several parts, so that not
+    every task writes a file for every group.
+    """
+    df.hint("rebalance", group_col).write.mode("overwrite").partitionBy(group_col).parquet(path)
 
 
 def save_json(df: DataFrame, path: str) -> None:
@@ -124,37 +128,32 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-ORDER_COLUMNS = [f.name for f in schemas.ORDER_LINE.fields]
+def _start_table(earlier: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Fill a new table with the dates before its first publication, and mark it complete.
 
+    The mark is set apart, since a write that replaces only its own dates sets none. A
+    start that failed is done again and leaves other dates alone.
+    """
+    write_dated(earlier, path, "Fecha", fmt)
+    fs, mark = _fs(earlier.sparkSession, path + "/_SUCCESS")
+    fs.create(mark, True).close()
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one CSV file with a header at ``path``, replacing it.
 
-    The order file is a hand-off to a system that reads one file per date. The
-    rows are written to a scratch folder next to the target and the single part
-    file is then renamed into place; the scratch folder, made here, is removed.
-    """
-    spark = df.sparkSession
-    scratch = f"{path}.tmp-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(scratch)
-    fs, scratch_path = _fs(spark, scratch)
-    parts = [s.getPath() for s in fs.listStatus(scratch_path) if s.getPath().getName().startswith("part-")]
-    if not parts:
-        empty = scratch_path.suffix("/header.csv")
-        out = fs.create(empty, True)
-        out.write(bytearray((",".join(df.columns) + "\n").encode()))
-        out.close()
-        parts = [empty]
-    jvm = spark.sparkContext._jvm
-    _, target = _fs(spark, path)
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+ORDER_COLUMNS = [f.name for f in schemas.ORDER_LINE.fields]
+
+
+def as_history(lines: DataFrame) -> DataFrame:
+    """Order lines in the shape of the order-history feed."""
+    return lines.select(
+        *ORDER_COLUMNS[:-1], F.date_format("Fecha", "yyyy-MM-dd").alias("Fecha"), order_file_name(F.col("Fecha")).alias("source_file")
     )
-    rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    # One atomic rename replaces the file of the same date.
-    context.rename(parts[0], target, rename_options)
-    fs.delete(scratch_path, True)
+
+
+def published_before(spark: SparkSession, folder: str, order_date: dt.date) -> DataFrame | None:
+    """Lines that earlier runs published into an order folder, as history; none for a new folder."""
+    if not _is_complete(spark, f"{folder}/by_date"):
+        return None
+    return as_history(read_order_folder(spark, f"{folder}/by_date").where(F.col("Fecha") < F.lit(order_date)))
 
 
 def publish_order_file(
@@ -165,9 +164,9 @@ def publish_order_file(
     The folder holds one CSV partition per date (``Fecha=<date>``). Only the
     partition of ``order_date`` is replaced; earlier dates are untouched. When the
     folder is new and ``history`` (the order-history feed) is given, the folder
-    starts from the earlier dates of that history. A single
-    ``D_base_pedidos_<date>.csv`` file of the date is written next to it for the
-    downstream system.
+    starts from the earlier dates of that history. The lines of the date are also
+    written next to it under the name that the downstream system reads,
+    ``D_base_pedidos_<date>.csv``: a folder with as many parts as tasks wrote it.
     """
     spark = lines.sparkSession
     dated = f"{folder}/by_date"
@@ -175,9 +174,10 @@ def publish_order_file(
         earlier = history.select(
             *ORDER_COLUMNS[:-1], order_file_date(F.col("source_file")).alias("Fecha")
         ).where(F.col("Fecha") != F.lit(order_date))
-        earlier.write.mode("overwrite").option("header", True).partitionBy("Fecha").csv(dated)
+        _start_table(earlier, dated, fmt="csv")
     write_day(lines.select(*ORDER_COLUMNS), dated, "Fecha", order_date, fmt="csv")
-    write_single_csv(lines.select(*ORDER_COLUMNS).orderBy("Cliente", "Producto"), f"{folder}/{order_file_name(order_date)}")
+    named = lines.select(*ORDER_COLUMNS).write.mode("overwrite").option("header", True)
+    named.csv(f"{folder}/{order_file_name(order_date)}")
     return read_order_folder(spark, dated)
 
 
@@ -203,7 +203,7 @@ def merge_order_history(history: DataFrame, lines: DataFrame, path: str, order_d
         earlier = history.select(
             *HISTORY_COLUMNS[:-2], order_file_date(F.col("source_file")).alias("Fecha")
         ).where(F.col("Fecha") != F.lit(order_date))
-        earlier.write.mode("overwrite").partitionBy("Fecha").parquet(path)
+        _start_table(earlier, path)
     schema = history.select(*HISTORY_COLUMNS[:-2]).schema
     write_day(lines.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)), path, "Fecha", order_date)
     table = spark.read.schema(schema.add("Fecha", T.DateType())).parquet(path)

@@ -1,60 +1,65 @@
-"""Backfill: replay the daily job over a range of dates, in order.
+"""Running the daily job for several dates, in order.
 
-The order folder is the state carried from one day to the next, as in daily
-operation: each day's run reads its suggestion history from the folder, so it
-suppresses what the earlier replayed days published, and then publishes its own
-date into the folder (replacing an earlier file of that date).
-
-Each replayed day reads the same sales snapshot, limited to the sales known on
-that day (``RunConfig.snapshot_date``).
+Each day's run publishes its order file, and the next run reads the published lines as
+history, as in daily operation: it suppresses what the days before it suggested. Lines
+that the history feed has for the same order dates don't count, since these runs replace
+them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from order_advisor.config import RuleSet, RunConfig
-from order_advisor.operators import selection
 from order_advisor.plans.daily import DailyRun
 from order_advisor.sources import writers
 from order_advisor.sources.feeds import Feeds
-from order_advisor.sources.readers import order_file_date, order_file_name
-
-
-def _as_history(lines: DataFrame) -> DataFrame:
-    """Order lines in the shape of the order-history feed."""
-    return lines.select(
-        *writers.ORDER_COLUMNS[:-1],
-        F.date_format("Fecha", "yyyy-MM-dd").alias("Fecha"),
-        order_file_name(F.col("Fecha")).alias("source_file"),
-    )
+from order_advisor.sources.readers import as_batch, batches_between, order_file_name
 
 
 def replay_days(spark: SparkSession, data_dir: str, dates: list[dt.date], rule_set: RuleSet) -> DataFrame:
-    """Run the daily job for each date in ``dates`` (ascending) and return the order
-    lines published for those dates."""
+    """Backfill: the order lines of past ``dates``.
+
+    Each day reads the same sales snapshot, limited to the sales known on that day
+    (``RunConfig.snapshot_date``).
+    """
     feeds = Feeds(spark, data_dir)
     snapshot = feeds.run_date()
-    days = sorted(dates)
-    order_dates = [d + dt.timedelta(days=1) for d in days]
-    out = f"{writers.run_folder(spark, data_dir)}/replay/{days[0].isoformat()}_{days[-1].isoformat()}"
-    folder = f"{out}/orders/by_date"
-    # Start from the published history, without the dates this replay republishes.
-    seed = feeds["order_history"].where(~F.col("source_file").isin([order_file_name(d) for d in order_dates]))
-    seed_lines = seed.select(
-        *writers.ORDER_COLUMNS[:-1], order_file_date(F.col("source_file")).alias("Fecha")
-    )
-    seed_lines.write.mode("overwrite").option("header", True).partitionBy("Fecha").csv(folder)
-    for day in days:
-        config = RunConfig(run_date=day, snapshot_date=snapshot)
-        history = _as_history(writers.read_order_folder(spark, folder))
-        run = DailyRun(feeds, config, rule_set, order_history=history)
-        due = writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}")
-        run.use_due_sales(due, f"{out}/shared/{day.isoformat()}")
-        lines = selection.order_lines(run.analytics, config)
-        staged = writers.stage_table(lines, f"{out}/lines/{day.isoformat()}")
-        writers.write_day(staged, folder, "Fecha", config.order_date, fmt="csv")
-    return writers.read_order_folder(spark, folder).where(F.col("Fecha").isin(order_dates))
+    return _run_in_order([(feeds, RunConfig(run_date=day, snapshot_date=snapshot)) for day in sorted(dates)], rule_set, "replay")
+
+
+def order_days(spark: SparkSession, data_dir: str, days: int, rule_set: RuleSet) -> DataFrame:
+    """The order lines of the run date and the days after it, ``days`` in all.
+
+    Each day reads the snapshot of the run date and the sales delivered since.
+    """
+    feeds = Feeds(spark, data_dir)
+    first = feeds.run_date()
+    snapshot = batches_between(feeds["sales_feed"], first, first)
+    runs = []
+    for day in (first + dt.timedelta(days=n) for n in range(days)):
+        since = batches_between(feeds["sales_updates"], first + dt.timedelta(days=1), day)
+        sales = snapshot if day == first else as_batch(snapshot.unionByName(since), day)
+        runs.append((feeds.with_table("sales_feed", sales), RunConfig(run_date=day)))
+    return _run_in_order(runs, rule_set, "order_days")
+
+
+def _run_in_order(runs: list[tuple[Feeds, RunConfig]], rule_set: RuleSet, label: str) -> DataFrame:
+    feeds = runs[0][0]
+    out = f"{writers.run_folder(feeds.spark, feeds.root)}/{label}"
+    replaced = [order_file_name(config.order_date) for _, config in runs]
+    given = feeds["order_history"].where(~F.col("source_file").isin(replaced))
+    history, results, done = given, [], []
+    for day_feeds, config in runs:
+        day = config.run_date.isoformat()
+        run = DailyRun(day_feeds, config, rule_set, order_history=history)
+        run.use_due_sales(writers.stage_table(run.due_sales, f"{out}/due_sales/{day}"), f"{out}/shared/{day}")
+        results.append(writers.stage_table(run.order_lines, f"{out}/lines/{day}"))
+        done.append(config.order_date)
+        published = writers.publish_order_file(results[-1], f"{out}/orders", config.order_date)
+        history = given.unionByName(writers.as_history(published.where(F.col("Fecha").isin(done))))
+    return reduce(DataFrame.unionByName, results)

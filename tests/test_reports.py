@@ -1,11 +1,14 @@
 """Reports checked against plain Python counts over hand-made rows."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from order_advisor import jobs
 from order_advisor.operators import reports
+from tests.rows import CONFIG, candidates, due_sales, sale
 
 COLUMNS = "customer_id string, sku int, route int"
 
@@ -74,3 +77,36 @@ def test_visit_patterns_count_each_shop_once(spark):
 def test_visit_patterns_add_up_to_the_visited_shops(spark, data_root):
     visited = jobs.attach_visits(spark, f"{data_root}/odd").select("customer_id").distinct().count()
     assert sum(r.customers for r in jobs.route_visit_patterns(spark, f"{data_root}/odd").collect()) == visited
+
+
+def test_outcome_is_the_first_stage_without_the_pair(spark):
+    rows = [("a", 1, 10, 1), ("a", 1, 11, 2), ("b", 1, 10, 1)]
+    stages = [("candidates", rows), ("recent", rows[:2]), ("history", rows[:1])]
+    got = reports.pair_outcomes([(name, candidates(spark, held)) for name, held in stages]).collect()
+    assert sorted(tuple(r) for r in got) == [("a", 1, 10, 1, "suggested"), ("a", 1, 11, 2, "history"), ("b", 1, 10, 1, "recent")]
+
+
+def test_uptake_counts_purchases_from_the_order_date_to_two_weeks_after(spark):
+    published = [(code, 7, "2026-02-01") for code in "112345"] + [("9", 7, "2026-02-01")]
+    history = spark.createDataFrame(published, "Cliente string, Producto int, Fecha string").withColumn("Compania", F.lit("0030"))
+    first = dt.date(2026, 2, 1)
+    bought = [
+        sale(customer_id="MX|0030|1", sku=7, sale_date=first), sale(customer_id="MX|0030|1", sku=7, sale_date=first),
+        sale(customer_id="MX|0030|2", sku=7, sale_date=first + dt.timedelta(days=14), net_amount=0),
+        sale(customer_id="MX|0030|3", sku=7, sale_date=first + dt.timedelta(days=15)),
+        sale(customer_id="MX|0030|3", sku=7, sale_date=first - dt.timedelta(days=1)),
+        sale(customer_id="MX|0030|4", sku=7, sale_date=first, cases=-1), sale(customer_id="MX|0030|4", sku=7, sale_date=None),
+        sale(customer_id="MX|0030|5", sku=8, sale_date=first),
+    ]
+    shops = spark.createDataFrame([(f"MX|0030|{n}", 1, "BLINDAR") for n in range(1, 6)], "customer_id string, route int, segment string")
+    got = reports.suggestion_uptake(history, due_sales(spark, bought), shops, CONFIG).collect()
+    assert {(r["route"], r["segment"], r["lines"], r["taken"], r["share"]) for r in got} == {(1, "BLINDAR", 6, 3, 0.5), (None, None, 1, 0, 0.0)}
+
+
+def test_hits_count_later_purchases_among_the_top_five(spark):
+    customers = spark.createDataFrame([("a", "g"), ("b", "g"), ("c", "h")], "customer_id string, model_group string")
+    bought = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("x", 1)], "customer_id string, sku int")
+    model = candidates(spark, [("a", 1, 1, 1), ("a", 1, 2, 6), ("b", 1, 1, 5)])
+    popular = candidates(spark, [("a", 1, 2, 5)])
+    got = reports.ranking_hits(bought, customers, model, popular).collect()
+    assert sorted(tuple(r) for r in got) == [("g", 2, 3, 2, 1, 2 / 3, 1 / 3), ("h", 1, 0, 0, 0, None, None)]

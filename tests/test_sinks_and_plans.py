@@ -34,11 +34,9 @@ def test_publish_replaces_only_its_date(spark, scratch):
     assert diff(first, spark_rows(again)) is None
     got = sorted((r["Fecha"].isoformat(), r["Cliente"], r["Producto"]) for r in again.collect())
     assert got == [("2026-02-20", "1", 7), ("2026-02-25", "1", 9), ("2026-02-25", "2", 9)]
-    single = f"{folder}/D_base_pedidos_2026-02-25.csv"
-    with open(single) as fh:
-        text = fh.read().splitlines()
-    assert text[0] == "Pais,Compania,Sucursal,Cliente,Modulo,Producto,Cajas,Unidades,Fecha"
-    assert len(text) == 3 and text[1].endswith(",2026-02-25")
+    named = spark.read.option("header", True).csv(f"{folder}/D_base_pedidos_2026-02-25.csv")
+    assert named.columns == ["Pais", "Compania", "Sucursal", "Cliente", "Modulo", "Producto", "Cajas", "Unidades", "Fecha"]
+    assert sorted((r["Cliente"], r["Fecha"]) for r in named.collect()) == [("1", "2026-02-25"), ("2", "2026-02-25")]
 
 
 def test_merge_history_is_idempotent(spark, scratch):
