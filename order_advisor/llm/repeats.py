@@ -228,6 +228,13 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
 
     def rows_of(batches):
         for batch in batches:
+            # Anchors that only one row has, let through by the filter, can't repeat. The
+            # first and the last row of a batch may belong to its neighbours.
+            anchor = batch["anchor"].to_numpy()
+            if not len(anchor):
+                continue
+            again = anchor[1:] == anchor[:-1]
+            batch = batch.filter(pa.array(np.append(True, again) | np.append(again, True)))
             yield from zip(*(batch[name].to_pylist() for name in ("anchor", "around", "doc_id", "tag", "at")))
 
     def compare(batches):
