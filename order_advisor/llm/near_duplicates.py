@@ -6,15 +6,19 @@ the same sample from two documents with a probability equal to their weighted Ja
 similarity. Documents that agree on all samples of a band become candidates, their
 similarity is computed in full, and linked documents form groups.
 
-Buckets of a band can hold a large part of the corpus. They are never expanded into
-pairs: all bands are sorted by their bucket and then by the other samples, over all
-partitions, and a document is compared with the few rows before it, where its most
-similar ones are.
+Buckets of a band can hold a large part of the corpus, so only small ones are expanded
+into pairs. Crowded ones are sorted by the other samples, and a document is linked to the
+most similar of the few rows before it, which brings most near copies together. What that
+leaves apart is searched exactly: two documents that are similar enough share one of their
+rarest shingles, so those of different groups that meet at such a shingle are compared.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +35,8 @@ BAND_ROWS, BANDS = 3, 12
 SAMPLES = BAND_ROWS * BANDS
 #: Shingles are counted in a table of this many entries.
 COUNTERS = 1 << 18
-#: Rows before each that it is compared with in the sorted bands.
+#: Rows before each that it is compared with in the sorted bands. Buckets with more texts
+#: than these and the row itself are crowded.
 LOOK_BACK = 8
 
 
@@ -132,41 +137,138 @@ def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes.astype(np.uint64), counts
 
 
-def _band_rows(batches):
-    """A row for each text and band: the band, its samples, then all others."""
-    for batch in batches:
-        codes = np.frombuffer(b"".join(batch["codes"].to_pylist()), dtype=np.uint16).reshape(-1, SAMPLES)
-        for band in range(BANDS):
-            turned = np.roll(codes, -band * BAND_ROWS, axis=1)
-            yield pa.RecordBatch.from_pydict({
-                "band": pa.array([bytes([band]) + row.tobytes() for row in turned], pa.binary()), "text_key": batch["text_key"],
-            })
+def _codes(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["codes"].to_pylist()), dtype=np.uint16).reshape(-1, SAMPLES)
 
 
-def _closest_before(batches):
-    """For each row of the sorted bands the most similar one of those just before it in
-    its bucket, if half of the samples agree."""
+def _buckets(codes: np.ndarray) -> np.ndarray:
+    """A hash of each text's bucket in each band."""
+    rows = codes.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+    buckets = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
+    for i in range(BAND_ROWS):
+        buckets = mix((buckets << np.uint64(16)) ^ rows[:, :, i])
+    return buckets.view(np.int64)
+
+
+def _crowded_buckets(texts: DataFrame) -> SlotFilter:
+    """Buckets with more texts than are compared with each other, and perhaps a few more."""
+
+    def buckets(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bucket": _buckets(_codes(batch)).ravel()})
+
+    counted = texts.select("codes").mapInArrow(buckets, "bucket bigint").groupBy("bucket").count()
+    return SlotFilter(counted.where(F.col("count") > LOOK_BACK + 1).select("bucket"))
+
+
+def _candidates(texts: DataFrame, crowded: SlotFilter) -> DataFrame:
+    """Pairs of texts that share a bucket and half of their samples: all pairs of small
+    buckets, and in crowded ones each text with the most similar of those just before it."""
+
+    def band_rows(batches):
+        """A row for each text and band: the band, its samples, then all others."""
+        for batch in batches:
+            codes = _codes(batch)
+            full = crowded.may_hold(_buckets(codes))
+            for band in range(BANDS):
+                turned = np.roll(codes, -band * BAND_ROWS, axis=1)
+                yield pa.RecordBatch.from_pydict({
+                    "band": pa.array([bytes([band]) + row.tobytes() for row in turned], pa.binary()),
+                    "text_key": batch["text_key"], "crowded": pa.array(full[:, band]),
+                })
+
+    rows = texts.select("text_key", "codes").mapInArrow(band_rows, "band binary, text_key binary, crowded boolean")
+    # A small bucket stays in one partition; a crowded one can take several.
+    small = rows.where("not crowded").repartition(F.substring("band", 1, 1 + 2 * BAND_ROWS))
+    large = rows.where("crowded").repartitionByRange("band", "text_key")
+    found = [
+        part.select("band", "text_key").sortWithinPartitions("band", "text_key").mapInArrow(_alike_before(every), "a binary, b binary")
+        for part, every in ((small, True), (large, False))
+    ]
+    return found[0].union(found[1]).distinct()
+
+
+def _alike_before(every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each row of the sorted bands those just before it in its bucket with which half
+    of the samples agree: every one, or only the most similar."""
     width = 1 + 2 * SAMPLES
-    bands, keys = np.empty((0, width), dtype=np.uint8), []
-    for batch in batches:
-        n_old = len(keys)
-        bands = np.vstack([bands, np.frombuffer(b"".join(batch["band"].to_pylist()), dtype=np.uint8).reshape(-1, width)])
-        keys += batch["text_key"].to_pylist()
-        codes = np.ascontiguousarray(bands[:, 1:]).view(np.uint16)
-        best, at = np.zeros(len(keys)), np.zeros(len(keys), dtype=np.int64)
-        for back in range(1, min(LOOK_BACK, len(keys) - 1) + 1):
-            same = codes[back:] == codes[:-back]
-            bucket = same[:, :BAND_ROWS].all(axis=1) & (bands[back:, 0] == bands[:-back, 0])
-            alike = same.mean(axis=1) * bucket
-            better = alike > best[back:]
-            best[back:] = np.where(better, alike, best[back:])
-            at[back:] = np.where(better, np.arange(len(alike)), at[back:])
-        found = [i for i in np.flatnonzero(best >= 0.5).tolist() if i >= n_old]
-        yield pa.RecordBatch.from_pydict({
-            "a": pa.array([min(keys[i], keys[at[i]]) for i in found], pa.binary()),
-            "b": pa.array([max(keys[i], keys[at[i]]) for i in found], pa.binary()),
-        })
-        bands, keys = bands[-LOOK_BACK:], keys[-LOOK_BACK:]
+
+    def pairs(batches):
+        bands, keys = np.empty((0, width), dtype=np.uint8), []
+        for batch in batches:
+            n_old = len(keys)
+            bands = np.vstack([bands, np.frombuffer(b"".join(batch["band"].to_pylist()), dtype=np.uint8).reshape(-1, width)])
+            keys += batch["text_key"].to_pylist()
+            codes = np.ascontiguousarray(bands[:, 1:]).view(np.uint16)
+            alike = np.zeros((LOOK_BACK + 1, len(keys)))
+            for back in range(1, min(LOOK_BACK, len(keys) - 1) + 1):
+                same = codes[back:] == codes[:-back]
+                bucket = same[:, :BAND_ROWS].all(axis=1) & (bands[back:, 0] == bands[:-back, 0])
+                alike[back, back:] = same.mean(axis=1) * bucket
+            near = alike >= 0.5
+            if not every:
+                near &= np.arange(LOOK_BACK + 1)[:, None] == alike.argmax(axis=0)
+            yield _pairs([(keys[i], keys[i - back]) for back, i in np.argwhere(near).tolist() if i >= n_old])
+            bands, keys = bands[-LOOK_BACK:], keys[-LOOK_BACK:]
+
+    return pairs
+
+
+def _pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "a": pa.array([min(pair) for pair in found], pa.binary()), "b": pa.array([max(pair) for pair in found], pa.binary()),
+    })
+
+
+def _meeting(sets: DataFrame, sampler: Sampler, threshold: float) -> DataFrame:
+    """All pairs of texts with different ``root`` that can be similar enough.
+
+    Shingles have one order for all texts, the rarest first. What two texts share weighs no
+    more than either has from their first common shingle on, and a similarity of t takes
+    t / (1 + t) of their weights together. So a text is listed under those shingles only
+    from which on it has t of its weight, and pairs with too little left are passed over.
+    """
+    share = threshold / (1 + threshold) * (1 - 1e-5)  # sums of weights are rounded
+
+    def rarest(batches):
+        for batch in batches:
+            for key, root, packed in zip(*(batch[name].to_pylist() for name in ("text_key", "root", "shingles"))):
+                hashes, counts = unpack(packed)
+                order = np.lexsort((mix(hashes), -sampler.rarity[hashes & np.uint64(COUNTERS - 1)]))
+                weights = sampler.weights(hashes, counts)[order].astype(np.float64)
+                left = np.cumsum(weights[::-1])[::-1]
+                listed = int((left >= threshold * (1 - 1e-5) * left[0]).sum())
+                yield pa.RecordBatch.from_pydict({
+                    "shingle": hashes[order[:listed]].astype(np.int64), "text_key": pa.array([key] * listed, pa.binary()),
+                    "root": pa.array([root] * listed, pa.binary()), "size": np.full(listed, left[0]), "left": left[:listed],
+                })
+
+    def meet(batches):
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found = []
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            _, keys, roots, size, left = zip(*group)
+            numbers = {root: n for n, (root, _) in enumerate(Counter(roots).most_common())}
+            if len(numbers) == 1:
+                continue
+            root, size, left = np.array([numbers[r] for r in roots]), np.array(size), np.array(left)
+            if not (left >= 2 * share * size).any():  # the lighter text of a pair has that much
+                continue
+            # One text of each pair is outside the largest group, number 0.
+            for i in np.flatnonzero(root).tolist():
+                need = share * (size[i] + size)
+                near = (root < root[i]) & (left >= need) & (left[i] >= need)
+                found += [(keys[i], keys[j]) for j in np.flatnonzero(near).tolist()]
+                if len(found) > 20_000:
+                    yield _pairs(found)
+                    found = []
+        yield _pairs(found)
+
+    return (
+        sets.select("text_key", "root", "shingles")
+        .mapInArrow(rarest, "shingle bigint, text_key binary, root binary, size double, left double")
+        .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(meet, "a binary, b binary").distinct()
+    )
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -191,13 +293,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"), F.max("codes").alias("codes")),
         "text-samples",
     )
-    pairs = stage_new(
-        texts.where("codes is not null").select("text_key", "codes").mapInArrow(_band_rows, "band binary, text_key binary")
-        .repartitionByRange("band", "text_key").sortWithinPartitions("band", "text_key")
-        .mapInArrow(_closest_before, "a binary, b binary").distinct(),
-        "candidates",
-    )
-    groups = connected_components(_similar(keyed, pairs, sampler, threshold))
+    worded = texts.where("codes is not null")
+    crowded = _crowded_buckets(worded)
+    pairs = stage_new(_candidates(worded, crowded), "candidates")
+    sets = _shingle_sets(keyed, worded, pairs, crowded)
+    groups = connected_components(_similar(pairs, sets, sampler, threshold))
+    # Texts of crowded buckets may have more in common than the links found so far.
+    rooted = sets.where("crowded").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left")
+    met = stage_new(_meeting(rooted.withColumn("root", F.coalesce("root", "text_key")), sampler, threshold), "meeting")
+    groups = connected_components(groups.union(_similar(met, sets, sampler, threshold)))
     grouped = texts.drop("codes").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "text_key"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
@@ -207,26 +311,41 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return grouped.select("text_key", "root").join(summary, "root").drop("root")
 
 
-def _similar(keyed: DataFrame, pairs: DataFrame, sampler: Sampler, threshold: float) -> DataFrame:
-    """The candidate pairs that are similar enough."""
+def _shingle_sets(keyed: DataFrame, texts: DataFrame, pairs: DataFrame, crowded: SlotFilter) -> DataFrame:
+    """The packed shingles of texts in ``pairs`` or crowded buckets, and whether they are in
+    a crowded one (``crowded``)."""
+
+    def in_crowd(batches):
+        for batch in batches:
+            yield batch.select(["hash"]).filter(pa.array(crowded.may_hold(_buckets(_codes(batch))).any(axis=1)))
+
+    crowd = SlotFilter(texts.select(F.xxhash64("text_key").alias("hash"), "codes").mapInArrow(in_crowd, "hash bigint"))
     ends = pairs.select(F.col("a").alias("text_key")).union(pairs.select("b"))
-    wanted = SlotFilter(ends.select(F.xxhash64("text_key")))
+    paired = SlotFilter(ends.select(F.xxhash64("text_key")))
 
     def packed(batches):
         for batch in batches:
-            batch = batch.filter(pa.array(wanted.may_hold(batch["hash"].to_numpy())))
+            hashes = batch["hash"].to_numpy()
+            batch = batch.append_column("crowded", pa.array(crowd.may_hold(hashes)))
+            batch = batch.filter(pa.array(crowd.may_hold(hashes) | paired.may_hold(hashes)))
             sets = pa.array([pack(raw or b"") for raw in batch["text"].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_pydict({"text_key": batch["text_key"], "shingles": sets})
+            yield pa.RecordBatch.from_pydict({"text_key": batch["text_key"], "shingles": sets, "crowded": batch["crowded"]})
+
+    return stage_new(
+        keyed.select("text_key", F.xxhash64("text_key").alias("hash"), "text")
+        .mapInArrow(packed, "text_key binary, shingles binary, crowded boolean").dropDuplicates(["text_key"]),
+        "shingles",
+    )
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, sampler: Sampler, threshold: float) -> DataFrame:
+    """The pairs that are similar enough."""
 
     @F.arrow_udf("double")
     def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([sampler.similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
-    sets = stage_new(
-        keyed.select("text_key", F.xxhash64("text_key").alias("hash"), "text")
-        .mapInArrow(packed, "text_key binary, shingles binary").dropDuplicates(["text_key"]),
-        "shingles",
-    )
+    sets = sets.select("text_key", "shingles")
     return (
         pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
         .where(similarity("a_set", "b_set") >= threshold).select("a", "b")

@@ -58,6 +58,25 @@ def test_groups_equal_brute_force(spark):
         assert group == min(i for i, t in rows if i is not None and (t or "") in texts)
 
 
+def test_pairs_within_a_large_family(spark):
+    """Made-up pages of one template are 0.7 alike; a few have a closer twin among them."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(50_000)]
+    template, pages = rng.choices(words, k=330), []
+    for i in range(1500):
+        own = rng.choices(words, k=70)
+        pages.append(template + own)
+        if i % 10 == 0:
+            pages.append(template + own[:35] + rng.choices(words, k=35))
+    rng.shuffle(pages)
+    rows = list(enumerate(" ".join(page) for page in pages))
+    twins = {}
+    for i, page in enumerate(pages):
+        twins.setdefault(tuple(page[:365]), []).append(i)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("n_docs > 1").collect()
+    assert sorted(r.group_id for r in found) == sorted(2 * [ids[0] for ids in twins.values() if len(ids) == 2])
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
