@@ -99,17 +99,13 @@ def decompressed(data: bytes) -> bytes | None:
     return None
 
 
-def readable(data: bytes) -> str | None:
-    """Text behind any layers of compression, or None if it isn't text."""
+def readable(data: bytes) -> str:
+    """Text behind any layers of compression, with a mark for each byte that isn't text."""
     seen = set()
     while data not in seen:  # data can decompress to itself
         seen.add(data)
         data = decompressed(data) or data
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+    return data.decode(errors="replace")
 
 
 def _unwrap(layer: Layer) -> Iterator[Layer]:
@@ -117,7 +113,7 @@ def _unwrap(layer: Layer) -> Iterator[Layer]:
     text = layer.text
     if "%" in text:
         parts = [(*m.span(), readable(binascii.unhexlify(m[0].replace("%", "")))) for m in _PERCENT.finditer(text)]
-        if parts := [part for part in parts if part[2] is not None]:
+        if parts:
             yield layer.replaced(parts)
     if "\\" in text:
         parts = [(*m.span(), int(next(filter(None, m.groups())), 16)) for m in _ESCAPE.finditer(text)]
@@ -126,9 +122,7 @@ def _unwrap(layer: Layer) -> Iterator[Layer]:
     for m in _BASE64.finditer(text):
         code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(code) % 4 != 1:
-            inner = readable(base64.b64decode(code + "=" * (-len(code) % 4)))
-            if inner is not None:
-                yield layer.inner(*m.span(), inner)
+            yield layer.inner(*m.span(), readable(base64.b64decode(code + "=" * (-len(code) % 4))))
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], bool]:
