@@ -11,11 +11,13 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -37,8 +39,11 @@ _COMPRESSED = (
     (b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor),
     (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()), (b"\x78", zlib.decompressobj),
 )
-#: Decompressed layers above this many bytes are not unwrapped but reported.
+_BROKEN = (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError, ValueError)
+#: Decompressed layers above this many bytes are scanned in overlapping pieces and reported.
 MOST_BYTES = 64 << 20
+#: Compressed bytes taken at a time, so that what comes out stays small.
+FED = 1 << 10
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -59,6 +64,8 @@ class Layer:
     text: str
     starts: list[int] | range
     ends: list[int] | range
+    #: Whether this is one piece of a layer that is too large to be scanned at once.
+    piece: bool = False
 
     def replaced(self, parts: list[tuple[int, int, str]]) -> Layer:
         """The layer with each (start, end) replaced by decoded text."""
@@ -70,49 +77,81 @@ class Layer:
             at = end
         return Layer("".join(text), starts, ends)
 
-    def inner(self, start: int, end: int, text: str) -> Layer:
+    def inner(self, start: int, end: int, text: str, piece: bool) -> Layer:
         """A layer of its own, all of which comes from one part of this one."""
-        return Layer(text, [self.starts[start]] * len(text), [self.ends[end - 1]] * len(text))
-
-
-class Oversized(Exception):
-    """A layer that would decompress to more than ``MOST_BYTES``."""
-
-
-def decompressed(data: bytes) -> bytes | None:
-    """One layer of compression taken off, or None if there is none."""
-    for magic, opened in _COMPRESSED:
-        if data.startswith(magic):
-            try:
-                decoder = opened()
-                # zstandard's decoder takes no limit; its frames tell their size.
-                if magic == b"\x28\xb5\x2f\xfd":
-                    if zstandard.frame_content_size(data) > MOST_BYTES:
-                        raise Oversized
-                    return decoder.decompress(data)
-                out = decoder.decompress(data, MOST_BYTES + 1)
-            except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError, ValueError):
-                return None
-            if len(out) > MOST_BYTES:
-                raise Oversized
-            return out
-    return None
-
-
-def readable(data: bytes) -> str:
-    """Text behind any layers of compression, with a mark for each byte that isn't text."""
-    seen = set()
-    while data not in seen:  # data can decompress to itself
-        seen.add(data)
-        data = decompressed(data) or data
-    return data.decode(errors="replace")
+        return Layer(text, [self.starts[start]] * len(text), [self.ends[end - 1]] * len(text), piece)
+
+
+def _decoder(data: bytes, at: int = 0):
+    return next((opened() for magic, opened in _COMPRESSED if data.startswith(magic, at)), None)
+
+
+def _decompressed(chunk: bytes, chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """What ``chunk`` and the ``chunks`` after it decompress to, as far as they are sound;
+    nothing if they aren't compressed."""
+    decoder, at = _decoder(chunk), 0
+    while decoder and chunk:
+        fed = chunk[at : at + FED]
+        try:
+            out = decoder.decompress(fed)
+        except _BROKEN:
+            return
+        if out:
+            yield out
+        at += len(fed)
+        if decoder.eof:
+            return
+        if at >= len(chunk):
+            chunk, at = next(chunks, b""), 0
+
+
+def _pieces(chunks: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """The chunks as pieces of ``size`` bytes, each of which begins halfway in the last."""
+    held = b""
+    for chunk in chunks:
+        held += chunk
+        at = 0
+        while len(held) - at > size:
+            yield held[at : at + size]
+            at += size // 2
+        held = held[at:]
+    yield held
+
+
+def readable(data: bytes) -> Iterator[tuple[str, bool]]:
+    """Text behind any layers of compression, with a mark for each byte that isn't text,
+    and whether it is only a piece, as it is too large."""
+    seen, head, rest = set(), data, iter(())
+    while head not in seen:  # data can decompress to itself
+        seen.add(head)
+        chunks = _decompressed(head, rest)
+        inner, size = [], 0
+        for chunk in chunks:
+            inner.append(chunk)
+            size += len(chunk)
+            if size > MOST_BYTES:
+                break
+        if not inner:
+            break
+        head, rest = b"".join(inner), chunks
+    if len(seen) > 1 and len(head) > MOST_BYTES:
+        for piece in _pieces(chain([head], rest), MOST_BYTES // 4):
+            yield piece.decode(errors="replace"), True
+    else:
+        yield head.decode(errors="replace"), False
 
 
 def _unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers right below ``layer``."""
     text = layer.text
     if "%" in text:
-        parts = [(*m.span(), readable(binascii.unhexlify(m[0].replace("%", "")))) for m in _PERCENT.finditer(text)]
+        parts = []
+        for m in _PERCENT.finditer(text):
+            for inner, piece in readable(binascii.unhexlify(m[0].replace("%", ""))):
+                if piece:
+                    yield layer.inner(*m.span(), inner, piece)
+                else:
+                    parts.append((*m.span(), inner))
         if parts:
             yield layer.replaced(parts)
     if "\\" in text:
@@ -122,28 +161,30 @@ def _unwrap(layer: Layer) -> Iterator[Layer]:
     for m in _BASE64.finditer(text):
         code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(code) % 4 != 1:
-            yield layer.inner(*m.span(), readable(base64.b64decode(code + "=" * (-len(code) % 4))))
+            for inner, piece in readable(base64.b64decode(code + "=" * (-len(code) % 4))):
+                yield layer.inner(*m.span(), inner, piece)
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], bool]:
     """The secrets that stand openly in ``text``, all secrets with those in its layers,
-    and whether a layer was too large to unwrap. Offsets are code points of ``text``."""
+    and whether a layer was so large that it was scanned in pieces. Offsets are code points of ``text``."""
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     base = sorted(find_secrets(text), key=order)
     found, oversized = set(base), False
-    work = [Layer(text, range(len(text)), range(1, len(text) + 1))] if text else []
+    # Each layer is done with before the next is unwrapped, so pieces don't pile up.
+    work = [_unwrap(Layer(text, range(len(text)), range(1, len(text) + 1)))] if text else []
     seen = set()
     while work:
-        layer = work.pop()
-        try:
-            for inner in _unwrap(layer):
-                place = (inner.text, inner.starts[0] if inner.text else 0)
-                if place not in seen:
-                    seen.add(place)
-                    found.update((k, inner.starts[a], inner.ends[b - 1]) for k, a, b in find_secrets(inner.text))
-                    work.append(inner)
-        except Oversized:
-            oversized = True
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        oversized |= inner.piece
+        place = (hashlib.sha256(inner.text.encode(errors="surrogatepass")).digest(), inner.starts[0] if inner.text else 0)
+        if place not in seen:
+            seen.add(place)
+            found.update((k, inner.starts[a], inner.ends[b - 1]) for k, a, b in find_secrets(inner.text))
+            work.append(_unwrap(inner))
     return base, sorted(found, key=order), oversized
 
 
@@ -154,7 +195,7 @@ _FOUND = pa.struct([("base", _SPANS), ("spans", _SPANS), ("oversized", pa.bool_(
 def scan_secrets(text: Column) -> Column:
     """A struct for each text: ``base``, the secrets that stand openly in it, ``spans``,
     these and all found in its layers, both with kind, start and end, and ``oversized``,
-    whether a compressed layer was too large to look into. Null counts as empty."""
+    whether a compressed layer was so large that it was scanned in pieces. Null counts as empty."""
 
     @F.arrow_udf(
         "struct<base:array<struct<kind:string,start:int,end:int>>,spans:array<struct<kind:string,start:int,end:int>>,oversized:boolean>"
