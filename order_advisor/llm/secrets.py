@@ -35,6 +35,11 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 over several lines, which may be indented.
+_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+#: How base64 of compressed data begins.
+_PACKED = ("H4sI", "Qlpo", "/Td6WF", "_Td6WF", "KLUv", "eAE", "eF4", "eJw", "eNo")
 _COMPRESSED = (
     (b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor),
     (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()), (b"\x78", zlib.decompressobj),
@@ -87,22 +92,31 @@ def _decoder(data: bytes, at: int = 0):
 
 
 def _decompressed(chunk: bytes, chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """What ``chunk`` and the ``chunks`` after it decompress to, as far as they are sound;
-    nothing if they aren't compressed."""
-    decoder, at = _decoder(chunk), 0
+    """What ``chunk`` and the ``chunks`` after it decompress to, stream by stream, and what
+    follows the last sound one as it is; nothing if they aren't compressed."""
+    decoder, at, begin, ended = _decoder(chunk), 0, 0, False
     while decoder and chunk:
         fed = chunk[at : at + FED]
         try:
             out = decoder.decompress(fed)
         except _BROKEN:
+            if ended:
+                yield chunk[begin:]
+                yield from chunks
             return
         if out:
             yield out
         at += len(fed)
         if decoder.eof:
-            return
-        if at >= len(chunk):
-            chunk, at = next(chunks, b""), 0
+            at -= len(decoder.unused_data)
+            if len(chunk) - at < 6:  # the next stream's first bytes may be in the next chunk
+                chunk, at = chunk[at:] + next(chunks, b""), 0
+            decoder, begin, ended = _decoder(chunk, at), at, True
+            if not decoder and at < len(chunk):
+                yield chunk[at:]
+                yield from chunks
+        elif at >= len(chunk):
+            chunk, at, begin = next(chunks, b""), 0, 0
 
 
 def _pieces(chunks: Iterator[bytes], size: int) -> Iterator[bytes]:
@@ -141,6 +155,29 @@ def readable(data: bytes) -> Iterator[tuple[str, bool]]:
         yield head.decode(errors="replace"), False
 
 
+def _decoded(code: str) -> Iterator[tuple[str, bool]]:
+    """What base64 without line breaks holds, as ``readable`` gives it."""
+    code = code.rstrip("=").replace("-", "+").replace("_", "/")
+    code = code[: len(code) - (len(code) % 4 == 1)]
+    return readable(base64.b64decode(code + "=" * (-len(code) % 4)))
+
+
+def _joined(text: str, start: int, end: int) -> Iterator[tuple[int, str]]:
+    """Base64 without its line breaks, from each line where it may begin.
+
+    Words in the lines before can look like base64 too. They shift what follows by up to
+    three characters, so the first line at each shift will do, and for compressed data,
+    which must be read from its first byte, each line that begins like it.
+    """
+    lines = [(m.start(), m[0]) for m in _LINE.finditer(text, start, end)]
+    whole, at, shifts = "".join(line for _, line in lines), 0, set()
+    for place, line in lines[:-1]:
+        if at % 4 not in shifts or line.startswith(_PACKED):
+            shifts.add(at % 4)
+            yield place, whole[at:]
+        at += len(line)
+
+
 def _unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers right below ``layer``."""
     text = layer.text
@@ -159,10 +196,12 @@ def _unwrap(layer: Layer) -> Iterator[Layer]:
         if parts := [(a, b, chr(c)) for a, b, c in parts if c < 0x110000 and not 0xD800 <= c < 0xE000]:
             yield layer.replaced(parts)
     for m in _BASE64.finditer(text):
-        code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(code) % 4 != 1:
-            for inner, piece in readable(base64.b64decode(code + "=" * (-len(code) % 4))):
-                yield layer.inner(*m.span(), inner, piece)
+        for inner, piece in _decoded(m[0]):
+            yield layer.inner(*m.span(), inner, piece)
+    for m in _WRAPPED.finditer(text):
+        for start, code in _joined(text, *m.span()):
+            for inner, piece in _decoded(code):
+                yield layer.inner(start, m.end(), inner, piece)
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], bool]:
