@@ -1,11 +1,12 @@
 """The operators applied to whole tables of a data folder, one function per result.
 
-``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``conversations`` as
-Parquet. Every function reads all rows and whole texts.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``pages``
+as Parquet. Every function reads all rows and whole texts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 import zlib
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_advisor.llm import chat, contamination, fingerprints, mixing, near_duplicates, quality, repeats, secrets, token_store, toxicity
+from order_advisor.llm import chat, contamination, fingerprints, mixing, near_duplicates, quality, repeats, secrets, token_store, toxicity, warc
 from order_advisor.sources.writers import stage_new, work_root
 
 #: A document is called toxic, or good, from this score on.
@@ -148,3 +149,13 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document earlier ones have already, and a digest of the rest."""
     kept = repeats.remove_repeats(read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def web_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back and list the captures."""
+    path = f"{work_root(spark)}/order_advisor/archives/{uuid.uuid4().hex}"
+    warc.write_archives(read(spark, data_dir, "pages"), path, dt.datetime.now(dt.UTC))
+    return warc.assemble_captures(warc.read_records(spark, path)).select(
+        warc.metadata_field("page-id").cast("bigint").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.kind").alias("record_type"), warc.metadata_field("first-page-id").cast("bigint").alias("refers_to"), "url",
+    )
