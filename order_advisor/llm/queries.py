@@ -155,7 +155,7 @@ def web_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to web archives, read them back and list the captures."""
     path = f"{work_root(spark)}/order_advisor/archives/{uuid.uuid4().hex}"
     warc.write_archives(read(spark, data_dir, "pages"), path, dt.datetime.now(dt.UTC))
-    return warc.assemble_captures(warc.read_records(spark, path)).select(
+    return warc.assemble_captures(warc.read_records(spark, path).drop("payload")).select(
         warc.metadata_field("page-id").cast("bigint").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.kind").alias("record_type"), warc.metadata_field("first-page-id").cast("bigint").alias("refers_to"), "url",
     )

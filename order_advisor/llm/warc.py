@@ -181,11 +181,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Records belong together when they name the same record in ``WARC-Concurrent-To``, or
     are that record. A capture can lack any of the three. Of several requests or responses
-    the one with the least identifier counts.
+    the one with the least identifier counts. Without the column ``payload`` in ``records``
+    the pages needn't be shuffled, and the response has none.
     """
     is_page = F.col("kind").isin("response", "revisit")
     of = lambda wanted, value: F.min_by(F.when(wanted, F.col(value)), F.when(wanted, F.col("record_id")))
-    parts = ["kind", "head", "payload", "payload_bytes", "payload_digest"]
+    parts = [name for name in ("kind", "head", "payload", "payload_bytes", "payload_digest") if name in records.columns]
     joined = (
         records.where(is_page | F.col("kind").isin("request", "metadata"))
         .groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
