@@ -13,16 +13,20 @@ the daily jobs fail on empty, tiny or stale feed files.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from order_advisor.config import PILOT_ROUTES, RuleSet, RunConfig
 from order_advisor.operators import model, prepare, reports, rules, selection, signals
 from order_advisor.plans.daily import DailyRun
 from order_advisor.sources import writers
 from order_advisor.sources.feeds import Feeds
+from order_advisor.sources.published import DatedTable
 from order_advisor.sources.readers import as_batch
 
 log = logging.getLogger("order_advisor")
@@ -58,6 +62,23 @@ def _model_run(spark: SparkSession, data_dir: str) -> DailyRun:
     return _staged(_run(spark, data_dir), "model")
 
 
+def _with_model(run: DailyRun) -> DailyRun:
+    """Give the run the model of its inputs.
+
+    It is fitted once and stored. Every later job with the same feed files, run date and
+    settings reads it.
+    """
+    day = run.config.run_date
+    inputs = run.feeds.state("sales_feed", "visit_plan", "product_master")
+    key = hashlib.sha256(f"{inputs or uuid.uuid4()}\n{run.config}".encode()).hexdigest()[:16]
+    table = _published(run, f"models/{key}")
+    stored = table.day(_parse_datatype_string(model.FACTORS_SCHEMA), day)
+    if stored is None:
+        stored = table.publish((run if run.stage_dir else _staged(run, "model")).factors, day)
+    run.use_model(stored)
+    return run
+
+
 def _rules_run(spark: SparkSession, data_dir: str) -> DailyRun:
     """A popularity-ranked run with staged due sales, for the rule and selection jobs."""
     return _staged(_popularity(spark, data_dir), "popularity")
@@ -92,9 +113,22 @@ def load_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freshness flags of the listed feed files; see ``require_fresh_inputs`` for the gate."""
-    run = _run(spark, data_dir)
-    return reports.audit_inputs(run.feeds["input_manifest"], run.config)
+    """Freshness flags of the listed feed files. Flagged files and an empty listing are
+    logged; with ``spark.orderAdvisor.strictInputs`` they fail the job."""
+    return _checked_inputs(_run(spark, data_dir))
+
+
+def _checked_inputs(run: DailyRun) -> DataFrame:
+    audit = reports.audit_inputs(run.feeds["input_manifest"], run.config)
+    flagged = audit.where(~F.col("ok")).select("key")
+    shown = [r["key"] for r in flagged.orderBy("key").limit(20).collect()]
+    if shown:
+        log.warning("%d input files flagged by the freshness check, first ones: %s", flagged.count(), shown)
+    elif audit.isEmpty():
+        log.warning("no input files are listed")
+    if run.feeds.spark.conf.get(STRICT_INPUTS_CONF, "false").lower() == "true":
+        require_fresh_inputs(audit)
+    return audit
 
 
 class StaleInputError(RuntimeError):
@@ -210,11 +244,18 @@ def _tag_groups(run: DailyRun) -> DataFrame:
 
 
 def _write_extracts(run: DailyRun) -> DataFrame:
-    """Write the due sales as one extract per model group, and read them back."""
-    path = f"{writers.run_folder(run.feeds.spark, run.feeds.root)}/extracts/{run.config.run_date.isoformat()}"
-    tagged = _tag_groups(run)
-    writers.write_by_group(tagged, path)
-    return run.feeds.spark.read.schema(tagged.schema).parquet(path)
+    """Write the due sales as one extract per model group, and read them back.
+
+    Rows are brought together by group first, large groups in several parts, so that not
+    every task writes a file for every group.
+    """
+    tagged = _tag_groups(run).hint("rebalance", "model_group")
+    return _published(run, "extracts").publish(tagged, run.config.run_date, ("model_group",))
+
+
+def _published(run: DailyRun, name: str, date_column: str = "run_date", fmt: str = "parquet") -> DatedTable:
+    """A table that the jobs over one feed folder publish, under one known name."""
+    return DatedTable(run.feeds.spark, f"{writers.run_folder(run.feeds.spark, run.feeds.root)}/{name}", date_column, fmt)
 
 
 def write_group_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,31 +265,25 @@ def write_group_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-WEIGHTS_SCHEMA = "business_subtype string, category string, volume decimal(28,4), position int, weight int"
+def _write_weights(run: DailyRun) -> DataFrame:
+    return _published(run, "weights", fmt="json").publish(run.weights, run.config.run_date)
 
 
 def category_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiered category weights per business sub-type, saved as JSON and read back."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    run = _run(spark, data_dir)
-    path = f"{writers.run_folder(spark, data_dir)}/weights/{run.config.run_date.isoformat()}"
-    writers.save_json(run.weights, path)
-    return writers.load_json(spark, path, _parse_datatype_string(WEIGHTS_SCHEMA))
+    return _write_weights(_run(spark, data_dir))
 
 
 def prepare_due_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The preparation job: stage the visit backup, the enriched due sales, one
+    """The preparation job: publish the visit backup, the enriched due sales, one
     extract per model group and the category weights; returns the due sales."""
     run = _run(spark, data_dir)
-    out = f"{writers.run_folder(spark, data_dir)}/prepare"
     day = run.config.run_date
-    visits = prepare.scope_visits(run.feeds["visit_plan"], run.config).withColumn("run_date", F.lit(day))
-    writers.write_dated(visits, f"{out}/visit_backup", "run_date")
-    due = writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}")
+    _published(run, "visit_backup").publish(prepare.scope_visits(run.feeds["visit_plan"], run.config), day)
+    due = _published(run, "due_sales").publish(run.due_sales, day)
     run.use_due_sales(due)
-    writers.write_by_group(_tag_groups(run), f"{out}/extracts/{day.isoformat()}")
-    writers.save_json(run.weights, f"{out}/weights/{day.isoformat()}")
+    _write_extracts(run)
+    _write_weights(run)
     return due
 
 
@@ -333,16 +368,19 @@ def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model job: per-group implicit ALS ranking of every SKU for each customer,
-    written as the candidates table (replacing the previous one)."""
-    run = _model_run(spark, data_dir)
-    path = f"{writers.run_folder(spark, data_dir)}/candidates/{run.config.run_date.isoformat()}"
-    return writers.stage_table(run.model_candidates, path)
+    written as the candidates table of the run date (replacing the previous one)."""
+    run = _with_model(_run(spark, data_dir))
+    return _published(run, "candidates").publish(run.model_candidates, run.config.run_date)
+
+
+def shortlist_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` SKUs that the model ranks first for each shop, as a rep's screen shows them."""
+    return model.rank_factors(_with_model(_run(spark, data_dir)).factors, top=n)
 
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and SKU factor vectors of each group's fit."""
-    run = _model_run(spark, data_dir)
-    return model.model_factors(run.ratings, run.config)
+    return model.model_factors(_with_model(_run(spark, data_dir)).factors)
 
 
 def als_raw_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,15 +452,11 @@ def cap_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules job over popularity candidates: the analytics table, written by order date."""
-    run = _rules_run(spark, data_dir)
-    path = f"{writers.run_folder(spark, data_dir)}/rules/analytics"
-    return _write_analytics(run, path)
+    return _write_analytics(_rules_run(spark, data_dir), "rules")
 
 
-def _write_analytics(run: DailyRun, path: str) -> DataFrame:
-    day = run.config.order_date
-    folder = writers.write_day(run.analytics, path, "order_date", day)
-    return run.feeds.spark.read.schema(run.analytics.schema).parquet(folder)
+def _write_analytics(run: DailyRun, job: str) -> DataFrame:
+    return _published(run, f"{job}/analytics", "order_date").publish(run.analytics, run.config.order_date)
 
 
 # ---------------------------------------------------------------- daily job
@@ -442,26 +476,20 @@ def _daily(spark: SparkSession, data_dir: str, rule_set: RuleSet, variant: str)
     day = run.config.run_date
     out = f"{writers.run_folder(spark, data_dir)}/{variant}"
     orders = spark.conf.get(ORDERS_DIR_CONF, None) or f"{out}/orders"
-    published = writers.published_before(spark, orders, run.config.order_date)
+    published = writers.published_before(spark, orders, run.config.order_date, run.config.history_publications)
     if published is not None:
         run = DailyRun(run.feeds, run.config, rule_set, run.feeds["order_history"].unionByName(published))
-    audit = reports.audit_inputs(run.feeds["input_manifest"], run.config)
-    if spark.conf.get(STRICT_INPUTS_CONF, "false").lower() == "true":
-        require_fresh_inputs(audit)
-    elif audit.isEmpty():
-        log.warning("no input files are listed")
-    flagged = audit.where(~F.col("ok")).select("key")
-    shown = [r["key"] for r in flagged.orderBy("key").limit(20).collect()]
-    if shown:
-        log.warning("%d input files flagged by the freshness check, first ones: %s", flagged.count(), shown)
+    _checked_inputs(run)
     due = writers.stage_table(run.due_sales, f"{out}/due_sales/{day.isoformat()}")
     run.use_due_sales(due, f"{out}/shared/{day.isoformat()}")
     if rule_set.write_steps:
-        writers.save_json(run.weights, f"{out}/weights/{day.isoformat()}")
+        _write_weights(run)
     if rule_set.write_steps or rule_set.ranking != "popularity":
+        if rule_set.ranking == "als":
+            _with_model(run)
         ranked = {"als": "model_candidates", "als_raw": "raw_candidates", "popularity": "popularity"}[rule_set.ranking]
-        run.use_candidates(writers.stage_table(getattr(run, ranked), f"{out}/candidates/{day.isoformat()}"))
-    analytics = _write_analytics(run, f"{out}/analytics")
+        run.use_candidates(_published(run, f"{variant}/candidates").publish(getattr(run, ranked), day))
+    analytics = _write_analytics(run, variant)
     lines_df = writers.publish_order_file(
         selection.order_lines(analytics, run.config), orders, run.config.order_date, run.feeds["order_history"]
     )
@@ -500,7 +528,7 @@ def publish_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export tomorrow's order file from the analytics table; returns the whole order folder."""
     run = _rules_run(spark, data_dir)
     out = f"{writers.run_folder(spark, data_dir)}/publish"
-    analytics = _write_analytics(run, f"{out}/analytics")
+    analytics = _write_analytics(run, "publish")
     lines = writers.publish_order_file(
         selection.order_lines(analytics, run.config), f"{out}/orders", run.config.order_date, run.feeds["order_history"]
     )
@@ -552,7 +580,7 @@ def model_vs_popularity_overlap(spark: SparkSession, data_dir: str) -> DataFrame
     for the small shared tables, since the candidates before the repurchase rule
     differ between them.
     """
-    als = _staged(_run(spark, data_dir, RuleSet.production("als")), "overlap")
+    als = _with_model(_staged(_run(spark, data_dir, RuleSet.production("als")), "overlap"))
     day = als.config.run_date.isoformat()
     folder = f"{writers.run_folder(spark, data_dir)}/overlap/{day}"
     staged = writers.stage_table(als.model_candidates, f"{folder}/candidates")
@@ -602,7 +630,8 @@ def backtest_ranking(spark: SparkSession, data_dir: str, days: int = 14) -> Data
     )
     groups = past.profile.select("customer_id", "route").join(past.groups.select("route", "model_group"), "route")
     return reports.ranking_hits(
-        since.select("customer_id", "sku").distinct(), groups.select("customer_id", "model_group"), past.model_candidates, past.popularity
+        since.select("customer_id", "sku").distinct(), groups.select("customer_id", "model_group"),
+        model.rank_factors(past.factors, top=reports.TOP), past.popularity,
     )
 
 

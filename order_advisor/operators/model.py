@@ -176,45 +176,71 @@ def index_ids(ratings: DataFrame, buckets: int = 64) -> DataFrame:
 
 # ---------------------------------------------------------------- implicit ALS
 
+#: Purchases whose products are held at once.
+_AT_ONCE = 1 << 15
+#: SKUs that the search for the best ones looks at together.
+_SKUS_AT_ONCE = 64
+
+
 def _products(factors: np.ndarray) -> np.ndarray:
     """The outer product of each row with itself, flattened."""
     return (factors[:, :, None] * factors[:, None, :]).reshape(len(factors), -1)
 
 
-def _solve(gram: np.ndarray, weighted: np.ndarray, targets: np.ndarray, seen: np.ndarray, reg: float) -> np.ndarray:
-    """Least-squares factors of each row: ``gram`` covers all pairs with weight 1,
-    ``weighted`` adds the extra weight of the row's ``seen`` observed pairs."""
-    k = targets.shape[1]
-    a = gram.reshape(k, k) + weighted.reshape(-1, k, k) + (reg * np.maximum(seen, 1))[:, None, None] * np.eye(k)
+def _sum_purchases(keys: np.ndarray, count: int, weights: np.ndarray, factors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """What the normal equations of each key (0 to ``count``) need from its purchases.
+
+    ``others`` names the row of ``factors`` on the other side of each purchase. Columns are
+    the weighted products, the weighted factors and the number of purchases.
+    """
+    k, order = factors.shape[1], np.argsort(keys, kind="stable")
+    out = np.zeros((count, k * k + k + 1))
+    for part in (order[i : i + _AT_ONCE] for i in range(0, len(order), _AT_ONCE)):
+        weight, factor = weights[part, None], factors[others[part]]
+        rows = np.hstack([weight * _products(factor), (weight + 1) * factor, np.ones((len(part), 1))])
+        starts = np.flatnonzero(np.append(True, keys[part][1:] != keys[part][:-1]))
+        out[keys[part][starts]] += np.add.reduceat(rows, starts, axis=0)
+    return out
+
+
+def _solve(gram: np.ndarray, sums: np.ndarray, reg: float) -> np.ndarray:
+    """Least-squares factors from ``_sum_purchases``; ``gram`` covers all pairs with weight 1."""
+    k = len(gram)
+    weighted, targets, seen = sums[:, : k * k], sums[:, k * k : -1], sums[:, -1]
+    a = gram + weighted.reshape(-1, k, k) + (reg * np.maximum(seen, 1))[:, None, None] * np.eye(k)
     return np.linalg.solve(a, targets[:, :, None])[:, :, 0]
 
 
-def _solve_customers(ratings: pd.DataFrame, items: pd.DataFrame, alpha: float, reg: float):
-    """One slice's customers, the group's SKUs in order, their factors and the weights
-    (``alpha * rating``, 0 where nothing was bought)."""
-    items = items.sort_values("sku")
-    skus, factors = items["sku"].to_numpy(), np.stack(items["factors"].to_numpy())
-    customers, row = np.unique(ratings["customer_id"].to_numpy(dtype=object).astype(str), return_inverse=True)
-    weights = np.zeros((len(customers), len(skus)))
-    weights[row, np.searchsorted(skus, ratings["sku"].to_numpy())] = alpha * np.abs(ratings["rating"].to_numpy(dtype=float))
-    seen, products = weights > 0, _products(factors)
-    users = _solve(products.sum(axis=0), weights @ products, (weights + seen) @ factors, seen.sum(axis=1), reg)
-    return customers, users, skus, factors, weights
+class _Slice:
+    """One slice's purchases, and the group's SKUs in order with their factors."""
 
+    def __init__(self, ratings: pd.DataFrame, items: pd.DataFrame, alpha: float, reg: float):
+        items = items.sort_values("sku")
+        self.skus, self.factors = items["sku"].to_numpy(), np.stack(items["factors"].to_numpy())
+        self.customers, self.row = np.unique(ratings["customer_id"].to_numpy(dtype=object).astype(str), return_inverse=True)
+        self.column = np.searchsorted(self.skus, ratings["sku"].to_numpy())
+        self.weights = alpha * np.abs(ratings["rating"].to_numpy(dtype=float))
+        sums = _sum_purchases(self.row, len(self.customers), self.weights, self.factors, self.column)
+        self.users = _solve(self.factors.T @ self.factors, sums, reg)
 
-def _per_slice(ratings: DataFrame, slices: DataFrame, items: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to each slice's ratings and the SKU factors of its group."""
+
+def _per_slice(customers: DataFrame, slices: DataFrame, items: DataFrame, function, schema: str) -> DataFrame:
+    """Apply ``function`` to each slice's customers and the SKU factors of its group."""
     keys = ["model_group", "slice"]
     items = items.join(slices, "model_group")
-    items = items.toDF(*items.columns)  # columns apart from those of the ratings they come from
-    return ratings.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(function, schema)
+    items = items.toDF(*items.columns)  # columns apart from those of the customers they come from
+    return customers.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(function, schema)
 
 
-def _fit(ratings: DataFrame, config: RunConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The ratings by slice, the slices of each group, and the fitted factors of its SKUs.
+def fit_factors(ratings: DataFrame, config: RunConfig) -> DataFrame:
+    """Fit implicit ALS to each model group: ``model_group``, ``kind`` (``customer`` or
+    ``sku``), ``id``, ``slice`` and ``factors``.
 
-    The sliced ratings are checkpointed in the layout that every step reads them in. The
-    first factors come from the SKU and the seed, so they are the same for any slicing.
+    ``ratings`` has one row per (model_group, customer_id, sku) with a positive rating. Work
+    and memory grow with the purchases, not with the pairs that were never bought. The
+    sliced ratings are checkpointed in the layout that every step reads them in, and the SKU
+    factors after each step, which cuts the plan. The first factors come from the SKU and
+    the seed, so they are the same for any slicing.
     """
     from order_advisor.sources.writers import checkpoint
 
@@ -234,23 +260,28 @@ def _fit(ratings: DataFrame, config: RunConfig) -> tuple[DataFrame, DataFrame, D
     sums = [f"s{i}" for i in range(k * k + k + 1)]
 
     def add_up(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        _, users, skus, _, weights = _solve_customers(ratings, items, alpha, reg)
-        seen, products = weights > 0, _products(users)
-        rows = np.hstack([weights.T @ products, (weights + seen).T @ users, seen.sum(axis=0)[:, None]])
-        bought = seen.any(axis=0)
+        part = _Slice(ratings, items, alpha, reg)
+        bought, column = np.unique(part.column, return_inverse=True)
+        rows = _sum_purchases(column, len(bought), part.weights, part.users, part.row)
         # The row without a SKU holds the products of all customers.
-        every = np.append(products.sum(axis=0), np.zeros(k + 1))
-        out = pd.DataFrame(np.vstack([rows[bought], every]), columns=sums)
-        out.insert(0, "sku", pd.array([*skus[bought].tolist(), None], dtype="Int32"))
+        every = np.append((part.users.T @ part.users).ravel(), np.zeros(k + 1))
+        out = pd.DataFrame(np.vstack([rows, every]), columns=sums)
+        out.insert(0, "sku", pd.array([*part.skus[bought].tolist(), None], dtype="Int32"))
         out.insert(0, "model_group", ratings["model_group"].iloc[0])
         return out
 
     def solve_skus(pdf: pd.DataFrame) -> pd.DataFrame:
         every = pdf["sku"].isna()
-        gram, rows = pdf.loc[every, sums].to_numpy()[0, : k * k], pdf.loc[~every, sums].to_numpy()
-        factors = _solve(gram, rows[:, : k * k], rows[:, k * k : -1], rows[:, -1], reg)
+        gram, rows = pdf.loc[every, sums].to_numpy()[0, : k * k].reshape(k, k), pdf.loc[~every, sums].to_numpy()
+        return pd.DataFrame({
+            "model_group": pdf["model_group"].iloc[0], "sku": pdf.loc[~every, "sku"].astype("int32"), "factors": list(_solve(gram, rows, reg)),
+        })
+
+    def solve_customers(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        part = _Slice(ratings, items, alpha, reg)
         return pd.DataFrame({
-            "model_group": pdf["model_group"].iloc[0], "sku": pdf.loc[~every, "sku"].astype("int32"), "factors": list(factors),
+            "model_group": ratings["model_group"].iloc[0], "kind": "customer", "id": part.customers,
+            "slice": ratings["slice"].iloc[0], "factors": list(part.users),
         })
 
     items = sliced.select("model_group", "sku").distinct().withColumn(
@@ -258,10 +289,74 @@ def _fit(ratings: DataFrame, config: RunConfig) -> tuple[DataFrame, DataFrame, D
     )
     schema = "model_group string, sku int, " + ", ".join(f"{name} double" for name in sums)
     for _ in range(config.als_iterations):
-        parts_of_skus = _per_slice(sliced, slices, items, add_up, schema)
-        totals = parts_of_skus.groupBy("model_group", "sku").agg(*[F.sum(name).alias(name) for name in sums])
-        items = totals.groupBy("model_group").applyInPandas(solve_skus, "model_group string, sku int, factors array<double>")
-    return sliced, slices, items
+        totals = _per_slice(sliced, slices, items, add_up, schema).groupBy("model_group", "sku").agg(*[F.sum(name).alias(name) for name in sums])
+        items = checkpoint(totals.groupBy("model_group").applyInPandas(solve_skus, "model_group string, sku int, factors array<double>"))
+    customers = _per_slice(sliced, slices, items, solve_customers, FACTORS_SCHEMA)
+    return customers.unionByName(items.select(
+        "model_group", F.lit("sku").alias("kind"), F.col("sku").cast("string").alias("id"), F.lit(0).alias("slice"), "factors"
+    ))
+
+
+FACTORS_SCHEMA = "model_group string, kind string, id string, slice int, factors array<double>"
+
+
+def _best(users: np.ndarray, skus: np.ndarray, factors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places (in ``skus``, which is sorted) of each customer's ``n`` best SKUs, and their scores.
+
+    A score is at most the length of the customer's factors times that of the SKU's. So SKUs
+    are tried from the longest factors to the shortest, and a customer is done when the next
+    length can't bring a SKU among the best any more.
+    """
+    length, n = np.linalg.norm(factors, axis=1), min(n, len(skus))
+    order, reach = np.argsort(-length, kind="stable"), np.linalg.norm(users, axis=1)
+    place, score = np.full((len(users), n), len(skus)), np.full((len(users), n), -np.inf)
+    open_rows = np.arange(len(users))
+    for start in range(0, len(order), _SKUS_AT_ONCE):
+        tried = order[start : start + _SKUS_AT_ONCE]
+        open_rows = open_rows[reach[open_rows] * length[tried[0]] >= score[open_rows, -1] - 1e-8]
+        if not len(open_rows):
+            break
+        scores = np.hstack([score[open_rows], np.round(users[open_rows] @ factors[tried].T, 9)])
+        places = np.hstack([place[open_rows], np.broadcast_to(tried, (len(open_rows), len(tried)))])
+        kept = np.lexsort((places, -scores), axis=1)[:, :n]
+        place[open_rows], score[open_rows] = np.take_along_axis(places, kept, 1), np.take_along_axis(scores, kept, 1)
+    return place, score
+
+
+def rank_factors(factors: DataFrame, top: int | None = None, bought: DataFrame | None = None) -> DataFrame:
+    """Rank the SKUs of each customer's group by a fitted model (``fit_factors``), from 1.
+
+    Scores count as equal up to nine decimals, so the order in which sums were added up
+    doesn't show; equal ones go by SKU. With ``top``, only each customer's best are returned,
+    and most SKUs needn't be scored. SKUs in ``bought`` (customer_id, sku) are left out.
+    """
+    customers = factors.where("kind = 'customer'").select("model_group", "slice", F.col("id").alias("customer_id"), "factors")
+    unbought_only = bought is not None
+    if unbought_only:  # at most the catalog for each customer
+        known = bought.groupBy("customer_id").agg(F.collect_set("sku").alias("bought"))
+        customers = customers.join(known, "customer_id", "left")
+    items = factors.where("kind = 'sku'").select("model_group", F.col("id").cast("int").alias("sku"), "factors")
+
+    def rank(customers: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        items = items.sort_values("sku")
+        skus, factors, users = items["sku"].to_numpy(), np.stack(items["factors"].to_numpy()), np.stack(customers["factors"].to_numpy())
+        if top is not None and not unbought_only:
+            place, score = _best(users, skus, factors, top)
+        else:
+            score = np.round(users @ factors.T, 9)
+            if unbought_only:
+                for row, known in enumerate(customers["bought"]):
+                    score[row, np.isin(skus, known if known is not None else [])] = -np.inf
+            place = np.argsort(-score, axis=1, kind="stable")[:, :top]
+            score = np.take_along_axis(score, place, 1)
+        row, rank = np.nonzero(np.isfinite(score))
+        return pd.DataFrame({
+            "model_group": customers["model_group"].iloc[0], "customer_id": customers["customer_id"].to_numpy()[row],
+            "sku": skus[place[row, rank]].astype("int32"), "model_rank": (rank + 1).astype("int32"),
+        })
+
+    slices = customers.select("model_group", "slice").distinct()
+    return _per_slice(customers, slices, items, rank, "model_group string, customer_id string, sku int, model_rank int")
 
 
 def dedupe_candidates(cands: DataFrame) -> DataFrame:
@@ -278,50 +373,14 @@ def union_groups(parts: list[DataFrame]) -> DataFrame:
 
 
 def rank_candidates(ratings: DataFrame, config: RunConfig, unbought_only: bool = False) -> DataFrame:
-    """Per model group, fit implicit ALS on ``rating`` and rank every SKU of the group for
-    each customer (only never-bought SKUs with ``unbought_only``), from 1, ties by SKU.
+    """Fit a model to ``ratings`` and rank every SKU of the group for each customer, or only
+    never-bought ones."""
+    return rank_factors(fit_factors(ratings, config), bought=ratings if unbought_only else None)
 
-    ``ratings`` has one row per (model_group, customer_id, sku) with a positive rating.
-    Scores count as equal up to nine decimals, so the order in which sums were added up
-    doesn't show.
-    """
-    alpha, reg = config.als_alpha, config.als_reg
-
-    def rank(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        customers, users, skus, factors, weights = _solve_customers(ratings, items, alpha, reg)
-        wanted = weights == 0 if unbought_only else np.ones(weights.shape, dtype=bool)
-        scores = np.where(wanted, np.round(users @ factors.T, 9), -np.inf)
-        order = np.argsort(-scores, axis=1, kind="stable")
-        ranks = np.argsort(order, axis=1) + 1
-        row, column = np.nonzero(wanted)
-        return pd.DataFrame({
-            "model_group": ratings["model_group"].iloc[0], "customer_id": customers[row],
-            "sku": skus[column].astype("int32"), "model_rank": ranks[row, column].astype("int32"),
-        })
 
-    return _per_slice(*_fit(ratings, config), rank, "model_group string, customer_id string, sku int, model_rank int")
-
-
-def model_factors(ratings: DataFrame, config: RunConfig) -> DataFrame:
-    """Customer and SKU factors of each group's fit; their products give the order of
-    ``rank_candidates``."""
-    alpha, reg = config.als_alpha, config.als_reg
-    sliced, slices, items = _fit(ratings, config)
-
-    def factors_of(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        customers, users, skus, factors, _ = _solve_customers(ratings, items, alpha, reg)
-        found = [("customer", customers.tolist(), users)]
-        if items["with_skus"].iloc[0]:
-            found.append(("sku", [str(sku) for sku in skus.tolist()], factors))
-        return pd.concat(
-            pd.DataFrame({"model_group": ratings["model_group"].iloc[0], "kind": kind, "id": ids, "factors": list(rows.astype("float32"))})
-            for kind, ids, rows in found
-        )
-
-    # One slice of each group reports the SKUs.
-    first = Window.partitionBy("model_group").orderBy("slice")
-    slices = slices.withColumn("with_skus", F.row_number().over(first) == 1)
-    return _per_slice(sliced, slices, items, factors_of, "model_group string, kind string, id string, factors array<float>")
+def model_factors(factors: DataFrame) -> DataFrame:
+    """Customer and SKU factors of a fitted model; their products give its ranking."""
+    return factors.select("model_group", "kind", "id", F.col("factors").cast("array<float>").alias("factors"))
 
 
 def raw_frequency_ratings(freq: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from order_advisor.config import RunConfig
 
 
+#: SKUs of a ranking that count when later purchases are compared with it.
+TOP = 5
+
+
 def _combination(recs: DataFrame, value: str) -> DataFrame:
     """Per customer, the ``value`` column in rank order joined by ``-`` (at most five parts)."""
     parts = F.array_sort(F.collect_list(F.struct(F.col("rank"), F.col(value).cast("string").alias("v"))))
@@ -155,41 +159,32 @@ def duplicate_audit(lines: DataFrame) -> DataFrame:
     ).withColumn("duplicated", F.col("lines") > F.col("distinct_skus"))
 
 
-def stage_counts(stage_order: int, stage: str, df: DataFrame) -> DataFrame:
-    """Rows, customers, SKUs and SKUs per customer of one stage of the rules."""
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("sku").alias("skus"),
-    ).select(
-        F.lit(stage_order).alias("stage_order"), F.lit(stage).alias("stage"), "rows", "customers", "skus",
-        F.when(F.col("customers") > 0, F.col("rows") / F.col("customers")).alias("skus_per_customer"),
-    )
-
-
-def rule_funnel(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Counts after each named stage, in order."""
-    out = None
-    for n, (name, df) in enumerate(stages, start=1):
-        part = stage_counts(n, name, df)
-        out = part if out is None else out.unionByName(part)
-    return out
+def rule_funnel(decided: DataFrame, stages: list[str]) -> DataFrame:
+    """Rows, customers, SKUs and SKUs per customer that are left after each stage.
 
+    ``decided`` has each candidate once with ``passed``, the number of ``stages`` that it
+    passed. One grouping, by customer and by SKU, gives the counts of all stages.
+    """
+    reached = range(len(stages) + 1)
+    each = decided.groupingSets([["customer_id"], ["sku"]], "customer_id", "sku").agg(
+        (F.grouping("customer_id") == 0).alias("is_customer"), F.max("passed").alias("furthest"),
+        *(F.count_if(F.col("passed") >= n).alias(f"rows_{n}") for n in reached),
+    )
+    left = lambda n: F.struct(
+        F.lit(n + 1).alias("stage_order"), F.lit(["candidates", *stages][n]).alias("stage"),
+        F.coalesce(F.sum(F.when(F.col("is_customer"), F.col(f"rows_{n}"))), F.lit(0)).alias("rows"),
+        F.count_if(F.col("is_customer") & (F.col("furthest") >= n)).alias("customers"),
+        F.count_if(~F.col("is_customer") & (F.col("furthest") >= n)).alias("skus"),
+    )
+    return each.agg(F.array(*map(left, reached)).alias("stages")).select(F.inline("stages")).withColumn(
+        "skus_per_customer", F.when(F.col("customers") > 0, F.col("rows") / F.col("customers"))
+    )
 
-def pair_outcomes(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """For each pair of the first stage, the first later stage that lacks it, or
-    ``suggested`` for pairs that the last one still has.
 
-    Each stage holds a part of the one before, so the last stage of a pair tells its
-    outcome, and one grouping finds it for all.
-    """
-    pair = ["customer_id", "sku"]
-    held = stages[0][1].select(*pair, "route", "model_rank", F.lit(0).alias("stage"))
-    for n, (_, df) in enumerate(stages[1:], start=1):
-        held = held.unionByName(df.select(*pair, F.lit(n).alias("stage")), allowMissingColumns=True)
-    outcomes = F.array(*[F.lit(name) for name, _ in stages[1:]], F.lit("suggested"))
-    last = held.groupBy(*pair).agg(F.max("route").alias("route"), F.max("model_rank").alias("model_rank"), F.max("stage").alias("stage"))
-    return last.select("customer_id", "route", "sku", "model_rank", F.get(outcomes, F.col("stage")).alias("outcome"))
+def pair_outcomes(decided: DataFrame, stages: list[str]) -> DataFrame:
+    """For each candidate, the first of the ``stages`` that it didn't pass, or ``suggested``."""
+    outcome = F.get(F.array(*map(F.lit, [*stages, "suggested"])), F.col("passed"))
+    return decided.select("customer_id", "route", "sku", "model_rank", outcome.alias("outcome"))
 
 
 def suggestion_uptake(history: DataFrame, sales: DataFrame, shops: DataFrame, config: RunConfig, days: int = 14) -> DataFrame:
@@ -216,7 +211,7 @@ def suggestion_uptake(history: DataFrame, sales: DataFrame, shops: DataFrame, co
     )
 
 
-def ranking_hits(bought: DataFrame, customers: DataFrame, model: DataFrame, popularity: DataFrame, top: int = 5) -> DataFrame:
+def ranking_hits(bought: DataFrame, customers: DataFrame, model: DataFrame, popularity: DataFrame, top: int = TOP) -> DataFrame:
     """Per model group, how many later purchases two rankings had among each shop's ``top``.
 
     ``bought`` holds distinct (customer_id, sku) pairs; those of shops that ``customers``

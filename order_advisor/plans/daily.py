@@ -11,7 +11,6 @@ their plans (and Spark reuses identical exchanges).
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -34,8 +33,8 @@ ANALYTICS_COLUMNS = [
     "module", "customer_code", "visit_days", "cadence", "last_visit", "description",
 ]
 
-#: Keeps some of the rows it is given.
-Rule = Callable[[DataFrame], DataFrame]
+#: The rules in the order that reports show them.
+RULE_ORDER = ("route_recent", "authorized", "in_stock", "allowlist", "denylist", "history", "repurchase")
 
 CANDIDATE_COLUMNS = ["customer_id", "route", "sku", "model_rank"]
 
@@ -212,10 +211,19 @@ class DailyRun:
     def ratings(self) -> DataFrame:
         return model.frequency_ratings(self.frequency, self.clusters)
 
+    @cached_property
+    def factors(self) -> DataFrame:
+        """The fitted model that rankings and reports share."""
+        return model.fit_factors(self.ratings, self.config)
+
+    def use_model(self, factors: DataFrame) -> None:
+        """Continue from a model that was fitted before."""
+        self.__dict__["factors"] = factors
+
     @cached_property
     def model_candidates(self) -> DataFrame:
         """ALS ranking of every SKU of the group for each customer."""
-        return model.rank_candidates(self.ratings, self.config)
+        return model.rank_factors(self.factors)
 
     @cached_property
     def raw_candidates(self) -> DataFrame:
@@ -249,37 +257,52 @@ class DailyRun:
         return self.candidates.join(self.customers, "customer_id")
 
     @cached_property
-    def sku_rules(self) -> dict[str, Rule]:
+    def sku_rules(self) -> dict[str, rules.Rule]:
         """The rules that look only at the route and the SKU."""
-        recent = signals.recent_route_skus(self.route_sku, self.config, self.rules.route_recent_days)
-        steps: dict[str, Rule] = {"route_recent": lambda df: rules.filter_route_recent(df, recent)}
+        steps = {"route_recent": rules.route_recent(signals.recent_route_skus(self.route_sku, self.config, self.rules.route_recent_days))}
         if self.rules.use_allowlist:
-            steps["allowlist"] = lambda df: rules.filter_allowlist(df, self.feeds["sku_allowlist"])
+            steps["allowlist"] = rules.allowlist(self.feeds["sku_allowlist"])
         if self.rules.use_denylist:
-            deny = rules.default_denylist(self.feeds["product_master"], self.config)
-            steps["denylist"] = lambda df: rules.filter_denylist(df, deny)
+            steps["denylist"] = rules.denylist(rules.default_denylist(self.feeds["product_master"], self.config))
         return steps
 
     @cached_property
-    def customer_rules(self) -> dict[str, Rule]:
+    def customer_rules(self) -> dict[str, rules.Rule]:
         """The rules that look at the customer too, but for recent purchases."""
-        steps: dict[str, Rule] = {"authorized": lambda df: rules.filter_authorized(df, self.feeds["assortment"])}
+        steps = {"authorized": rules.authorized(self.feeds["assortment"])}
         if self.rules.use_stock_rule:
-            steps["in_stock"] = lambda df: rules.filter_in_stock(df, self.cover)
-        steps["history"] = lambda df: rules.suppress_recent_recs(df, self.history)
-        return steps
+            steps["in_stock"] = rules.in_stock(self.cover)
+        return steps | {"history": rules.not_in(self.history)}
 
     @cached_property
-    def stages(self) -> list[tuple[str, DataFrame]]:
-        """Candidates after each rule, in the order reports show them. Each stage is
-        shared, so the next one continues from it."""
-        steps = self.sku_rules | self.customer_rules
-        out = [("candidates", self._shared(self.keyed_candidates, "all_candidates"))]
-        for name in ("route_recent", "authorized", "in_stock", "allowlist", "denylist", "history"):
-            if name in steps:
-                out.append((name, self._shared(steps[name](out[-1][1]), f"after_{name}")))
-        bought = signals.recent_purchases(self.customer_sku, self.config)
-        return [*out, ("repurchase", rules.suppress_recent_purchases(out[-1][1], bought))]
+    def stage_names(self) -> list[str]:
+        """The rules in use and the steps of the selection, in order."""
+        used = {*self.sku_rules, *self.customer_rules, "repurchase"}
+        return [*(name for name in RULE_ORDER if name in used), "best_per_category", "order_lines"]
+
+    def _paired(self, change: str) -> DataFrame:
+        """All candidates after the rules on SKUs were applied (``apply``) or marked (``mark``).
+
+        A popularity ranking meets these rules before its SKUs are paired with customers.
+        """
+        popular = self.rules.ranking == "popularity" and not self._ranked
+        df = model.popular_skus(self.route_sku) if popular else self.keyed_candidates
+        for name, rule in self.sku_rules.items():
+            df = rule.apply(df) if change == "apply" else rule.mark(df, name)
+        if popular:
+            shops = self.profile.select("customer_id", "route", "company", "branch", "customer_code")
+            df = model.pair_customers(df, shops, self.config.popularity_slice_customers)
+        return df
+
+    @cached_property
+    def marks(self) -> DataFrame:
+        """Every candidate once, with ``passed``: the number of rules that it passes before the
+        first one that it fails. Null when it passes all."""
+        df, bought = self._paired("mark"), signals.recent_purchases(self.customer_sku, self.config)
+        for name, rule in (self.customer_rules | {"repurchase": rules.not_in(bought)}).items():
+            df = rule.mark(df, name)
+        first = F.coalesce(*(F.when(F.col(name), F.lit(n)) for n, name in enumerate(self.stage_names[:-2])))
+        return self._shared(df.select(*CANDIDATE_COLUMNS, first.alias("passed")), "rule_marks")
 
     @cached_property
     def before_repurchase(self) -> DataFrame:
@@ -288,20 +311,9 @@ class DailyRun:
         Each rule only removes rows, so their order is free: a popularity ranking drops
         SKUs of a route before they are paired with its customers.
         """
-        if self.rules.ranking == "popularity" and not self._ranked:
-            skus = model.popular_skus(self.route_sku)
-            for rule in self.sku_rules.values():
-                skus = rule(skus)
-            df = model.pair_customers(
-                skus, self.profile.select("customer_id", "route", "company", "branch", "customer_code"),
-                self.config.popularity_slice_customers,
-            )
-        else:
-            df = self.keyed_candidates
-            for rule in self.sku_rules.values():
-                df = rule(df)
+        df = self._paired("apply")
         for rule in self.customer_rules.values():
-            df = rule(df)
+            df = rule.apply(df)
         return df
 
     @cached_property
@@ -366,20 +378,29 @@ class DailyRun:
     # ------------------------------------------------------------ reports
 
     @cached_property
-    def all_stages(self) -> list[tuple[str, DataFrame]]:
-        """What is left after each rule and each step of the selection, in order."""
-        stages = list(self.stages)
-        self.__dict__["before_repurchase"] = dict(stages)["history"]
-        return [*stages, ("best_per_category", self.best), ("order_lines", self.analytics)]
+    def decided(self) -> DataFrame:
+        """Every candidate with the number of ``stage_names`` that it passed."""
+        eligible, n_rules = self.marks.where("passed is null").drop("passed"), len(self.stage_names) - 2
+        ranked = selection.attach_trend(selection.attach_category(eligible, self.categories), self.trend)
+        best = self._shared(selection.best_per_category(ranked), "best")
+        top = selection.top_categories(selection.attach_weight(best, self.profile, self.weights, self.config), self.config)
+        chosen = selection.cap_by_segment(top, self.segments, self.config).select("customer_id", "sku", F.lit(1).alias("chosen"))
+        steps = best.select("customer_id", "sku").join(chosen, ["customer_id", "sku"], "left").select(
+            "customer_id", "sku", (F.coalesce("chosen", F.lit(0)) + 1).alias("steps")
+        )
+        selected = eligible.join(steps, ["customer_id", "sku"], "left").select(
+            *CANDIDATE_COLUMNS, (F.coalesce("steps", F.lit(0)) + n_rules).alias("passed")
+        )
+        return self.marks.where("passed is not null").unionByName(selected)
 
     @cached_property
     def funnel(self) -> DataFrame:
-        return reports.rule_funnel(self.all_stages)
+        return reports.rule_funnel(self.decided, self.stage_names)
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """Every due shop with the SKUs of its route, and what became of each."""
         without_sales = self.due.join(self.profile.select("customer_id"), "customer_id", "left_anti")
-        return reports.pair_outcomes(self.all_stages).unionByName(
+        return reports.pair_outcomes(self.decided, self.stage_names).unionByName(
             without_sales.select("customer_id", "route", F.lit("no_sales").alias("outcome")), allowMissingColumns=True
         )

@@ -53,6 +53,7 @@ class Feeds:
         self.root = root.rstrip("/")
         self.sep = sep
         self._tables: dict[str, DataFrame] = {}
+        self._replaced: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -72,19 +73,49 @@ class Feeds:
     def with_table(self, name: str, table: DataFrame) -> "Feeds":
         """The same feeds with another table in place of ``name``."""
         other = Feeds(self.spark, self.root, self.sep)
-        other._tables = self._tables | {name: table}
+        other._tables, other._replaced = self._tables | {name: table}, self._replaced | {name}
         return other
 
     def run_date(self) -> dt.date:
-        """The run date: set in the session as ``spark.orderAdvisor.runDate``, or else
-        the newest batch date of the sales feed."""
+        """The run date: set in the session as ``spark.orderAdvisor.runDate``, or else the
+        newest batch date of the sales feed, or else, in a folder without that feed, the
+        newest UTC date of a file in the input manifest.
+
+        In Parquet the batch date comes from the statistics in the files' footers, so no row
+        is read for it.
+        """
         conf = self.spark.conf.get(RUN_DATE_CONF, None)
         if conf:
             return dt.date.fromisoformat(conf)
-        row = self["sales_feed"].agg(F.max(parse_yyyymmdd(F.col("fecha_proceso"))).alias("d")).first()
-        if row is None or row["d"] is None:
-            raise ValueError(f"no batch date in {self.path('sales_feed')}; set {RUN_DATE_CONF}")
-        return row["d"]
+        if "sales_feed" in self._replaced or _exists(self.spark, f"{self.root}/sales_feed.csv"):
+            found = self["sales_feed"].agg(F.max("fecha_proceso"))
+        elif _exists(self.spark, self.path("sales_feed")):
+            footers = self.spark.newSession()
+            footers.conf.set("spark.sql.sources.useV1SourceList", "")
+            footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+            found = footers.read.parquet(self.path("sales_feed")).agg(F.max("fecha_proceso"))
+        else:
+            utc = F.to_utc_timestamp("LastModified", F.current_timezone())
+            found = self["input_manifest"].agg(F.date_format(F.max(utc), "yyyyMMdd").cast("int"))
+        newest = found.first()[0]
+        day = self.spark.range(1).select(parse_yyyymmdd(F.lit(newest).cast("int"))).first()[0]
+        if day is None:
+            raise ValueError(f"no batch date in {self.root}; set {RUN_DATE_CONF}")
+        return day
+
+    def state(self, *names: str) -> str | None:
+        """What tells one delivery of these feeds from another: path, size, number of files and
+        time of change. None when one of them isn't read from its own file."""
+        if any(name in self._replaced for name in names):
+            return None
+        parts = []
+        for name in names:
+            path = self.path(name) if _exists(self.spark, self.path(name)) else f"{self.root}/{name}.csv"
+            hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            held = fs.getContentSummary(hpath)
+            parts.append(f"{path} {held.getLength()} {held.getFileCount()} {fs.getFileStatus(hpath).getModificationTime()}")
+        return "\n".join(parts)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

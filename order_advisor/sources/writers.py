@@ -1,7 +1,7 @@
-"""Writing staged tables and the run's outputs.
+"""Writing staged tables and the run's order lines.
 
-A rerun of a date replaces that date's published files and nothing else, also when it has
-no rows. Intermediate stages get a new folder for each call and replace nothing.
+Intermediate stages get a new folder for each call and replace nothing. What a run publishes
+is a ``DatedTable``, where a rerun replaces its date and nothing else.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from order_advisor import schemas
+from order_advisor.sources.published import DatedTable
 from order_advisor.sources.readers import order_file_date, order_file_name
 
 _LOCAL_WORK: dict[int, str] = {}
@@ -80,65 +81,6 @@ def stage_new(df: DataFrame, label: str) -> DataFrame:
     return stage_table(df, f"{work_root(df.sparkSession)}/order_advisor/staged/{label}")
 
 
-def write_dated(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -> None:
-    """Write rows partitioned by ``date_col``, replacing only the dates present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy(date_col)
-        .format(fmt)
-        .save(path)
-    )
-
-
-def write_day(df: DataFrame, path: str, date_col: str, day: dt.date, fmt: str = "parquet") -> str:
-    """Replace the partition of ``day`` with the rows of ``df``, also when it has none,
-    and return the partition's folder."""
-    folder = f"{path}/{date_col}={day.isoformat()}"
-    df.drop(date_col).write.mode("overwrite").option("header", True).format(fmt).save(folder)
-    return folder
-
-
-def write_by_group(df: DataFrame, path: str, group_col: str = "model_group") -> None:
-    """One folder per group (``<group_col>=<value>``); a rerun replaces them all.
-
-    Rows are brought together by group first, large groups in several parts, so that not
-    every task writes a file for every group.
-    """
-    df.hint("rebalance", group_col).write.mode("overwrite").partitionBy(group_col).parquet(path)
-
-
-def save_json(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").json(path)
-
-
-def load_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path + "/_SUCCESS")
-    return fs.exists(hpath)
-
-
-def _start_table(earlier: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Fill a new table with the dates before its first publication, and mark it complete.
-
-    The mark is set apart, since a write that replaces only its own dates sets none. A
-    start that failed is done again and leaves other dates alone.
-    """
-    write_dated(earlier, path, "Fecha", fmt)
-    fs, mark = _fs(earlier.sparkSession, path + "/_SUCCESS")
-    fs.create(mark, True).close()
-
-
 ORDER_COLUMNS = [f.name for f in schemas.ORDER_LINE.fields]
 
 
@@ -149,11 +91,15 @@ def as_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def published_before(spark: SparkSession, folder: str, order_date: dt.date) -> DataFrame | None:
-    """Lines that earlier runs published into an order folder, as history; none for a new folder."""
-    if not _is_complete(spark, f"{folder}/by_date"):
-        return None
-    return as_history(read_order_folder(spark, f"{folder}/by_date").where(F.col("Fecha") < F.lit(order_date)))
+def _orders(spark: SparkSession, folder: str) -> DatedTable:
+    return DatedTable(spark, f"{folder}/by_date", "Fecha", "csv")
+
+
+def published_before(spark: SparkSession, folder: str, order_date: dt.date, publications: int) -> DataFrame | None:
+    """The latest ``publications`` dates that earlier runs published into an order folder, as
+    history; none for a new folder. Other dates aren't read."""
+    table = _orders(spark, folder)
+    return None if table.is_new() else as_history(table.read(schemas.ORDER_LINE, table.latest(publications, order_date)))
 
 
 def publish_order_file(
@@ -161,53 +107,39 @@ def publish_order_file(
 ) -> DataFrame:
     """Publish the order lines of ``order_date`` and return the whole order folder.
 
-    The folder holds one CSV partition per date (``Fecha=<date>``). Only the
-    partition of ``order_date`` is replaced; earlier dates are untouched. When the
-    folder is new and ``history`` (the order-history feed) is given, the folder
-    starts from the earlier dates of that history. The lines of the date are also
-    written next to it under the name that the downstream system reads,
-    ``D_base_pedidos_<date>.csv``: a folder with as many parts as tasks wrote it.
+    The folder holds a table by date, of which only ``order_date`` is replaced. When it is new
+    and ``history`` (the order-history feed) is given, it starts from the earlier dates of
+    that history. The lines of the date are then copied to the name that the downstream
+    system reads, ``D_base_pedidos_<date>.csv``: a folder with as many parts as tasks wrote
+    it, complete when it holds ``_SUCCESS``.
     """
-    spark = lines.sparkSession
-    dated = f"{folder}/by_date"
-    if history is not None and not _is_complete(spark, dated):
-        earlier = history.select(
-            *ORDER_COLUMNS[:-1], order_file_date(F.col("source_file")).alias("Fecha")
-        ).where(F.col("Fecha") != F.lit(order_date))
-        _start_table(earlier, dated, fmt="csv")
-    write_day(lines.select(*ORDER_COLUMNS), dated, "Fecha", order_date, fmt="csv")
-    named = lines.select(*ORDER_COLUMNS).write.mode("overwrite").option("header", True)
+    table = _orders(lines.sparkSession, folder)
+    if history is not None and table.is_new():
+        table.start(_before(history, ORDER_COLUMNS[:-1], order_date))
+    published = table.publish(lines.select(*ORDER_COLUMNS), order_date)
+    named = published.withColumn("Fecha", F.lit(order_date)).write.mode("overwrite").option("header", True)
     named.csv(f"{folder}/{order_file_name(order_date)}")
-    return read_order_folder(spark, dated)
+    return table.read(schemas.ORDER_LINE)
 
 
-def read_order_folder(spark: SparkSession, dated: str) -> DataFrame:
-    """All published order lines of a date-partitioned order folder."""
-    schema = T.StructType([f for f in schemas.ORDER_LINE.fields if f.name != "Fecha"])
-    df = spark.read.schema(schema.add("Fecha", T.DateType())).option("header", True).csv(dated)
-    return df.select(*ORDER_COLUMNS)
+def _before(history: DataFrame, columns: list[str], order_date: dt.date) -> DataFrame:
+    """The history feed without the lines of ``order_date``, dated by its file names."""
+    return history.select(*columns, order_file_date(F.col("source_file")).alias("Fecha")).where(F.col("Fecha") != F.lit(order_date))
 
 
 HISTORY_COLUMNS = [f.name for f in schemas.ORDER_HISTORY.fields]
 
 
 def merge_order_history(history: DataFrame, lines: DataFrame, path: str, order_date: dt.date) -> DataFrame:
-    """Upsert the lines of ``order_date`` into a date-partitioned history table.
+    """Upsert the lines of ``order_date`` into a history table by date.
 
-    Every other date is kept; the partition of ``order_date`` is replaced in one
-    dynamic-overwrite commit, so running the merge twice, or again after a failed
-    run, gives the same table. The table starts from ``history`` when new.
+    Every other date is kept, and ``order_date`` is replaced in one step, so running the
+    merge twice, or again after a failed run, gives the same table. The table starts from
+    ``history`` when new.
     """
-    spark = lines.sparkSession
-    if not _is_complete(spark, path):
-        earlier = history.select(
-            *HISTORY_COLUMNS[:-2], order_file_date(F.col("source_file")).alias("Fecha")
-        ).where(F.col("Fecha") != F.lit(order_date))
-        _start_table(earlier, path)
+    table = DatedTable(lines.sparkSession, path, "Fecha")
+    if table.is_new():
+        table.start(_before(history, HISTORY_COLUMNS[:-2], order_date))
     schema = history.select(*HISTORY_COLUMNS[:-2]).schema
-    write_day(lines.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)), path, "Fecha", order_date)
-    table = spark.read.schema(schema.add("Fecha", T.DateType())).parquet(path)
-    return table.select(
-        *HISTORY_COLUMNS[:-2], F.col("Fecha").cast("date").alias("Fecha"),
-        order_file_name(F.col("Fecha").cast("date")).alias("source_file"),
-    )
+    table.publish(lines.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)), order_date)
+    return table.read(schema.add("Fecha", T.DateType())).withColumn("source_file", order_file_name(F.col("Fecha")))

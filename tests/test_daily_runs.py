@@ -10,6 +10,7 @@ from order_advisor import jobs
 from order_advisor.config import CAP_BY_SEGMENT, RuleSet
 from order_advisor.sources import writers
 from order_advisor.sources.feeds import RUN_DATE_CONF, Feeds
+from order_advisor.sources.published import DatedTable
 from order_advisor.streaming.replay import order_days
 from tests.rows import feeds_dir
 
@@ -68,9 +69,10 @@ def test_a_strict_run_fails_on_flagged_files(spark, feeds, setting):
 
 def test_three_step_run_writes_weights_and_candidates(spark, feeds):
     assert not jobs.suggest_orders_three_step_rules(spark, feeds).isEmpty()
-    out = f"{writers.run_folder(spark, feeds)}/three_step"
-    assert spark.read.json(f"{out}/weights/2026-02-24").count() > 0
-    assert spark.read.option("recursiveFileLookup", True).parquet(f"{out}/candidates/2026-02-24").count() > 0
+    out, day = writers.run_folder(spark, feeds), dt.date(2026, 2, 24)
+    assert DatedTable(spark, f"{out}/weights", fmt="json").versions()[day]
+    candidates = DatedTable(spark, f"{out}/three_step/candidates").versions()[day]
+    assert spark.read.parquet(candidates).count() > 0
 
 
 def test_raw_frequency_run_suggests_unbought_skus_within_the_cap(spark, feeds):

@@ -55,7 +55,7 @@ def test_slices_do_not_change_the_ranking(run):
 @pytest.mark.parametrize("slice_customers", [3, 1_000])
 def test_factors_cover_every_key_and_reproduce_the_ranking(run, slice_customers):
     config = dataclasses.replace(run.config, model_slice_customers=slice_customers)
-    factors = model.model_factors(run.ratings, config).collect()
+    factors = model.model_factors(model.fit_factors(run.ratings, config)).collect()
     keys = [(r["model_group"], r["kind"], r["id"]) for r in factors]
     assert sorted(keys) == sorted((r["model_group"], r["kind"], r["id"]) for r in model.index_ids(run.ratings).collect())
     vec = dict(zip(keys, (np.array(r["factors"], dtype=float) for r in factors)))
@@ -67,6 +67,35 @@ def test_factors_cover_every_key_and_reproduce_the_ranking(run, slice_customers)
         assert all(a >= b - 1e-4 for a, b in zip(scores, scores[1:]))
 
 
+@pytest.mark.parametrize("n", [1, 5, 1000])
+def test_the_short_ranking_is_the_start_of_the_full_one(run, n):
+    factors = run.factors
+    full = {tuple(r) for r in model.rank_factors(factors).collect() if r["model_rank"] <= n}
+    assert {tuple(r) for r in model.rank_factors(factors, top=n).collect()} == full
+
+
+def test_short_rankings_of_many_skus(monkeypatch):
+    monkeypatch.setattr(model, "_SKUS_AT_ONCE", 3)
+    random = np.random.default_rng(4)
+    users, factors = random.standard_normal((50, 4)), random.standard_normal((200, 4)) * random.exponential(size=(200, 1))
+    factors[100:120], users[0], factors[7] = factors[3], 0, 0  # equal scores go by SKU
+    place, score = model._best(users, np.arange(200), factors, 6)
+    full = np.round(users @ factors.T, 9)
+    assert (place == np.argsort(-full, axis=1, kind="stable")[:, :6]).all() and (score == -np.sort(-full, axis=1)[:, :6]).all()
+
+
+def test_normal_equations_equal_the_dense_ones():
+    # Made-up purchases of 7 shops among 9 SKUs; two shops and one SKU have none.
+    random = np.random.default_rng(5)
+    weights, factors = random.integers(0, 3, (7, 9)) * 1.0, random.standard_normal((9, 3))
+    weights[2], weights[6], weights[:, 4] = 0, 0, 0
+    row, column = np.nonzero(weights)
+    found = model._solve(factors.T @ factors, model._sum_purchases(row, 7, weights[row, column], factors, column), 0.1)
+    for user, w in zip(found, weights):
+        a = factors.T @ np.diag(1 + w) @ factors + 0.1 * max((w > 0).sum(), 1) * np.eye(3)
+        assert user == pytest.approx(np.linalg.solve(a, factors.T @ ((1 + w) * (w > 0))))
+
+
 def test_union_keeps_one_row_per_pair(spark):
     a = spark.createDataFrame([("g", "c", 1, 2), ("g", "c", 2, 1)], "model_group string, customer_id string, sku int, model_rank int")
     b = spark.createDataFrame([("g", "c", 1, 1)], "model_group string, customer_id string, sku int, model_rank int")
@@ -132,6 +161,15 @@ def test_daily_job_with_model_keeps_the_rule_outcome(spark, data_root):
     assert (by_model["Cajas"] == 1).all() and (by_model["Unidades"] == 0).all()
 
 
+def test_jobs_share_the_fitted_model(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    ranked = jobs.generate_candidates(spark, data_dir)
+    monkeypatch.setattr(model, "fit_factors", None)  # a second fit would fail
+    assert jobs.als_factors(spark, data_dir).where("kind = 'customer'").count() == ranked.select("customer_id").distinct().count()
+    short = {tuple(r) for r in jobs.shortlist_products(spark, data_dir, 3).collect()}
+    assert short == {tuple(r) for r in ranked.where("model_rank <= 3").select("model_group", "customer_id", "sku", "model_rank").collect()}
+
+
 def test_ratings_input_has_one_group_per_customer(run):
     per_customer = run.frequency.groupBy("customer_id").agg(F.count_distinct("model_group").alias("g"))
     assert per_customer.where(F.col("g") > 1).count() == 0

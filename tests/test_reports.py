@@ -79,11 +79,16 @@ def test_visit_patterns_add_up_to_the_visited_shops(spark, data_root):
     assert sum(r.customers for r in jobs.route_visit_patterns(spark, f"{data_root}/odd").collect()) == visited
 
 
-def test_outcome_is_the_first_stage_without_the_pair(spark):
-    rows = [("a", 1, 10, 1), ("a", 1, 11, 2), ("b", 1, 10, 1)]
-    stages = [("candidates", rows), ("recent", rows[:2]), ("history", rows[:1])]
-    got = reports.pair_outcomes([(name, candidates(spark, held)) for name, held in stages]).collect()
+def test_outcomes_and_funnel_come_from_the_stages_passed(spark):
+    rows = [("a", 1, 10, 1, 2), ("a", 1, 11, 2, 1), ("b", 1, 10, 1, 0)]
+    decided = spark.createDataFrame(rows, "customer_id string, route int, sku int, model_rank int, passed int")
+    got = reports.pair_outcomes(decided, ["recent", "history"]).collect()
     assert sorted(tuple(r) for r in got) == [("a", 1, 10, 1, "suggested"), ("a", 1, 11, 2, "history"), ("b", 1, 10, 1, "recent")]
+    assert sorted(tuple(r) for r in reports.rule_funnel(decided, ["recent", "history"]).collect()) == [
+        (1, "candidates", 3, 2, 2, 1.5), (2, "recent", 2, 1, 2, 2.0), (3, "history", 1, 1, 1, 1.0)
+    ]
+    none = reports.rule_funnel(decided.limit(0), ["recent"]).collect()
+    assert [tuple(r) for r in none] == [(1, "candidates", 0, 0, 0, None), (2, "recent", 0, 0, 0, None)]
 
 
 def test_uptake_counts_purchases_from_the_order_date_to_two_weeks_after(spark):

@@ -56,21 +56,10 @@ def test_merge_history_is_idempotent(spark, scratch):
     ]
 
 
-def test_group_extracts_are_replaced_on_rerun(spark, scratch):
-    df = spark.createDataFrame([("a", 1), ("b", 2)], "model_group string, v int")
-    writers.write_by_group(df, f"{scratch}/x")
-    writers.write_by_group(df.where(F.col("model_group") == "a"), f"{scratch}/x")
-    back = spark.read.parquet(f"{scratch}/x")
-    assert [tuple(r) for r in back.collect()] == [(1, "a")]
-
-
-def test_weights_json_round_trip(spark, data_root, scratch):
-    run = DailyRun.open(spark, os.path.join(data_root, "sf0.001"), RuleSet.production("popularity"))
-    writers.save_json(run.weights, f"{scratch}/w")
-    from pyspark.sql.types import _parse_datatype_string
-
-    back = writers.load_json(spark, f"{scratch}/w", _parse_datatype_string(jobs.WEIGHTS_SCHEMA))
-    assert diff(spark_rows(run.weights), spark_rows(back)) is None
+def test_weights_json_round_trip(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    run = DailyRun.open(spark, folder, RuleSet.production("popularity"))
+    assert diff(spark_rows(run.weights), spark_rows(jobs.category_weights(spark, folder))) is None
 
 
 def test_csv_feed_reads_with_declared_schema(spark, scratch):
@@ -93,6 +82,15 @@ def test_feeds_prefer_parquet_and_fall_back_to_csv(spark, data_root, scratch):
     assert feeds.run_date() == dt.date(2026, 2, 24)
 
 
+def test_run_date_needs_no_sales_feed(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("visit_plan", "input_manifest", "product_master", "order_history", "customer_segments"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), f"{scratch}/{name}.parquet")
+    for job in (jobs.read_visit_plan, jobs.latest_visit, jobs.due_customers, jobs.scope_visits, jobs.map_segment, jobs.attach_segments,
+                jobs.read_active_products, jobs.load_order_history, jobs.audit_input_files):
+        assert diff(spark_rows(job(spark, scratch)), spark_rows(job(spark, src))) is None
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -130,6 +128,18 @@ def test_freshness_gate_fails_on_flagged_files(spark, data_root):
     jobs.require_fresh_inputs(audit.where(F.col("ok")))
 
 
+def test_the_audit_logs_flagged_files_and_fails_when_strict(spark, data_root, caplog):
+    folder = os.path.join(data_root, "sf0.001")
+    flagged = jobs.audit_input_files(spark, folder).where(~F.col("ok")).count()
+    assert flagged and f"{flagged} input files flagged" in caplog.text
+    spark.conf.set(jobs.STRICT_INPUTS_CONF, "true")
+    try:
+        with pytest.raises(jobs.StaleInputError):
+            jobs.audit_input_files(spark, folder)
+    finally:
+        spark.conf.unset(jobs.STRICT_INPUTS_CONF)
+
+
 def test_replay_suppresses_earlier_days(spark, data_root):
     lines = jobs.replay_order_days(spark, os.path.join(data_root, "sf0.001")).toPandas()
     assert not lines.duplicated(["Fecha", "Cliente", "Producto"]).any()
