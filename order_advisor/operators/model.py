@@ -239,25 +239,23 @@ def fit_factors(ratings: DataFrame, config: RunConfig) -> DataFrame:
     ``ratings`` has one row per (model_group, customer_id, sku) with a positive rating. Work
     and memory grow with the purchases, not with the pairs that were never bought. The
     sliced ratings are checkpointed in the layout that every step reads them in, and the SKU
-    factors after each step, which cuts the plan. The first factors come from the SKU and
+    factors are staged after each step, which cuts the plan. The first factors come from the SKU and
     the seed, so they are the same for any slicing.
     """
-    from order_advisor.sources.writers import checkpoint
+    from order_advisor.sources.writers import checkpoint, stage_new
 
-    ratings = checkpoint(ratings.select("model_group", "customer_id", "sku", "rating"))
+    ratings = stage_new(ratings.select("model_group", "customer_id", "sku", "rating"), "ratings")
     counts = ratings.groupBy("model_group").agg(
-        F.ceil(F.count_distinct("customer_id") / F.lit(config.model_slice_customers)).alias("slices")
+        F.ceil(F.count_distinct("customer_id") / F.lit(config.model_slice_customers)).cast("int").alias("slices")
     )
     parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = checkpoint(
         ratings.join(counts, "model_group")
-        .withColumn("slice", F.pmod(F.xxhash64("customer_id"), F.col("slices")).cast("int")).drop("slices")
+        .withColumn("slice", F.pmod(F.xxhash64("customer_id"), F.col("slices")).cast("int"))
         .repartition(parts, "model_group", "slice")
     )
-    slices = checkpoint(sliced.select("model_group", "slice").distinct())
-
+    slices = stage_new(sliced.select("model_group", "slice").distinct(), "slices")
     k, alpha, reg = config.als_rank, config.als_alpha, config.als_reg
-    sums = [f"s{i}" for i in range(k * k + k + 1)]
 
     def add_up(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         part = _Slice(ratings, items, alpha, reg)
@@ -265,16 +263,26 @@ def fit_factors(ratings: DataFrame, config: RunConfig) -> DataFrame:
         rows = _sum_purchases(column, len(bought), part.weights, part.users, part.row)
         # The row without a SKU holds the products of all customers.
         every = np.append((part.users.T @ part.users).ravel(), np.zeros(k + 1))
-        out = pd.DataFrame(np.vstack([rows, every]), columns=sums)
-        out.insert(0, "sku", pd.array([*part.skus[bought].tolist(), None], dtype="Int32"))
-        out.insert(0, "model_group", ratings["model_group"].iloc[0])
-        return out
+        skus = part.skus[bought].tolist()
+        # As many buckets as slices, so each gets about as many rows as a slice makes.
+        buckets = [*(sku % ratings["slices"].iloc[0] for sku in skus), -1]
+        return pd.DataFrame({
+            "model_group": ratings["model_group"].iloc[0], "bucket": buckets, "sku": pd.array([*skus, None], dtype="Int32"), "sums": [*rows, every],
+        })
+
+    def sum_slices(pdf: pd.DataFrame) -> pd.DataFrame:
+        skus, row = np.unique(pdf["sku"].fillna(-1).to_numpy(dtype=np.int64), return_inverse=True)
+        sums = np.zeros((len(skus), k * k + k + 1))
+        np.add.at(sums, row, np.stack(pdf["sums"].to_numpy()))
+        found = pd.array([None if pdf["bucket"].iloc[0] < 0 else sku for sku in skus.tolist()], dtype="Int32")
+        return pd.DataFrame({"model_group": pdf["model_group"].iloc[0], "sku": found, "sums": list(sums)})
 
     def solve_skus(pdf: pd.DataFrame) -> pd.DataFrame:
-        every = pdf["sku"].isna()
-        gram, rows = pdf.loc[every, sums].to_numpy()[0, : k * k].reshape(k, k), pdf.loc[~every, sums].to_numpy()
+        every = pdf["sku"].isna().to_numpy()
+        sums = np.stack(pdf["sums"].to_numpy())
         return pd.DataFrame({
-            "model_group": pdf["model_group"].iloc[0], "sku": pdf.loc[~every, "sku"].astype("int32"), "factors": list(_solve(gram, rows, reg)),
+            "model_group": pdf["model_group"].iloc[0], "sku": pdf.loc[~every, "sku"].astype("int32"),
+            "factors": list(_solve(sums[every][0, : k * k].reshape(k, k), sums[~every], reg)),
         })
 
     def solve_customers(ratings: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
@@ -287,10 +295,10 @@ def fit_factors(ratings: DataFrame, config: RunConfig) -> DataFrame:
     items = sliced.select("model_group", "sku").distinct().withColumn(
         "factors", F.array(*[F.xxhash64("sku", F.lit(config.seed), F.lit(i)) / F.lit(2.0**63) for i in range(k)])
     )
-    schema = "model_group string, sku int, " + ", ".join(f"{name} double" for name in sums)
+    schema = "model_group string, sku int, sums array<double>"
     for _ in range(config.als_iterations):
-        totals = _per_slice(sliced, slices, items, add_up, schema).groupBy("model_group", "sku").agg(*[F.sum(name).alias(name) for name in sums])
-        items = checkpoint(totals.groupBy("model_group").applyInPandas(solve_skus, "model_group string, sku int, factors array<double>"))
+        found = _per_slice(sliced, slices, items, add_up, f"{schema}, bucket int").groupBy("model_group", "bucket").applyInPandas(sum_slices, schema)
+        items = stage_new(found.groupBy("model_group").applyInPandas(solve_skus, "model_group string, sku int, factors array<double>"), "sku-factors")
     customers = _per_slice(sliced, slices, items, solve_customers, FACTORS_SCHEMA)
     return customers.unionByName(items.select(
         "model_group", F.lit("sku").alias("kind"), F.col("sku").cast("string").alias("id"), F.lit(0).alias("slice"), "factors"
