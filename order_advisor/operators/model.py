@@ -84,35 +84,30 @@ def purchase_frequency(due: DataFrame, groups: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- clustering
 
-def _kmeans_1d(values: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Weighted one-dimensional k-means (k-means++ start, Lloyd steps to convergence).
+def cluster_maxima(values: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The largest value of each of ``k`` clusters, ascending: the best k-means in one dimension.
 
-    Returns the largest value of each non-empty cluster, ascending. ``values`` are
-    the distinct observations, sorted; ``weights`` their counts.
+    ``values`` are the distinct observations, sorted; ``weights`` their counts. The clusters of
+    the least squared error are intervals, so the best split of the first values into one
+    cluster more follows from the best splits into one less.
     """
-    if len(values) <= k:
+    n = len(values)
+    if n <= k:
         return values.copy()
-    rng = np.random.default_rng(seed)
-    x = values.astype(float)
-    w = weights.astype(float)
-    centers = [x[rng.choice(len(x), p=w / w.sum())]]
+    total, first, second = (np.append(0, np.cumsum(weights * values.astype(float) ** power)) for power in range(3))
+    begin, end = np.arange(n)[:, None], np.arange(1, n + 1)[None, :]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        error = second[end] - second[begin] - (first[end] - first[begin]) ** 2 / (total[end] - total[begin])
+    error[begin >= end] = np.inf
+    best, starts = error[0], []
     for _ in range(1, k):
-        d2 = np.min((x[:, None] - np.array(centers)[None, :]) ** 2, axis=1)
-        p = w * d2
-        if p.sum() <= 0:
-            break
-        centers.append(x[rng.choice(len(x), p=p / p.sum())])
-    c = np.sort(np.array(centers))
-    assign = None
-    while True:  # every step lowers the distances, so this settles
-        new_assign = np.argmin(np.abs(x[:, None] - c[None, :]), axis=1)
-        if assign is not None and np.array_equal(new_assign, assign):
-            break
-        assign = new_assign
-        used = np.unique(assign)
-        c = np.array([np.average(x[assign == j], weights=w[assign == j]) for j in used])
-    assign = np.argmin(np.abs(x[:, None] - c[None, :]), axis=1)
-    return np.array(sorted(values[assign == j].max() for j in np.unique(assign)))
+        split = np.append(np.inf, best[:-1])[:, None] + error
+        starts.append(split.argmin(axis=0))
+        best = split.min(axis=0)
+    last = [n - 1]
+    for start in reversed(starts):
+        last.append(start[last[-1]] - 1)
+    return values[last[::-1]]
 
 
 CLUSTERS_SCHEMA = T.StructType([
@@ -122,18 +117,18 @@ CLUSTERS_SCHEMA = T.StructType([
 
 
 def frequency_clusters(freq: DataFrame, config: RunConfig) -> DataFrame:
-    """Per model group, 1-D k-means of the purchase frequencies; each cluster's maximum.
+    """Per model group, the best 1-D k-means of the purchase frequencies; each cluster's maximum.
 
     The points are aggregated to a histogram (group, frequency, count) in Spark
     first, so each group's fit sees at most one row per distinct frequency - bounded
     by the number of sale dates, however many customers the group has.
     """
     hist = freq.groupBy("model_group", "frequency").agg(F.count(F.lit(1)).alias("points"))
-    k, seed = config.kmeans_k, config.seed
+    k = config.kmeans_k
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("frequency")
-        maxima = _kmeans_1d(pdf["frequency"].to_numpy(), pdf["points"].to_numpy(), k, seed)
+        maxima = cluster_maxima(pdf["frequency"].to_numpy(), pdf["points"].to_numpy(), k)
         return pd.DataFrame({"model_group": [pdf["model_group"].iloc[0]], "maxima": [[int(m) for m in maxima]]})
 
     return hist.groupBy("model_group").applyInPandas(fit, CLUSTERS_SCHEMA)

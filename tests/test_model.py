@@ -2,6 +2,7 @@
 
 import dataclasses
 import os
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -115,13 +116,20 @@ def test_cluster_laws(run):
         assert maxima[-1] == max(values)
 
 
-def test_kmeans_clusters_are_intervals():
-    rng = np.random.default_rng(3)
-    values = np.unique(rng.integers(1, 200, size=80))
-    weights = rng.integers(1, 50, size=len(values))
-    maxima = model._kmeans_1d(values, weights, 5, 42)
-    assert len(maxima) == 5 and maxima[-1] == values.max()
-    assert all(m in values for m in maxima)
+@pytest.mark.parametrize("seed", range(8))
+def test_no_other_split_has_a_smaller_error(seed):
+    rng = np.random.default_rng(seed)
+    values = np.unique(rng.integers(1, 40, size=12))
+    weights, k = rng.integers(1, 50, size=len(values)), 2 + seed % 4
+
+    def error(ends):
+        parts = np.split(np.arange(len(values)), np.array(ends) + 1)
+        return sum(np.cov(values[p], fweights=weights[p], ddof=0) * weights[p].sum() for p in parts if len(p))
+
+    least = min(error(ends) for ends in combinations(range(len(values) - 1), k - 1))
+    maxima = model.cluster_maxima(values, weights, k)
+    assert len(maxima) == k and maxima[-1] == values[-1]
+    assert error(np.searchsorted(values, maxima[:-1])) == pytest.approx(least)
 
 
 def test_ratings_never_fall_as_frequency_rises(run):
