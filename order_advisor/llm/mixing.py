@@ -121,11 +121,12 @@ def _cell_copies(cells: DataFrame, targets: DataFrame, tilts: DataFrame, most: i
 def plan_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
     """How often to take each document.
 
-    ``docs`` has ``row`` (a unique key that stays the same when read again), ``source``
-    and ``size`` in words. Returns these with ``source_size`` and ``target`` (words that
-    the source has and shall give) and ``copies``, from 0 to ``most``. The same rows give
-    the same copies. Null is a source of its own, and documents without words are taken
-    once, since they don't count.
+    ``docs`` has ``row`` (a unique key that stays the same when read again), ``key`` (a hash of
+    the document), ``source`` and ``size`` in words. Returns these but ``key``, with
+    ``source_size`` and ``target`` (words that the source has and shall give) and ``copies``,
+    from 0 to ``most``. The key decides which documents of one source and size are taken, so
+    the same documents give the same copies, however they are stored. Null is a source of
+    its own, and documents without words are taken once, since they don't count.
     """
     cells = stage_new(docs.groupBy("source", "size").agg(F.count("*").alias("n")), "sizes")
     targets = stage_new(source_targets(cells, weights, most), "targets")
@@ -133,14 +134,14 @@ def plan_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
     # Number the documents of each source and size: first within slices, so that no task
     # gets all documents of a common size, then add the documents of the slices before.
     slice_key = ["source", "size", "slice"]
-    sliced = docs.select("row", "source", "size", F.pmod(F.xxhash64("row"), F.lit(SLICES)).alias("slice"))
+    sliced = docs.select("row", "key", "source", "size", F.pmod("key", F.lit(SLICES)).alias("slice"))
     slices = sliced.groupBy(*slice_key).agg(F.count("*").alias("held"))
     earlier = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0))).alias("b")
     slices = slices.join(copies.alias("c"), F.col("b.source").eqNullSafe(F.col("c.source")) & (F.col("b.size") == F.col("c.size")), "left")
     slices = slices.join(targets.alias("g"), F.col("b.source").eqNullSafe(F.col("g.source"))).select(
         "b.source", "b.size", "slice", "before", "n", "copies", "words", "target").alias("p")
-    numbered = sliced.withColumn("number", F.row_number().over(Window.partitionBy(*slice_key).orderBy("row"))).alias("d")
+    numbered = sliced.withColumn("number", F.row_number().over(Window.partitionBy(*slice_key).orderBy("key", "row"))).alias("d")
     place = F.col("before") + F.col("number")
     own = F.floor(place * F.col("copies") / F.col("n")) - F.floor((place - 1) * F.col("copies") / F.col("n"))
     return numbered.join(

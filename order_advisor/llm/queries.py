@@ -69,7 +69,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the sources by weight."""
     docs = read(spark, data_dir, "documents").select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size")
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("key"), "doc_id", "source",
+        mixing.word_count(F.col("text")).alias("size"),
     )
     docs = stage_new(docs, "document-sizes")
     return docs.select("row", "doc_id").join(mixing.plan_copies(docs), "row").select(

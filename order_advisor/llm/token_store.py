@@ -11,6 +11,7 @@ the chunk's index: where it starts and the ids and lengths of its documents.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 BLOCK = 1 << 16
 #: A chunk ends with the document that brings it to this many ids.
 CHUNK = 4 * BLOCK
-#: Words whose ids a task keeps at hand.
-CACHED_WORDS = 1_000_000
+#: Words whose ids a worker process keeps at hand. They take about 90 MB.
+CACHED_WORDS = 250_000
+#: Bytes of a text that are split into words at once.
+PIECE = 1 << 20
 
 
 class WordEncoder:
@@ -49,17 +52,30 @@ class WordEncoder:
         """The ids as little-endian unsigned 32-bit integers."""
         if any(token in raw for token in self.special):
             return self.whole(raw.decode())
-        words = raw.lower().replace(b"\n", b" ").split(b" ")
-        if len(self.known) > CACHED_WORDS:
-            self.known = {b"": b""}
+        found, at = [], 0
+        while at < len(raw):
+            end = raw.find(b" ", at + PIECE) if len(raw) - at > PIECE else -1
+            end = len(raw) if end < 0 else end
+            found.append(self._words(raw[at:end].lower().replace(b"\n", b" ").split(b" ")))
+            at = end + 1
+        return b"".join(found)
+
+    def _words(self, words: list[bytes]) -> bytes:
         known = self.known
         try:
             return b"".join([known[word] for word in words])
         except KeyError:
-            for word in words:
-                if word not in known:
-                    known[word] = self._learn(word)
-            return b"".join([known[word] for word in words])
+            pass
+        found = []
+        for word in words:
+            ids = known.get(word)
+            if ids is None:
+                if len(known) >= CACHED_WORDS:
+                    known.clear()
+                    known[b""] = b""
+                ids = known[word] = self._learn(word)
+            found.append(ids)
+        return b"".join(found)
 
     def _learn(self, word: bytes) -> bytes:
         # A full stop or comma after a letter is a token of its own.
@@ -71,6 +87,12 @@ class WordEncoder:
         return self.whole(word.decode())
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a worker process, which keeps its words from task to task."""
+    return WordEncoder(path)
+
+
 def to_planes(ids: np.ndarray) -> list[list[bytes]]:
     """The compressed byte planes of each block of ``ids``."""
     pack = zstandard.ZstdCompressor(level=1).compress
@@ -91,11 +113,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     """Encode ``text`` and write it to ``path`` in ascending order of ``doc_id``.
 
     ``end_id`` ends each document. Null counts as empty; null ids come first, and
-    documents with the same id are put in order by a hash of their text.
+    documents with the same id are put in order by a hash of their text. A text and its ids
+    have to fit into a task; it is encoded in pieces.
     """
 
     def chunks(batches):
-        encoder, part, start = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, start = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         doc_ids, lengths, held, size = [], [], [], 0
 

@@ -15,6 +15,14 @@ def test_planes_round_trip():
     assert (from_planes(to_planes(ids)) == ids).all() and len(to_planes(ids)) == 2
 
 
+@pytest.mark.parametrize("cached, piece", [(3, 4), (token_store.CACHED_WORDS, 7)])
+def test_small_caches_and_pieces_give_the_same_ids(monkeypatch, cached, piece):
+    monkeypatch.setattr(token_store, "CACHED_WORDS", cached)
+    monkeypatch.setattr(token_store, "PIECE", piece)
+    encoder, text = token_store.WordEncoder(FILE), "One, two.  three\nfour five É six, one. TWO " * 3 + "averylongwordwithoutaspace end"
+    assert encoder.encode(text.encode()) == encoder.whole(text) and len(encoder.known) <= cached + 2
+
+
 @pytest.mark.parametrize("chunk", [10, token_store.CHUNK])
 def test_files_hold_what_the_tokenizer_gives(spark, scratch, monkeypatch, chunk):
     monkeypatch.setattr(token_store, "CHUNK", chunk)
