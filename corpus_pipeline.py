@@ -51,7 +51,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come to their target weights."""
     numbered = stage_new(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
-    sizes = numbered.select("row", F.col("doc.source").alias("source"), mixing.word_count(F.col("doc.text")).alias("size"))
+    sizes = numbered.select(
+        "row", F.xxhash64("doc.doc_id", "doc.text").alias("key"), F.col("doc.source").alias("source"), mixing.word_count(F.col("doc.text")).alias("size")
+    )
     plan = mixing.plan_copies(sizes).where("copies > 0").select("row", F.sequence(F.lit(1), "copies").alias("copy"))
     return numbered.join(plan, "row").select("doc", F.explode("copy")).select("doc.*")
 
