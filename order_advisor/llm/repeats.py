@@ -34,10 +34,10 @@ ANCHOR = 26
 MARK = b"\xff"
 #: The filter of repeated anchors takes 16 MiB.
 ANCHOR_SLOTS = 1 << 27
-#: Slots are counted in pieces of this many, so that two bytes tell a slot within its piece.
+#: Anchors are counted in pieces of this many slots.
 PIECE = 1 << 16
-#: Slots that a task gathers before it hands them on.
-GATHERED = 1 << 22
+#: Anchors that a task gathers before it hands them on.
+GATHERED = 1 << 20
 #: Tasks that the rows of one text with very many copies are spread over.
 SPREAD = 16
 _LAST = (1 << 63) - 1
@@ -116,13 +116,17 @@ def maximal_repeats(texts: list[bytes], marks: list[int], least: int) -> Iterato
 
 
 def repeated_slots(docs: DataFrame, least: int) -> SlotFilter:
-    """The anchors that several rows have, as a filter."""
+    """The anchors that several rows have, as a filter.
+
+    Anchors are compared by 43 bits of their hashes. Only those that repeat get a slot, so the
+    filter lets few others pass, however many there are.
+    """
 
     def gather(batches):
         held, size = [], 0
         for batch in batches:
-            for raw in batch["text"].to_pylist():
-                held.append(np.unique(anchors(raw, least)[1] & np.uint64(ANCHOR_SLOTS - 1)).astype(np.uint32))
+            for raw in batch["text"]:
+                held.append(np.unique(anchors(raw.as_py(), least)[1]))
                 size += len(held[-1])
                 if size > GATHERED:
                     yield pieces(held)
@@ -131,24 +135,30 @@ def repeated_slots(docs: DataFrame, least: int) -> SlotFilter:
             yield pieces(held)
 
     def pieces(held: list[np.ndarray]) -> pa.RecordBatch:
-        slots = np.sort(np.concatenate(held))
+        hashes = np.sort(np.concatenate(held))
+        held.clear()
+        # Two rows with an anchor are enough to tell that it repeats.
+        hashes = hashes[np.append([True] * min(2, len(hashes)), hashes[2:] != hashes[:-2])]
+        slots = (hashes & np.uint64(ANCHOR_SLOTS - 1)).astype(np.uint32)
+        more = ((hashes >> np.uint64(27)) & np.uint64(0xFFFF)).astype(np.uint32)
+        order = np.argsort(slots, kind="stable")
+        slots, more = slots[order], more[order]
         numbers, starts = np.unique(slots // PIECE, return_index=True)
-        parts = np.split((slots % PIECE).astype(np.uint16), starts[1:])
+        parts = np.split(slots % PIECE << 16 | more, starts[1:])
         return pa.RecordBatch.from_pydict({
-            "piece": pa.array(numbers, pa.int32()), "slots": pa.array([part.tobytes() for part in parts], pa.binary()),
+            "piece": pa.array(numbers, pa.int32()), "anchors": pa.array([part.tobytes() for part in parts], pa.binary()),
         })
 
     def count(batches):
-        rows = (row for batch in batches for row in zip(batch["piece"].to_pylist(), batch["slots"].to_pylist()))
+        rows = (row for batch in batches for row in zip(batch["piece"].to_pylist(), batch["anchors"]))
         for piece, parts in groupby(rows, key=lambda row: row[0]):
+            found, times = np.unique(np.frombuffer(b"".join(part.as_py() for _, part in parts), dtype=np.uint32), return_counts=True)
             seen = np.zeros(PIECE, dtype=np.uint8)
-            for _, slots in parts:
-                counts = np.bincount(np.frombuffer(slots, dtype=np.uint16), minlength=PIECE)
-                seen = np.minimum(seen + np.minimum(counts, 2), 2).astype(np.uint8)
-            bits = np.packbits(seen > 1, bitorder="little").tobytes()
+            seen[found[times > 1] >> 16] = 1
+            bits = np.packbits(seen, bitorder="little").tobytes()
             yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "bits": pa.array([bits], pa.binary())})
 
-    gathered = docs.select("text").mapInArrow(gather, "piece int, slots binary")
+    gathered = docs.select("text").mapInArrow(gather, "piece int, anchors binary")
     counted = gathered.repartition("piece").sortWithinPartitions("piece").mapInArrow(count, "piece int, bits binary")
     return SlotFilter.of_pieces(counted, ANCHOR_SLOTS)
 
