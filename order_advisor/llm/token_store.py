@@ -11,6 +11,7 @@ the chunk's index: where it starts and the ids and lengths of its documents.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from order_advisor.llm.words import mix
+
 BLOCK = 1 << 16
 #: A chunk ends with the document that brings it to this many ids.
 CHUNK = 4 * BLOCK
-#: Words whose ids a worker process keeps at hand. They take about 90 MB.
-CACHED_WORDS = 250_000
-#: Bytes of a text that are split into words at once.
+#: A worker process keeps the ids of half as many words. They take about 100 MB.
+SLOTS = 1 << 22
+#: Bytes of the longest word that is kept.
+LONGEST = 64
+#: Bytes of text that are split into words at once.
 PIECE = 1 << 20
 
 
@@ -35,6 +40,9 @@ class WordEncoder:
     For tokenizers that never join text across a space and treat ASCII letters alike in
     either case, a text's ids are those of its words one after another. A text that may
     hold one of the tokenizer's special strings is encoded whole.
+
+    Texts have very many different words, so these are kept as 64-bit hashes in a table that
+    is searched for many words at once.
     """
 
     def __init__(self, path: str):
@@ -43,48 +51,130 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {b"": b""}
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def encode(self, raw: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.places = np.zeros(SLOTS, dtype=np.uint64), np.zeros(SLOTS, dtype=np.uint32)
+        # Where the ids of each known word begin, and the end of the last one's.
+        self.begins, self.n_known = np.zeros(SLOTS // 2 + 1, dtype=np.uint32), 0
+        self.ids = np.zeros(SLOTS, dtype=np.uint32)
+
+    def whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        held, size = [], 0
+        for raw in texts:
+            if len(raw) > PIECE or any(token in raw for token in self.special):
+                yield from self._together(held)
+                held, size = [], 0
+                yield self._long(raw)
+                continue
+            held.append(raw)
+            size += len(raw)
+            if size > PIECE:
+                yield from self._together(held)
+                held, size = [], 0
+        yield from self._together(held)
+
+    def _long(self, raw: bytes) -> np.ndarray:
         if any(token in raw for token in self.special):
             return self.whole(raw.decode())
         found, at = [], 0
         while at < len(raw):
-            end = raw.find(b" ", at + PIECE) if len(raw) - at > PIECE else -1
+            end = raw.find(b" ", at + PIECE)
             end = len(raw) if end < 0 else end
-            found.append(self._words(raw[at:end].lower().replace(b"\n", b" ").split(b" ")))
+            found += self._together([raw[at:end]])
             at = end + 1
-        return b"".join(found)
-
-    def _words(self, words: list[bytes]) -> bytes:
-        known = self.known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            pass
-        found = []
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                    known[b""] = b""
-                ids = known[word] = self._learn(word)
-            found.append(ids)
-        return b"".join(found)
-
-    def _learn(self, word: bytes) -> bytes:
+        return np.concatenate(found)
+
+    def _together(self, texts: list[bytes]) -> list[np.ndarray]:
+        if not texts:
+            return []
+        raw = b"\n".join(texts).lower()
+        data = np.frombuffer(raw + b"\n", dtype=np.uint8)
+        gap = (data == 32) | (data == 10)
+        starts = np.flatnonzero(~gap & np.append(True, gap[:-1]))
+        ends = np.flatnonzero(gap & ~np.append(True, gap[:-1]))
         # A full stop or comma after a letter is a token of its own.
-        if len(word) > 1 and word[-1:] in b".," and word[-2:-1].isalpha():
-            for part in (word[:-1], word[-1:]):
-                if part not in self.known:
-                    self.known[part] = self.whole(part.decode())
-            return self.known[word[:-1]] + self.known[word[-1:]]
-        return self.whole(word.decode())
+        last, before = data[ends - 1], data[ends - 2]
+        mark = ends[((last == 46) | (last == 44)) & (before >= 97) & (before <= 122) & (ends - starts > 1)] - 1
+        starts, ends = np.sort(np.append(starts, mark)), np.sort(np.append(ends, mark))
+        ids, counts = self._words(raw, data, starts, ends)
+        # The words of each text follow one another.
+        bounds = np.cumsum([len(text) + 1 for text in texts])[:-1]
+        return np.split(ids, np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)])
+
+    def _words(self, raw: bytes, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words one after another, and how many each has."""
+        sizes, hashes = ends - starts, np.full(len(starts), 0xCBF29CE484222325, dtype=np.uint64)
+        rest = np.arange(len(starts))
+        for k in range(int(min(sizes.max(initial=0), LONGEST))):
+            rest = rest[sizes[rest] > k]
+            hashes[rest] = (hashes[rest] ^ data[starts[rest] + k]) * np.uint64(0x100000001B3)
+        hashes = mix(hashes) | np.uint64(1)
+        # Words that are too long for the table are different ones each time.
+        long = np.flatnonzero(sizes > LONGEST)
+        hashes[long] = 2 * np.arange(len(long), dtype=np.uint64) + np.uint64(2)
+        kinds, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        place, new = self._find(kinds)
+        if self.n_known + len(new) > SLOTS // 2:
+            self._forget()
+            place, new = self._find(kinds)
+        learnt = [self.whole(raw[starts[i] : ends[i]].decode()) for i in first[new]]
+        counts = np.zeros(len(kinds), dtype=np.int64)
+        old = np.ones(len(kinds), dtype=bool)
+        old[new] = False
+        counts[old] = self.begins[place[old] + 1] - self.begins[place[old]]
+        counts[new] = [len(ids) for ids in learnt]
+        begins = np.append(0, np.cumsum(counts))
+        ids = np.zeros(begins[-1], dtype=np.uint32)
+        ids[_runs(begins[:-1][old], counts[old])] = self.ids[_runs(self.begins[place[old]], counts[old])]
+        if learnt:
+            ids[_runs(begins[:-1][new], counts[new])] = np.concatenate(learnt)
+            kept = [i for i, kind in enumerate(kinds[new]) if kind & np.uint64(1)]
+            self._keep(kinds[new[kept]], [learnt[i] for i in kept])
+        return ids[_runs(begins[word], counts[word])], counts[word]
+
+    def _find(self, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of known words, and which ones are new."""
+        place, slot = np.zeros(len(kinds), dtype=np.int64), (kinds >> np.uint64(20)).astype(np.int64) % SLOTS
+        rest, new = np.arange(len(kinds)), []
+        while len(rest):
+            there = self.hashes[slot[rest]]
+            hit = there == kinds[rest]
+            place[rest[hit]] = self.places[slot[rest[hit]]]
+            new.append(rest[there == 0])
+            rest = rest[~hit & (there != 0)]
+            slot[rest] = (slot[rest] + 1) % SLOTS
+        return place, np.sort(np.concatenate(new)) if new else np.empty(0, dtype=np.int64)
+
+    def _keep(self, kinds: np.ndarray, ids: list[np.ndarray]) -> None:
+        if self.n_known + len(kinds) > SLOTS // 2:
+            return  # a text with more words than the table holds
+        ends = self.begins[self.n_known] + np.cumsum([len(x) for x in ids], dtype=np.int64)
+        if len(ends) and ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids) // 2, ends[-1] - len(self.ids)), dtype=np.uint32)])
+        if len(ends):
+            self.ids[self.begins[self.n_known] : ends[-1]] = np.concatenate(ids)
+        self.begins[self.n_known + 1 : self.n_known + 1 + len(ends)] = ends
+        rest, slot = np.arange(len(kinds)), (kinds >> np.uint64(20)).astype(np.int64) % SLOTS
+        while len(rest):
+            # Of words that want the same free slot, the first gets it.
+            free = rest[self.hashes[slot[rest]] == 0]
+            _, taken = np.unique(slot[free], return_index=True)
+            taken = free[taken]
+            self.hashes[slot[taken]], self.places[slot[taken]] = kinds[taken], self.n_known + taken
+            rest = np.setdiff1d(rest, taken, assume_unique=True)
+            slot[rest] = np.where(self.hashes[slot[rest]] != 0, (slot[rest] + 1) % SLOTS, slot[rest])
+        self.n_known += len(kinds)
+
+
+def _runs(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions of runs one after another, each from its beginning."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(begins.astype(np.int64) - before, counts) + np.arange(counts.sum())
 
 
 @lru_cache(maxsize=1)
@@ -119,20 +209,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def chunks(batches):
         encoder, part, start = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], dtype="<u4").tobytes()
         doc_ids, lengths, held, size = [], [], [], 0
 
         def chunk():
-            ids = np.frombuffer(b"".join(held), dtype="<u4")
+            ids = np.concatenate(held)
             return pa.RecordBatch.from_pylist([{
                 "part": part, "start": start, "n_ids": len(ids), "doc_ids": doc_ids, "lengths": lengths, "blocks": to_planes(ids),
             }], schema=_ARROW_CHUNKS)
 
         for batch in batches:
-            for doc_id, raw in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                held.append(encoder.encode(raw or b"") + end)
+            texts = [raw or b"" for raw in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(texts)):
+                held.append(np.append(ids, np.uint32(end_id)))
                 doc_ids.append(doc_id)
-                lengths.append(len(held[-1]) // 4)
+                lengths.append(len(held[-1]))
                 size += lengths[-1]
                 if size >= CHUNK:
                     yield chunk()

@@ -15,12 +15,16 @@ def test_planes_round_trip():
     assert (from_planes(to_planes(ids)) == ids).all() and len(to_planes(ids)) == 2
 
 
-@pytest.mark.parametrize("cached, piece", [(3, 4), (token_store.CACHED_WORDS, 7)])
-def test_small_caches_and_pieces_give_the_same_ids(monkeypatch, cached, piece):
-    monkeypatch.setattr(token_store, "CACHED_WORDS", cached)
+@pytest.mark.parametrize("slots, piece", [(4, 4), (32, 30), (64, 1), (1 << 12, 7), (1 << 12, 1 << 20)])
+def test_words_have_the_tokenizers_ids(monkeypatch, slots, piece):
+    monkeypatch.setattr(token_store, "SLOTS", slots)
     monkeypatch.setattr(token_store, "PIECE", piece)
-    encoder, text = token_store.WordEncoder(FILE), "One, two.  three\nfour five É six, one. TWO " * 3 + "averylongwordwithoutaspace end"
-    assert encoder.encode(text.encode()) == encoder.whole(text) and len(encoder.known) <= cached + 2
+    encoder, chance = token_store.WordEncoder(FILE), np.random.default_rng(slots + piece)
+    words = ["one", "Two,", "three.", "\n", "", "É", "a.", ".", ",,", "it's.", "漢字漢字", "x" * 70, "y" * 64, "12.", "<|endoftext|>", "é.", "end"]
+    texts = ["", " ", "\n"] + [" ".join(chance.choice(words, chance.integers(0, 40))) for _ in range(60)]
+    for _ in range(2):
+        found = list(encoder.encode_all([text.encode() for text in texts]))
+        assert [ids.tolist() for ids in found] == [encoder.whole(text).tolist() for text in texts]
 
 
 @pytest.mark.parametrize("chunk", [10, token_store.CHUNK])
