@@ -31,7 +31,9 @@ SLOTS = 1 << 22
 #: Bytes of the longest word that is kept.
 LONGEST = 64
 #: Bytes of text that are split into words at once.
-PIECE = 1 << 20
+PIECE = 1 << 18
+#: Documents that are taken out of a batch at once.
+ROWS = 200
 
 
 class WordEncoder:
@@ -217,7 +219,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 "part": part, "start": start, "n_ids": len(ids), "doc_ids": doc_ids, "lengths": lengths, "blocks": to_planes(ids),
             }], schema=_ARROW_CHUNKS)
 
-        for batch in batches:
+        for batch in (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS)):
             texts = [raw or b"" for raw in batch["text"].to_pylist()]
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(texts)):
                 held.append(np.append(ids, np.uint32(end_id)))
