@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from order_advisor.config import PILOT_ROUTES, RuleSet, RunConfig
-from order_advisor.operators import model, prepare, reports, rules, selection, signals
+from order_advisor.operators import model, planning, prepare, reports, rules, selection, signals
 from order_advisor.plans.daily import DailyRun
 from order_advisor.sources import writers
 from order_advisor.sources.feeds import Feeds
@@ -635,6 +635,37 @@ def backtest_ranking(spark: SparkSession, data_dir: str, days: int = 14) -> Data
     )
 
 
+def suggest_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines for shops due tomorrow that have no sales yet, which the daily job leaves
+    out: the SKUs that most shops of their route buy."""
+    return _rules_run(spark, data_dir).first_orders
+
+
+def plan_visit_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops that each route has to visit on each of the next 28 days."""
+    run = _run(spark, data_dir)
+    return planning.visit_calendar(run.visits, run.config)
+
+
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This month's days without stock per branch and SKU, and what would have sold on them."""
+    run = _run(spark, data_dir)
+    return planning.stockout_losses(run.feeds["stockouts"], run.sales, run.config)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many purchases hold each pair of SKUs, and how far that exceeds chance."""
+    run = _run(spark, data_dir)
+    return planning.bought_together(writers.stage_new(planning.baskets(run.sales, run.config), "baskets"))
+
+
+def check_feed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each feed name a shop or product that another feed lacks."""
+    run = _run(spark, data_dir)
+    raw = [run.feeds[name] for name in ("customer_segments", "assortment", "branch_stock", "sku_allowlist")]
+    return reports.feed_links(run.sales, run.visits, run.products, *raw, run.config)
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     return reports.profile_columns(run.visits, run.sales)

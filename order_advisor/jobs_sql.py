@@ -553,6 +553,83 @@ UNION ALL SELECT * FROM (
 TERRITORY_PROFILE_SQL = _q("""SELECT company, branch, count(DISTINCT sku) AS skus, count(DISTINCT customer_id) AS customers,
   count(DISTINCT route) AS routes, count(*) AS lines FROM sales GROUP BY company, branch""")
 
+PLAN_VISIT_CALENDAR_SQL = _q(""", plan AS (
+  SELECT customer_id, route, branch, cadence, visit_days, last_visit AS last, p.d AS visit_date, p.d AS first,
+    CAST(NULL AS INTEGER) AS days_since_visit
+  FROM latest_visit, params p
+  UNION ALL
+  SELECT customer_id, route, branch, cadence, visit_days, CASE WHEN due THEN day ELSE last END, day, first,
+    CASE WHEN due THEN since END
+  FROM (
+    SELECT *, list_contains(string_split(visit_days, ';'), CAST(isodow(day) AS VARCHAR)) AND CASE cadence
+      WHEN 'F1' THEN true WHEN 'F2' THEN since > 13 WHEN 'F3' THEN since > 20 WHEN 'F4' THEN since > 27 END AS due
+    FROM (SELECT *, visit_date + 1 AS day, CAST(visit_date - last AS INTEGER) AS since FROM plan WHERE visit_date < first + 28)
+  )
+)
+SELECT customer_id, visit_date, route, branch, cadence, days_since_visit FROM plan WHERE days_since_visit IS NOT NULL""").replace("WITH ", "WITH RECURSIVE ", 1)
+
+STOCKOUT_LOSSES_SQL = _q("""SELECT branch, sku, days_out, days_in_stock, daily_demand,
+  CASE WHEN daily_demand < 0 THEN 0 ELSE days_out * daily_demand END AS lost_units
+FROM (
+  SELECT id_sucursal AS branch, id_articulo AS sku, count(*) FILTER (cant_cajaunitaria <= 0) AS days_out,
+    count(*) FILTER (cant_cajaunitaria > 0) AS days_in_stock,
+    CAST(COALESCE(sum(units) FILTER (cant_cajaunitaria > 0), 0) AS DOUBLE)
+      / NULLIF(count(*) FILTER (cant_cajaunitaria > 0), 0) AS daily_demand
+  FROM stockouts JOIN params p ON id_periodo = strftime(p.d, '%Y%m') AND id_pais = 'MX'
+  LEFT JOIN (SELECT branch, sku, sale_date, sum(unit_cases) AS units FROM sales GROUP BY ALL) s
+    ON s.branch = id_sucursal AND s.sku = id_articulo AND s.sale_date = fecha_inventario
+  GROUP BY ALL
+) WHERE days_out > 0""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _q(""", bought AS (
+  SELECT DISTINCT customer_id, sale_date, sku FROM sales WHERE company = 30 AND sale_date IS NOT NULL AND cases > 0
+),
+held AS (SELECT sku, count(*) AS n FROM bought GROUP BY sku),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, sale_date FROM bought)),
+pairs AS (
+  SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS purchases
+  FROM bought a JOIN bought b ON b.customer_id = a.customer_id AND b.sale_date = a.sale_date AND a.sku < b.sku GROUP BY ALL
+)
+SELECT sku_a, sku_b, purchases, purchases / t.n AS support, purchases / a.n AS confidence_ab, purchases / b.n AS confidence_ba,
+  purchases * t.n / (a.n * b.n) AS lift
+FROM pairs JOIN held a ON a.sku = sku_a JOIN held b ON b.sku = sku_b, total t""")
+
+CHECK_FEED_LINKS_SQL = _q(""", allowed AS (
+  SELECT 'MX|0030|' || CAST(cod_cliente AS VARCHAR) AS customer_id, cod_articulo_magic AS sku FROM assortment WHERE cod_compania = 30
+),
+marked AS (
+  SELECT 'sales_shop' AS check_name, customer_id AS key, customer_id IN (SELECT customer_id FROM latest_visit) AS found
+  FROM sales WHERE company = 30
+  UNION ALL SELECT 'sales_product', CAST(sku AS VARCHAR), sku IN (SELECT sku FROM products) FROM sales WHERE company = 30
+  UNION ALL SELECT 'assortment_shop', customer_id, customer_id IN (SELECT customer_id FROM latest_visit) FROM allowed
+  UNION ALL SELECT 'assortment_product', CAST(sku AS VARCHAR), sku IN (SELECT sku FROM products) FROM allowed
+  UNION ALL SELECT 'stock_product', CAST(cod_articulo_magic AS VARCHAR), cod_articulo_magic IN (SELECT sku FROM products)
+  FROM branch_stock WHERE cod_compania = 30
+  UNION ALL SELECT 'allowlist_product', CAST(COD_SKUS AS VARCHAR), COD_SKUS IN (SELECT sku FROM products) FROM sku_allowlist
+  UNION ALL SELECT 'shop_assortment', customer_id, customer_id IN (SELECT customer_id FROM allowed) FROM latest_visit
+  UNION ALL SELECT 'shop_segment', customer_id,
+    customer_id IN (SELECT id_cliente FROM customer_segments WHERE new_segment IS NOT NULL) FROM latest_visit
+)
+SELECT check_name, count(*) AS rows, count(*) FILTER (NOT found) AS unmatched, count(DISTINCT key) FILTER (NOT found) AS unmatched_keys
+FROM marked GROUP BY check_name""")
+
+SUGGEST_FIRST_ORDERS_SQL = _q(""", first_best AS (
+  SELECT d.*, r.sku, r.model_rank
+  FROM due d JOIN route_skus r ON r.route = d.route JOIN sku_category k ON k.sku = r.sku
+  WHERE NOT EXISTS (SELECT 1 FROM due_sales s WHERE s.customer_id = d.customer_id)
+    AND EXISTS (SELECT 1 FROM recent_route n WHERE n.route = r.route AND n.sku = r.sku)
+    AND EXISTS (SELECT 1 FROM assortment a WHERE a.cod_compania = d.company AND a.cod_cliente = d.customer_code AND a.cod_articulo_magic = r.sku)
+    AND EXISTS (SELECT 1 FROM cover v WHERE v.passes AND v.company = d.company AND v.branch = d.branch AND v.sku = r.sku)
+    AND r.sku IN (SELECT COD_SKUS FROM sku_allowlist)
+    AND NOT EXISTS (SELECT 1 FROM history h WHERE h.customer_id = d.customer_id AND h.sku = r.sku)
+  QUALIFY row_number() OVER (PARTITION BY d.customer_id, k.category ORDER BY r.model_rank) = 1
+)
+SELECT 'MX' AS Pais, printf('%04d', company) AS Compania, printf('%02d', branch) AS Sucursal,
+  CAST(customer_code AS VARCHAR) AS Cliente, module AS Modulo, sku AS Producto, 1 AS Cajas, 0 AS Unidades, p.d + 1 AS Fecha
+FROM first_best, params p
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY model_rank)
+  <= CASE potential WHEN 'S1' THEN 1 WHEN 'S2' THEN 3 WHEN 'S4' THEN 2 ELSE 4 END""")
+
 
 ORACLE_SQL = {
     name[: -len("_SQL")].lower(): value

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from order_advisor.config import RunConfig
+from order_advisor.functions import customer_key
 
 
 #: SKUs of a ranking that count when later purchases are compared with it.
@@ -288,3 +291,45 @@ def audit_inputs(manifest: DataFrame, config: RunConfig) -> DataFrame:
         (F.col("Size") < F.lit(config.min_file_bytes)).alias("is_tiny"),
         (modified_day < F.lit(config.run_date)).alias("is_stale"),
     ).withColumn("ok", ~(F.col("is_empty") | F.col("is_tiny") | F.col("is_stale")))
+
+
+def _links(name: str, rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """How many ``rows`` have a ``key`` that ``known`` lacks. Rows are counted by key first, so a
+    shop with very many of them meets the other feed once."""
+    counted = rows.groupBy(F.col(key).alias("key")).agg(F.sum("rows").alias("rows"))
+    names = known.select(F.col(key).alias("key"), F.lit(True).alias("found")).distinct()
+    lacks = F.col("found").isNull()
+    return counted.join(names, "key", "left").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(lacks, F.col("rows"))), F.lit(0)).alias("unmatched"),
+        F.count(F.when(lacks, F.col("key"))).alias("unmatched_keys"),
+    ).select(F.lit(name).alias("check_name"), "rows", "unmatched", "unmatched_keys")
+
+
+def feed_links(
+    sales: DataFrame, visits: DataFrame, products: DataFrame, segments: DataFrame, assortment: DataFrame, stock: DataFrame,
+    allowlist: DataFrame, config: RunConfig,
+) -> DataFrame:
+    """Whether the feeds fit together: for each link between two of them, the rows that name a
+    shop or product which the other one lacks. ``sales``, ``visits`` (one row per shop) and
+    ``products`` are typed, the others as sent."""
+    one = F.lit(1).alias("rows")
+    sku = F.col("cod_articulo_magic").alias("sku")
+    sold = sales.where(F.col("company") == config.company).groupBy("customer_id", "sku").agg(F.count(F.lit(1)).alias("rows"))
+    allowed = assortment.where(F.col("cod_compania") == config.company).select(
+        customer_key(config.country, F.col("cod_compania"), F.col("cod_cliente")).alias("customer_id"), sku, one
+    )
+    stocked = stock.where(F.col("cod_compania") == config.company).select(sku, one)
+    shops = visits.select("customer_id", one)
+    with_segment = segments.where(F.col("new_segment").isNotNull()).select(F.col("id_cliente").alias("customer_id"))
+    checks = [
+        _links("sales_shop", sold, "customer_id", visits),
+        _links("sales_product", sold, "sku", products),
+        _links("assortment_shop", allowed, "customer_id", visits),
+        _links("assortment_product", allowed, "sku", products),
+        _links("stock_product", stocked, "sku", products),
+        _links("allowlist_product", allowlist.select(F.col("COD_SKUS").alias("sku"), one), "sku", products),
+        _links("shop_assortment", shops, "customer_id", allowed),
+        _links("shop_segment", shops, "customer_id", with_segment),
+    ]
+    return reduce(DataFrame.unionByName, checks)

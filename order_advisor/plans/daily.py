@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from order_advisor.config import RuleSet, RunConfig
@@ -375,6 +375,31 @@ class DailyRun:
     def order_lines(self) -> DataFrame:
         return selection.order_lines(self.analytics, self.config)
 
+    # ------------------------------------------------------------ first orders
+
+    @cached_property
+    def new_shops(self) -> DataFrame:
+        """Shops due tomorrow that have no sales yet."""
+        return self.due.join(self.profile.select("customer_id"), "customer_id", "left_anti")
+
+    @cached_property
+    def first_orders(self) -> DataFrame:
+        """Order lines of new shops: what their route buys most, one SKU of a category, as far as
+        the rules allow it. A shop without purchases has no trend or category weights of its own."""
+        skus = model.popular_skus(self.route_sku)
+        for rule in self.sku_rules.values():
+            skus = rule.apply(skus)
+        keys = self.new_shops.select("customer_id", "route", "company", "branch", "customer_code")
+        cands = model.pair_customers(skus, keys, self.config.popularity_slice_customers)
+        for rule in self.customer_rules.values():
+            cands = rule.apply(cands)
+        best = selection.best_per_category(selection.attach_category(cands, self.categories).withColumn("trend_rank", F.lit(0)))
+        order = Window.partitionBy("customer_id").orderBy("model_rank")
+        segments = self.new_shops.select("customer_id", prepare.map_segment(F.col("potential"), self.config).alias("segment"))
+        chosen = selection.cap_by_segment(best.withColumn("rank", F.row_number().over(order)), segments, self.config)
+        shops = self.new_shops.select("customer_id", "company", "branch", "customer_code", "module")
+        return selection.order_lines(chosen.join(shops, "customer_id"), self.config)
+
     # ------------------------------------------------------------ reports
 
     @cached_property
@@ -400,7 +425,6 @@ class DailyRun:
     @cached_property
     def outcomes(self) -> DataFrame:
         """Every due shop with the SKUs of its route, and what became of each."""
-        without_sales = self.due.join(self.profile.select("customer_id"), "customer_id", "left_anti")
         return reports.pair_outcomes(self.decided, self.stage_names).unionByName(
-            without_sales.select("customer_id", "route", F.lit("no_sales").alias("outcome")), allowMissingColumns=True
+            self.new_shops.select("customer_id", "route", F.lit("no_sales").alias("outcome")), allowMissingColumns=True
         )
