@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from os.path import commonprefix
 
@@ -115,8 +115,8 @@ def maximal_repeats(texts: list[bytes], marks: list[int], least: int) -> Iterato
             stack.append((common, first))
 
 
-def repeated_slots(docs: DataFrame, least: int) -> SlotFilter:
-    """The anchors that several rows have, as a filter.
+def repeated_slots(docs: DataFrame, least: int, searched: Callable[[pa.RecordBatch], pa.RecordBatch]) -> SlotFilter:
+    """The anchors that several of the ``searched`` rows have, as a filter.
 
     Anchors are compared by 43 bits of their hashes. Only those that repeat get a slot, so the
     filter lets few others pass, however many there are.
@@ -124,7 +124,7 @@ def repeated_slots(docs: DataFrame, least: int) -> SlotFilter:
 
     def gather(batches):
         held, size = [], 0
-        for batch in batches:
+        for batch in map(searched, batches):
             for raw in batch["text"]:
                 held.append(np.unique(anchors(raw.as_py(), least)[1]))
                 size += len(held[-1])
@@ -158,7 +158,7 @@ def repeated_slots(docs: DataFrame, least: int) -> SlotFilter:
             bits = np.packbits(seen, bitorder="little").tobytes()
             yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "bits": pa.array([bits], pa.binary())})
 
-    gathered = docs.select("text").mapInArrow(gather, "piece int, anchors binary")
+    gathered = docs.select("row", "text").mapInArrow(gather, "piece int, anchors binary")
     counted = gathered.repartition("piece").sortWithinPartitions("piece").mapInArrow(count, "piece int, bits binary")
     return SlotFilter.of_pieces(counted, ANCHOR_SLOTS)
 
@@ -175,28 +175,28 @@ def later_copies(docs: DataFrame) -> DataFrame:
     return spread.join(firsts, ["digest", "part"]).where("doc_id > first_id").select("doc_id", "tag", "size", "first_id")
 
 
-def without_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """``docs`` without rows of ``copies``, but for a few that stay when there are very many.
+def without_copies(docs: DataFrame, copies: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Takes the rows of ``copies`` out of a batch of ``docs``, but for a few that stay when
+    there are very many. Rows are told by their hash, ``row``.
 
     One filter holds the copies, a second one all other rows that the first lets pass.
-    So no other row is lost, and the texts needn't be shuffled.
+    So no other row is lost, and the texts needn't be shuffled. Steps that read the texts call
+    this themselves, so that a task needs one Python worker and not two.
     """
-    row = F.xxhash64("doc_id", "tag")
-    first = SlotFilter(copies.select(row.alias("row")))
+    first = SlotFilter(copies.select(F.xxhash64("doc_id", "tag")))
 
     @F.arrow_udf("boolean")
     def held(rows: pa.Array) -> pa.Array:
         return pa.array(first.may_hold(rows.to_numpy(zero_copy_only=False)))
 
-    others = docs.select("doc_id", "tag").where(held(row)).join(copies, ["doc_id", "tag"], "left_anti")
-    second = SlotFilter(others.select(row.alias("row")))
+    others = docs.select("doc_id", "tag", "row").where(held("row")).join(copies, ["doc_id", "tag"], "left_anti")
+    second = SlotFilter(others.select("row"))
 
-    @F.arrow_udf("boolean")
-    def stays(rows: pa.Array) -> pa.Array:
-        found = rows.to_numpy(zero_copy_only=False)
-        return pa.array(~first.may_hold(found) | second.may_hold(found))
+    def searched(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = batch["row"].to_numpy(zero_copy_only=False)
+        return batch.filter(pa.array(~first.may_hold(rows) | second.may_hold(rows)))
 
-    return docs.where(stays(row))
+    return searched
 
 
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -211,11 +211,12 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     of it share it with that earlier document too, so only the first one is searched.
     """
     copies = stage_new(later_copies(docs), "copies")
-    docs = without_copies(docs, copies)
-    known, reach = repeated_slots(docs, least), least - ANCHOR
+    docs = docs.select("doc_id", "tag", "text", F.xxhash64("doc_id", "tag").alias("row"))
+    searched = without_copies(docs, copies)
+    known, reach = repeated_slots(docs, least, searched), least - ANCHOR
 
     def surroundings(batches):
-        for batch in batches:
+        for batch in map(searched, batches):
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 rows, at, hashes, around = [], [], [], []
                 for row, raw in enumerate(part["text"].to_pylist()):
@@ -276,7 +277,7 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
         yield _batch(out)
 
     shared = (
-        docs.select("doc_id", "tag", "text").mapInArrow(surroundings, "anchor bigint, around binary, doc_id bigint, tag bigint, at binary")
+        docs.mapInArrow(surroundings, "anchor bigint, around binary, doc_id bigint, tag bigint, at binary")
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
         .mapInArrow(compare, "doc_id bigint, tag bigint, start int, end int, first_id bigint")
     )
