@@ -125,9 +125,19 @@ class DailyRun:
     def use_candidates(self, ranked: DataFrame) -> None:
         """Continue from a staged ranking (``customer_id``, ``sku``, ``model_rank``)."""
         routes = self.profile.select("customer_id", "route")
-        self.__dict__["candidates"] = ranked.drop("route").join(routes, "customer_id").select(*CANDIDATE_COLUMNS)
+        cands = ranked.drop("route").join(routes, "customer_id").select(*CANDIDATE_COLUMNS)
+        self.__dict__["candidates"] = self._with_undated(cands)
         self._ranked = True
 
+    def _with_undated(self, cands: DataFrame) -> DataFrame:
+        """Candidates of the model and, for shops none of whose sales has a date, those of their
+        route by popularity. The model learns from purchase dates, so it can't rank for them."""
+        if self.rules.ranking != "als":
+            return cands
+        undated = self.activity.where(F.size("months") == 0).select("customer_id", "route")
+        popular = model.popularity_candidates(self.route_sku, undated, self.config.popularity_slice_customers)
+        return cands.unionByName(popular.select(*CANDIDATE_COLUMNS))
+
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` as read by several stages: staged once when the run has a stage folder."""
         if self.stage_dir is None:
@@ -241,7 +251,7 @@ class DailyRun:
         if ranking == "popularity":
             return self.popularity.select(*CANDIDATE_COLUMNS)
         ranked = self.model_candidates if ranking == "als" else self.raw_candidates
-        return ranked.join(self.profile.select("customer_id", "route"), "customer_id").select(*CANDIDATE_COLUMNS)
+        return self._with_undated(ranked.join(self.profile.select("customer_id", "route"), "customer_id").select(*CANDIDATE_COLUMNS))
 
     # ------------------------------------------------------------ rules
 

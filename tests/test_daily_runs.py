@@ -53,6 +53,27 @@ def test_consecutive_runs_never_repeat_a_suggestion(spark, feeds, scratch, setti
     assert not published[0] & published[1]
 
 
+def test_a_shop_without_dated_sales_gets_as_many_lines_as_by_popularity(spark, feeds, scratch):
+    shop = int(jobs.suggest_orders_by_popularity(spark, feeds).agg(F.min("Cliente")).first()[0])
+    given = Feeds(spark, feeds)
+    tables = {name: given[name] for name in ("visit_plan", "product_master", "assortment", "branch_stock", "sku_allowlist", "order_history", "input_manifest")}
+    # Made up: none of this shop's sales has a date.
+    dated = F.when(F.col("cod_cliente") != shop, F.col("fecha_liquidacion"))
+    feeds_dir(spark, scratch, tables | {"sales_feed": given["sales_feed"].withColumn("fecha_liquidacion", dated)})
+    counts = [
+        {r["Cliente"]: r["count"] for r in job(spark, scratch).groupBy("Cliente").count().collect()}
+        for job in (jobs.suggest_orders, jobs.suggest_orders_by_popularity)
+    ]
+    assert counts[0] == counts[1] and str(shop) in counts[0]
+
+
+def test_first_orders_go_to_other_shops_than_the_daily_job(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    first = jobs.suggest_first_orders(spark, folder).toPandas()
+    assert len(first) and not first.duplicated(PAIR).any()
+    assert not set(first["Cliente"]) & set(jobs.suggest_orders_by_popularity(spark, folder).toPandas()["Cliente"])
+
+
 def test_days_in_a_row_start_with_the_daily_job_and_repeat_nothing(spark, feeds):
     lines = order_days(spark, feeds, 3, RuleSet.production("popularity"))
     assert lines.groupBy("Compania", *PAIR).count().where("count > 1").isEmpty()
