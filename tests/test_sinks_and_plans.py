@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from order_advisor import jobs, schemas
 from order_advisor.config import RuleSet
+from order_advisor.operators import signals
 from order_advisor.plans.daily import DailyRun
 from order_advisor.sources import writers
 from order_advisor.sources.feeds import Feeds, read_feed
 from tests.compare import diff, spark_rows
+from tests.rows import due_sales, sale
 
 
 def _lines(spark, day, rows):
@@ -109,6 +111,18 @@ def test_scans_prune_columns_and_push_filters(spark, data_root):
     assert "personalizacion" not in plan
 
 
+def test_sales_are_parsed_only_for_shops_that_are_due(spark, data_root):
+    plan = _plan(DailyRun.open(spark, os.path.join(data_root, "sf0.001")).due_sales)
+    filters = [line for line in plan.splitlines() if "Filter " in line and "fecha_proceso" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+
+
+def test_lines_of_a_day_are_brought_together_before_sets_are_built(spark):
+    activity = signals.customer_activity(due_sales(spark, [sale(net_amount=5), sale(net_amount=0), sale(sale_date=None)]))
+    assert " HashAggregate(" in _plan(activity)
+    assert activity.first()["any_nonpositive"]
+
+
 def test_repartitioned_feeds_give_the_same_orders(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     for name in schemas.FEEDS:
