@@ -123,6 +123,12 @@ def test_lines_of_a_day_are_brought_together_before_sets_are_built(spark):
     assert activity.first()["any_nonpositive"]
 
 
+def test_visit_patterns_join_one_sale_of_each_shop(spark, data_root):
+    plan = _plan(jobs.route_visit_patterns(spark, os.path.join(data_root, "sf0.001")))
+    join = plan.index("Join ")
+    assert " HashAggregate(" in plan[join : plan.index("fecha_proceso", join)]
+
+
 def test_repartitioned_feeds_give_the_same_orders(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     for name in schemas.FEEDS:
