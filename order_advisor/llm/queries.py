@@ -9,9 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,12 +82,7 @@ def token_table(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = f"{work_root(spark)}/order_advisor/tokens/{uuid.uuid4().hex}"
     token_store.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-
-    @F.arrow_udf("bigint")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x) for x in ids.to_pylist()], pa.int64())
-
-    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

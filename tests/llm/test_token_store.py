@@ -1,10 +1,12 @@
 import os
+import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from order_advisor.llm import token_store
+from order_advisor.llm.queries import token_table
 from order_advisor.llm.token_store import from_planes, read_tokens, to_planes, write_tokens
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -43,6 +45,14 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch, monkeypatch, chunk)
     assert [r.doc_id for r in found] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7]
 
 
+def test_checksums_need_no_python_workers_besides_the_readers(spark):
+    table = token_table(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"))
+    assert "EvalPython" not in table._jdf.queryExecution().executedPlan().toString()
+    for row in table.collect():
+        ids = Tokenizer.from_file(FILE).encode("a b" if row.doc_id == 1 else "", add_special_tokens=False).ids + [2]
+        assert row.ids_crc32 == zlib.crc32(np.array(ids, dtype="<u4").tobytes())
+
+
 def test_empty_table(spark, scratch):
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none", FILE)
     assert read_tokens(spark, f"{scratch}/none").count() == 0
