@@ -53,6 +53,12 @@ def test_slices_do_not_change_the_ranking(run):
     assert sorted(sliced.collect()) == sorted(run.model_candidates.collect())
 
 
+def test_groups_of_the_usual_size_are_fitted_whole(run, monkeypatch):
+    monkeypatch.setattr(model, "_fit_slices", None)  # steps over slices would fail
+    fitted = model.fit_factors(run.ratings, run.config).where("kind = 'customer'")
+    assert fitted.count() == run.ratings.select("customer_id").distinct().count()
+
+
 @pytest.mark.parametrize("slice_customers", [3, 1_000])
 def test_factors_cover_every_key_and_reproduce_the_ranking(run, slice_customers):
     config = dataclasses.replace(run.config, model_slice_customers=slice_customers)
