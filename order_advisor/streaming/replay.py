@@ -1,7 +1,8 @@
 """Running the daily job for several dates, in order.
 
 Each day's run publishes its order file, and the next run reads the published lines as
-history, as in daily operation: it suppresses what the days before it suggested. Lines
+history, as in daily operation: it suppresses what the days before it suggested. What doesn't
+depend on published lines is prepared for several days at once. Lines
 that the history feed has for the same order dates don't count, since these runs replace
 them.
 """
@@ -9,6 +10,7 @@ them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,10 @@ from order_advisor.sources.feeds import Feeds
 from order_advisor.sources.readers import as_batch, batches_between, order_file_name
 
 
+#: Days whose sales are prepared together. One day's last tasks leave cores free for another.
+DAYS_AT_ONCE = 3
+
+
 def replay_days(spark: SparkSession, data_dir: str, dates: list[dt.date], rule_set: RuleSet) -> DataFrame:
     """Backfill: the order lines of past ``dates``.
 
@@ -53,11 +59,13 @@ def _run_in_order(runs: list[tuple[Feeds, RunConfig]], rule_set: RuleSet, label:
     out = f"{writers.run_folder(feeds.spark, feeds.root)}/{label}"
     replaced = [order_file_name(config.order_date) for _, config in runs]
     given = feeds["order_history"].where(~F.col("source_file").isin(replaced))
+    prepared = [DailyRun(day_feeds, config, rule_set) for day_feeds, config in runs]
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        list(pool.map(lambda run: run.prepare(f"{out}/{run.config.run_date.isoformat()}"), prepared))
     history, results, done = given, [], []
-    for day_feeds, config in runs:
-        day = config.run_date.isoformat()
-        run = DailyRun(day_feeds, config, rule_set, order_history=history)
-        run.use_due_sales(writers.stage_table(run.due_sales, f"{out}/due_sales/{day}"), f"{out}/shared/{day}")
+    for run in prepared:
+        config, day = run.config, run.config.run_date.isoformat()
+        run.use_history(history)
         results.append(writers.stage_table(run.order_lines, f"{out}/lines/{day}"))
         done.append(config.order_date)
         published = writers.publish_order_file(results[-1], f"{out}/orders", config.order_date)

@@ -179,6 +179,23 @@ def test_shared_tables_do_not_change_the_analytics(spark, data_root, scratch):
     assert diff(spark_rows(lazy.funnel), spark_rows(shared.funnel)) is None
 
 
+def test_rules_need_only_the_staged_columns_of_the_lines(spark, data_root, scratch):
+    lazy = DailyRun.open(spark, os.path.join(data_root, "odd"), RuleSet.production("popularity"))
+    staged = DailyRun.open(spark, os.path.join(data_root, "odd"), RuleSet.production("popularity"))
+    staged.prepare(scratch)
+    assert "visit_days" not in staged.due_sales.columns
+    assert diff(spark_rows(lazy.analytics), spark_rows(staged.analytics)) is None
+
+
+def test_rankings_of_one_run_share_its_tables(spark, data_root, scratch):
+    run = DailyRun.open(spark, os.path.join(data_root, "odd"), RuleSet.production("als"))
+    run.prepare(scratch)
+    popular = run.ranked_by(RuleSet.production("popularity"))
+    assert popular.activity is run.activity and popular.route_sku is run.route_sku
+    alone = DailyRun.open(spark, os.path.join(data_root, "odd"), RuleSet.production("popularity"))
+    assert diff(spark_rows(alone.analytics), spark_rows(popular.analytics)) is None
+
+
 def test_results_survive_later_jobs(spark, data_root):
     feeds = f"{data_root}/sf0.001"
     first = [jobs.top_categories(spark, feeds), jobs.apply_business_rules(spark, feeds)]
